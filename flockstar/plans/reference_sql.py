@@ -1,0 +1,9 @@
+"""SQL statements of what some jobs compute, for cross-checking in DuckDB.
+
+Each statement reads the source tables as views named after them and states
+the job's result independently of the Spark code.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
