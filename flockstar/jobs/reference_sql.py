@@ -1,0 +1,317 @@
+"""What the jobs compute, stated as plain SQL over the source tables.
+
+Each constant is a DuckDB statement over views named after the source tables
+(``person``, ``fam``, ``task``...).  They restate the jobs' results without
+any of the Spark code, for cross-checking; run dates are the jobs' defaults.
+Counts use ``count(*) FILTER`` and sums are cast, because DuckDB's
+``count_if`` and integer ``sum`` return 128-bit integers.
+"""
+
+from __future__ import annotations
+
+# Completed years from a date column to 2022-10-22.
+_AGE = ("(2022 - year({c}) - CASE WHEN 1022 < month({c}) * 100 + day({c}) "
+        "THEN 1 ELSE 0 END)")
+_BAND = ("CASE WHEN {a} BETWEEN 0 AND 12 THEN '1 - 12' WHEN {a} BETWEEN 13 AND 16 THEN '13 - 16' "
+         "WHEN {a} BETWEEN 17 AND 40 THEN '17 - 40' WHEN {a} BETWEEN 41 AND 64 THEN '41 - 64' "
+         "WHEN {a} >= 65 THEN '65+' END")
+_TITLE = ("array_to_string(list_transform(range(1, length({c}) + 1), lambda i: CASE WHEN i = 1 OR "
+          "NOT regexp_matches(substr({c}, i - 1, 1), '\\p{{L}}') THEN upper(substr({c}, i, 1)) "
+          "ELSE lower(substr({c}, i, 1)) END), '')")
+_HOURS = "((epoch_us({e}) - epoch_us({s})) / 3.6e9)"
+_ISO_DAY = ("CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            "THEN CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE) END")
+_DRAW = "CAST(('0x' || substr(md5({k} || ':{salt}'), 1, 8)) AS BIGINT)"
+
+
+def _calendar(d: str) -> str:
+    return f"""
+    CAST(year({d}) * 10000 + month({d}) * 100 + day({d}) AS INTEGER) AS date_key,
+    {d} AS date_actual,
+    CAST(epoch({d}) AS BIGINT) AS epoch,
+    CAST(day({d}) AS VARCHAR) || CASE WHEN day({d}) IN (1, 21, 31) THEN 'st'
+        WHEN day({d}) IN (2, 22) THEN 'nd' WHEN day({d}) IN (3, 23) THEN 'rd' ELSE 'th' END AS day_suffix,
+    strftime({d}, '%A') AS day_name,
+    CAST(isodow({d}) AS INTEGER) AS day_of_week,
+    CAST(day({d}) AS INTEGER) AS day_of_month,
+    CAST(date_diff('day', date_trunc('quarter', {d})::DATE, {d}) + 1 AS INTEGER) AS day_of_quarter,
+    CAST(dayofyear({d}) AS INTEGER) AS day_of_year,
+    CAST((day({d}) - 1) // 7 + 1 AS INTEGER) AS week_of_month,
+    CAST(weekofyear({d}) AS INTEGER) AS week_of_year,
+    strftime({d}, '%G-W%V-%u') AS week_of_year_iso,
+    CAST(month({d}) AS INTEGER) AS month_actual,
+    strftime({d}, '%B') AS month_name,
+    strftime({d}, '%b') AS month_name_abbreviated,
+    CAST(quarter({d}) AS INTEGER) AS quarter_actual,
+    ['First', 'Second', 'Third', 'Fourth'][quarter({d})] AS quarter_name,
+    CAST(year({d}) AS INTEGER) AS year_actual,
+    CAST({d} - CAST(isodow({d}) - 1 AS INTEGER) AS DATE) AS first_day_of_week,
+    CAST({d} + CAST(7 - isodow({d}) AS INTEGER) AS DATE) AS last_day_of_week,
+    date_trunc('month', {d})::DATE AS first_day_of_month,
+    last_day({d}) AS last_day_of_month,
+    date_trunc('quarter', {d})::DATE AS first_day_of_quarter,
+    last_day(date_trunc('quarter', {d})::DATE + INTERVAL 2 MONTH)::DATE AS last_day_of_quarter,
+    make_date(year({d}), 1, 1) AS first_day_of_year,
+    make_date(year({d}), 12, 31) AS last_day_of_year,
+    strftime({d}, '%m%Y') AS mmyyyy,
+    strftime({d}, '%m%d%Y') AS mmddyyyy,
+    isodow({d}) >= 6 AS weekend_indr"""
+
+
+# Families with member counts, keyed in fam id order.
+FAM_DIM_SQL = """
+WITH counts AS (SELECT fam_id, count(*) AS n FROM person WHERE fam_id IS NOT NULL GROUP BY fam_id)
+SELECT CAST(row_number() OVER (ORDER BY f.id) AS BIGINT) AS fam_key, f.id AS fam_id,
+       f.last_name AS fam_name, CAST(coalesce(c.n, 0) AS BIGINT) AS no_fam_members,
+       coalesce(f.fam_city, 'NA') AS fam_city, coalesce(f.fam_state, 'NA') AS fam_state,
+       coalesce(f.fam_country, 'NA') AS fam_country, f.fam_wedding_date,
+       f.created_at AS fam_date_created, DATE '2022-10-22' AS load_date
+FROM fam f LEFT JOIN counts c ON c.fam_id = f.id
+"""
+
+# People with a known type and family, cleaned and banded on 2022-10-22.
+PERSON_DIM_SQL = f"""
+WITH fk AS (SELECT id AS fam_id, row_number() OVER (ORDER BY id) AS fam_key FROM fam),
+p AS (SELECT p.*, u.name AS user_type_name, fk.fam_key, {_AGE.format(c="p.dob")} AS age
+      FROM person p JOIN user_type u ON p.user_type_id = u.id JOIN fk ON p.fam_id = fk.fam_id),
+b AS (SELECT *, {_BAND.format(a="age")} AS band FROM p)
+SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS person_key, id, title,
+       first_name || ' ' || last_name AS fullname, user_type_name AS user_type,
+       coalesce(member_status, 'Not Member') AS member_status, CAST(fam_key AS BIGINT) AS fam_key,
+       coalesce(volunteer_type NOT IN ('', 'Null', 'false'), false) AS volunteer_status,
+       {_TITLE.format(c="gender")} AS gender, dob, race, highest_qualification,
+       CAST(age AS INTEGER) AS per_age, band AS per_age_interval, employment_status,
+       membership_date, CASE WHEN band = '1 - 12' THEN grade ELSE 'Not a Kid' END AS kid_class,
+       profession AS per_profession, job_title, hobbies AS per_hobbies,
+       coalesce(city, 'NA') AS city, coalesce(state, 'NA') AS state,
+       coalesce(country, 'NA') AS country, country_code, conversion_date,
+       professional_interests AS interests, industry AS per_industry, join_date AS per_join_date,
+       how_join, coalesce(baptism_date NOT IN ('', 'Null'), false) AS baptism_status,
+       coalesce(spiritual_challenge, 'NA') AS spiritual_challenge,
+       spiritual_challenge AS spiritual_need, 'Matured' AS spiritual_maturity,
+       false AS flag_status, DATE '2022-10-22' AS load_date
+FROM b
+"""
+
+# One row per distinct assignment of an existing task of an existing process.
+PROCESS_TASK_DIM_SQL = f"""
+WITH a AS (SELECT DISTINCT task_id, followup_user, followup_user_role FROM task_assignee)
+SELECT CAST(row_number() OVER (ORDER BY a.task_id NULLS FIRST, a.followup_user NULLS FIRST,
+                                        a.followup_user_role NULLS FIRST) AS BIGINT) AS process_key,
+       p.process_name, p.process_type,
+       {_HOURS.format(s="p.process_actual_starttime", e="p.process_actual_endtime")} AS process_duration,
+       p.process_status, t.id AS task_id, t.task_type, t.task_priority, t.task_status,
+       {_HOURS.format(s="t.task_actual_startdate", e="t.task_actual_enddate")} AS task_duration,
+       a.followup_user, a.followup_user_role, t.task_date_created, t.task_date_completed,
+       DATE '2022-10-22' AS load_date, DATE '2022-10-22' AS updated_at, p.id AS process_id, p.person_id
+FROM a JOIN task t ON a.task_id = t.id JOIN process p ON t.process_id = p.id
+"""
+
+# Per state or province, the first address: people before families, then smallest id.
+GEOGRAPHY_DIM_SQL = """
+WITH c AS (
+  SELECT id, state AS state_province, zip AS zipcode, country_code, country AS country_name, 0 AS src
+  FROM person
+  UNION ALL
+  SELECT id, fam_state, fam_zip, NULL, fam_country, 1 FROM fam),
+r AS (SELECT *, row_number() OVER (PARTITION BY state_province ORDER BY src, id) AS rn
+      FROM c WHERE state_province IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY state_province) AS BIGINT) AS geography_key, state_province,
+       zipcode, coalesce(country_code, 'NA') AS country_code,
+       coalesce(country_name, 'NA') AS country_name, DATE '2022-10-22' AS load_date
+FROM r WHERE rn = 1
+"""
+
+PERSON_FACT_SQL = f"""
+WITH pd AS ({PERSON_DIM_SQL})
+SELECT person_key AS person_fact_key, 20221022 AS date_key, person_key,
+       CAST({_AGE.format(c="per_join_date")} * 365 AS INTEGER) AS no_of_days_sincejoined,
+       CAST(CASE WHEN {_DRAW.format(k="id", salt="no_of_testimony")} % 19 < 8 THEN 0
+                 WHEN {_DRAW.format(k="id", salt="no_of_testimony")} % 19 < 13 THEN 2
+                 WHEN {_DRAW.format(k="id", salt="no_of_testimony")} % 19 < 16 THEN 3
+                 WHEN {_DRAW.format(k="id", salt="no_of_testimony")} % 19 < 18 THEN 5
+                 ELSE 8 END AS INTEGER) AS no_of_testimony,
+       CAST({_DRAW.format(k="id", salt="no_of_service_rqst")} % 10 AS INTEGER) AS no_of_service_rqst,
+       CAST(round_even({_DRAW.format(k="id", salt="amount_pledged")} % 330000, -3) AS BIGINT)
+           AS amount_pledged,
+       DATE '2022-10-22' AS load_date
+FROM pd
+"""
+
+_PERSON_MEASURES = """
+  count(DISTINCT id) AS total_population,
+  count(*) FILTER (WHERE gender = 'Male') AS no_of_males,
+  count(*) FILTER (WHERE gender = 'Female') AS no_of_females,
+  count(*) FILTER (WHERE per_age_interval = '1 - 12') AS no_of_kids,
+  count(*) FILTER (WHERE per_age_interval = '13 - 16') AS no_of_teenagers,
+  count(*) FILTER (WHERE per_age_interval = '17 - 40') AS no_of_youths,
+  count(*) FILTER (WHERE per_age_interval = '41 - 64') AS no_of_adults,
+  count(*) FILTER (WHERE per_age_interval = '65+') AS no_of_elders,
+  count(*) FILTER (WHERE month(dob) = 10 AND day(dob) = 22) AS no_of_birthdays,
+  count(*) FILTER (WHERE baptism_status) AS no_of_baptisms,
+  count(*) FILTER (WHERE volunteer_status) AS no_of_volunteers,
+  count(*) FILTER (WHERE per_join_date = DATE '2022-10-22') AS no_of_new_members,
+  count(*) FILTER (WHERE member_status = 'Active') AS no_of_active_members,
+  count(*) FILTER (WHERE member_status = 'Inactive') AS no_of_inactive_members,
+  count(*) FILTER (WHERE member_status = 'Ex-Member') AS no_of_exmembers,
+  count(*) FILTER (WHERE member_status = 'Deceased') AS no_of_deceased_members,
+  count(*) FILTER (WHERE user_type = 'Visitor') AS no_of_visitors,
+  count(*) FILTER (WHERE conversion_date <= DATE '2022-10-22') AS converted,
+  count(*) FILTER (WHERE conversion_date <= DATE '2022-10-22' OR user_type = 'Visitor') AS conv_base
+"""
+
+# The organisation snapshot for 2022-10-22.
+CHURCH_FACT_SQL = f"""
+WITH pd AS ({PERSON_DIM_SQL}), fd AS ({FAM_DIM_SQL}), ptd AS ({PROCESS_TASK_DIM_SQL}),
+pm AS (SELECT {_PERSON_MEASURES} FROM pd),
+fm AS (SELECT count(DISTINCT fam_id) AS no_of_families, avg(no_fam_members) AS avg_fam_size,
+              count(*) FILTER (WHERE month(fam_wedding_date) = 10 AND day(fam_wedding_date) = 22)
+                  AS no_of_anniversaries FROM fd),
+tk AS (SELECT task_id, any_value(task_status) AS task_status, any_value(task_duration) AS d
+       FROM ptd GROUP BY task_id),
+tm AS (SELECT count(*) AS no_of_tasks,
+              count(*) FILTER (WHERE task_status = 'To Do') AS no_of_tasks_todo,
+              count(*) FILTER (WHERE task_status = 'In Progress') AS no_of_tasks_inprogress,
+              count(*) FILTER (WHERE task_status = 'Completed') AS no_of_tasks_completed,
+              max(d) FILTER (WHERE task_status = 'Completed') AS max_followup_time,
+              min(d) FILTER (WHERE task_status = 'Completed') AS min_followup_time,
+              avg(d) FILTER (WHERE task_status = 'Completed') AS avg_followup_duration FROM tk),
+pr AS (SELECT avg(d) AS followup_completion_time
+       FROM (SELECT process_id, any_value(process_duration) AS d FROM ptd GROUP BY process_id)),
+vf AS (SELECT count(*) AS no_of_visitors_followedup FROM pd
+       WHERE user_type = 'Visitor'
+         AND id IN (SELECT person_id FROM ptd WHERE task_status = 'Completed'))
+SELECT 20221022 AS date_key, total_population, no_of_families, no_of_males, no_of_females,
+       no_of_kids, no_of_teenagers, no_of_youths, no_of_adults, no_of_elders, no_of_birthdays,
+       no_of_anniversaries, no_of_baptisms, no_of_new_members, no_of_active_members,
+       no_of_inactive_members, no_of_exmembers, no_of_visitors, no_of_deceased_members,
+       abs(no_of_active_members - no_of_inactive_members) AS no_of_churned_members,
+       total_population - (abs(no_of_active_members - no_of_inactive_members) + no_of_deceased_members)
+           AS no_of_retained_members,
+       DATE '2022-10-22' AS load_date, avg_fam_size, no_of_volunteers, followup_completion_time,
+       max_followup_time, min_followup_time,
+       CASE WHEN conv_base > 0 THEN converted / conv_base END AS visitorconversion_rate,
+       no_of_tasks, no_of_tasks_todo, no_of_tasks_inprogress, no_of_tasks_completed,
+       no_of_visitors_followedup, avg_followup_duration
+FROM pm, fm, tm, pr, vf
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "fam_dim": FAM_DIM_SQL,
+    "person_dim": PERSON_DIM_SQL,
+    "process_task_dim": PROCESS_TASK_DIM_SQL,
+    "geography_dim": GEOGRAPHY_DIM_SQL,
+    "person_fact": PERSON_FACT_SQL,
+    "church_fact": CHURCH_FACT_SQL,
+    "date_dim": f"SELECT {_calendar('d')} FROM (SELECT CAST(range AS DATE) AS d FROM "
+                "range(DATE '2020-01-01', DATE '2100-01-01', INTERVAL 1 DAY))",
+    "calendar_attributes": f"SELECT d, {_calendar('d')} FROM (SELECT DISTINCT task_date_created AS d "
+                           "FROM task WHERE task_date_created IS NOT NULL)",
+    "order_by_key": "SELECT DISTINCT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, "
+                    "d AS date_actual FROM (SELECT task_date_created AS d FROM task) "
+                    "WHERE d BETWEEN DATE '2020-01-01' AND DATE '2099-12-31' ORDER BY date_key",
+    "date_spine": "SELECT CAST(range AS DATE) AS d FROM (SELECT min(task_date_created) AS lo, "
+                  "max(task_date_created) AS hi FROM task), range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) "
+                  "WHERE lo IS NOT NULL",
+    "table_scan": "SELECT * FROM person",
+    "select_columns": "SELECT id, last_name, first_name, fam_id, dob FROM person",
+    "query_scan": "SELECT p.id, p.title, p.first_name, p.middle_name, p.last_name, u.name, p.member_status, "
+                  "p.gender, p.dob, p.race, p.highest_qualification, p.zip, p.state, p.country, p.city, "
+                  "p.country_code, p.volunteer_type, p.profession, p.job_title, p.hobbies, p.fam_id, p.grade, "
+                  "p.employment_status, p.membership_date, p.conversion_date, p.professional_interests, "
+                  "p.industry, p.join_date, p.how_join, p.baptism_date, p.spiritual_challenge, "
+                  "p.spiritual_need, p.is_flag FROM person p JOIN user_type u ON p.user_type_id = u.id",
+    "lookup_join": "SELECT p.id, p.user_type_id, u.name AS user_type FROM person p "
+                   "JOIN user_type u ON p.user_type_id = u.id",
+    "surrogate_lookup": "SELECT p.id, p.fam_id, f.fam_key FROM person p JOIN (SELECT id, "
+                        "CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS fam_key FROM fam) f "
+                        "ON p.fam_id = f.id",
+    "multiway_join": "SELECT p.id AS process_id, p.person_id, p.process_status, t.id AS task_id, "
+                     "t.task_status, a.followup_user, a.followup_user_role FROM task_assignee a "
+                     "JOIN task t ON a.task_id = t.id JOIN process p ON t.process_id = p.id",
+    "child_count_join": "SELECT f.id AS fam_id, CAST(count(p.fam_id) AS BIGINT) AS no_fam_members "
+                        "FROM fam f LEFT JOIN person p ON p.fam_id = f.id GROUP BY f.id",
+    "group_count": "SELECT fam_id, count(*) AS n FROM person WHERE fam_id IS NOT NULL GROUP BY fam_id",
+    "key_match": "SELECT DISTINCT r.id, CASE WHEN p.id IS NULL THEN 'insert' ELSE 'update' END AS action "
+                 "FROM person_revision r LEFT JOIN person p ON r.id = p.id",
+    "distinct_rows": "SELECT DISTINCT task_id, followup_user, followup_user_role FROM task_assignee",
+    "union_by_name": "SELECT id, state AS state_province, zip AS zipcode, country_code, "
+                     "country AS country_name FROM person UNION ALL "
+                     "SELECT id, fam_state, fam_zip, NULL, fam_country FROM fam",
+    "dedupe_by_key": "SELECT id, state_province, zipcode, country_code, country_name FROM ("
+                     "SELECT *, row_number() OVER (PARTITION BY state_province ORDER BY src, id) AS rn FROM ("
+                     "SELECT id, state AS state_province, zip AS zipcode, country_code, "
+                     "country AS country_name, 0 AS src FROM person UNION ALL "
+                     "SELECT id, fam_state, fam_zip, NULL, fam_country, 1 FROM fam) "
+                     "WHERE state_province IS NOT NULL) WHERE rn = 1",
+    "surrogate_key": "SELECT id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS fam_key FROM fam",
+    "stable_surrogate_key": "WITH known AS (SELECT id, row_number() OVER (ORDER BY id) AS k FROM person), "
+                            "fresh AS (SELECT DISTINCT id FROM person_revision WHERE id NOT IN "
+                            "(SELECT id FROM person)) "
+                            "SELECT id, CAST(k AS BIGINT) AS person_key FROM known UNION ALL "
+                            "SELECT id, CAST((SELECT count(*) FROM person) + row_number() OVER (ORDER BY id) "
+                            "AS BIGINT) FROM fresh",
+    "constant_columns": "SELECT id, spiritual_challenge, spiritual_challenge AS spiritual_need, "
+                        "'Matured' AS spiritual_maturity, false AS flag_status FROM person",
+    "audit_stamp": "SELECT id, DATE '2022-10-22' AS load_date FROM fam",
+    "fill_defaults": "SELECT id, coalesce(city, 'NA') AS city, coalesce(state, 'NA') AS state, "
+                     "coalesce(country, 'NA') AS country, coalesce(spiritual_challenge, 'NA') "
+                     "AS spiritual_challenge, coalesce(member_status, 'Not Member') AS member_status "
+                     "FROM person",
+    "drop_null_keys": "SELECT id, state FROM person WHERE state IS NOT NULL",
+    "equality_filter": "SELECT id, first_name FROM person WHERE first_name = 'Luol'",
+    "baptism_flag": "SELECT id, baptism_date, coalesce(baptism_date NOT IN ('', 'Null'), false) "
+                    "AS baptism_status FROM person",
+    "volunteer_flag": "SELECT id, volunteer_type, coalesce(volunteer_type NOT IN ('', 'Null', 'false'), "
+                      "false) AS volunteer_status FROM person",
+    "age_years": f"SELECT id, CAST({_AGE.format(c='dob')} AS INTEGER) AS per_age FROM person",
+    "age_band": f"SELECT id, dob, CAST({_AGE.format(c='dob')} AS INTEGER) AS per_age, "
+                f"{_BAND.format(a=_AGE.format(c='dob'))} AS per_age_interval FROM person",
+    "kid_class": f"SELECT id, b AS per_age_interval, grade, CASE WHEN b = '1 - 12' THEN grade "
+                 f"ELSE 'Not a Kid' END AS kid_class FROM (SELECT id, grade, "
+                 f"{_BAND.format(a=_AGE.format(c='dob'))} AS b FROM person)",
+    "full_name": "SELECT id, first_name || ' ' || last_name AS fullname FROM person",
+    "title_case": f"SELECT id, {_TITLE.format(c='gender')} AS gender_title FROM person",
+    "parse_date": f"SELECT id, baptism_date, {_ISO_DAY.format(c='baptism_date')} AS baptism_day FROM person",
+    "tenure_days": f"SELECT id, CAST({_AGE.format(c='join_date')} * 365 AS INTEGER) "
+                   "AS no_of_days_sincejoined FROM person",
+    "duration_hours": f"SELECT id, {_HOURS.format(s='task_actual_startdate', e='task_actual_enddate')} "
+                      "AS task_duration FROM task",
+    "date_key": "SELECT id, CAST(year(task_date_created) * 10000 + month(task_date_created) * 100 "
+                "+ day(task_date_created) AS INTEGER) AS created_key FROM task",
+    "uniform_int": f"SELECT id, CAST({_DRAW.format(k='id', salt='no_of_service_rqst')} % 10 AS INTEGER) "
+                   "AS no_of_service_rqst FROM person",
+    "rounded_amount": f"SELECT id, CAST(round_even({_DRAW.format(k='id', salt='amount_pledged')} % 330000, "
+                      "-3) AS BIGINT) AS amount_pledged FROM person",
+    "avg_family_size": f"SELECT avg(no_fam_members) AS avg_fam_size FROM ({FAM_DIM_SQL})",
+    "distinct_count": f"SELECT (SELECT count(DISTINCT id) FROM ({PERSON_DIM_SQL})) AS total_population, "
+                      f"(SELECT count(DISTINCT fam_id) FROM ({FAM_DIM_SQL})) AS no_of_families",
+    "gender_counts": f"SELECT count(*) FILTER (WHERE gender = 'Male') AS no_of_males, count(*) FILTER "
+                     f"(WHERE gender = 'Female') AS no_of_females FROM ({PERSON_DIM_SQL})",
+    "member_age_profile": f"SELECT per_age_interval, count(*) AS people, count(*) FILTER "
+                          f"(WHERE member_status = 'Active') AS active FROM ({PERSON_DIM_SQL}) "
+                          f"GROUP BY per_age_interval",
+    "assignee_task_counts": f"SELECT followup_user, count(DISTINCT task_id) AS tasks, count(DISTINCT "
+                            f"CASE WHEN task_status = 'Completed' THEN task_id END) AS completed_tasks "
+                            f"FROM ({PROCESS_TASK_DIM_SQL}) GROUP BY followup_user",
+}
+
+_SNAPSHOT_COLUMNS = {
+    "age_band_counts": ["no_of_kids", "no_of_teenagers", "no_of_youths", "no_of_adults", "no_of_elders"],
+    "visitor_count": ["no_of_visitors"],
+    "flag_counts": ["no_of_baptisms", "no_of_volunteers"],
+    "member_status_counts": ["no_of_active_members", "no_of_inactive_members", "no_of_exmembers",
+                             "no_of_deceased_members"],
+    "churn_retention": ["no_of_churned_members", "no_of_retained_members"],
+    "anniversary_counts": ["no_of_birthdays", "no_of_anniversaries"],
+    "new_member_count": ["no_of_new_members"],
+    "visitor_conversion_rate": ["visitorconversion_rate"],
+    "visitors_followed_up": ["no_of_visitors_followedup"],
+    "task_status_counts": ["no_of_tasks", "no_of_tasks_todo", "no_of_tasks_inprogress",
+                           "no_of_tasks_completed"],
+    "followup_time_stats": ["max_followup_time", "min_followup_time", "avg_followup_duration"],
+    "followup_completion_time": ["followup_completion_time"],
+    "snapshot_row": ["total_population", "no_of_families", "avg_fam_size", "no_of_tasks"],
+}
+for _name, _cols in _SNAPSHOT_COLUMNS.items():
+    ORACLE_SQL[_name] = f"SELECT {', '.join(_cols)} FROM ({CHURCH_FACT_SQL})"
