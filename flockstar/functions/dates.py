@@ -33,10 +33,14 @@ def age_years(born: Column, as_of) -> Column:
     The year difference, less one when the run date's (month, day) comes before
     the birth date's.  A 29 February birthday falls on 1 March in other years.
     Later dates give negative ages; NULL gives NULL.
+
+    Computed as floor((yyyymmdd(as_of) - yyyymmdd(born)) / 10000): the month
+    and day part of the difference lies strictly between -10000 and 10000, so
+    the floor subtracts one exactly when the birthday is still to come.  This
+    keeps the generated code small where the age feeds bands and classes.
     """
     on = as_date_column(as_of)
-    before_birthday = (F.month(on) * 100 + F.dayofmonth(on)) < (F.month(born) * 100 + F.dayofmonth(born))
-    return (F.year(on) - F.year(born) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+    return F.floor((date_key(on) - date_key(born)) / 10000).cast("int")
 
 
 def tenure_days(joined: Column, as_of) -> Column:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE, fresh_warehouse,
-                                   read)
+                                   read, unkeyed_fam_dim, unkeyed_person_dim,
+                                   unkeyed_process_task_dim)
 from flockstar.plans import dimensions as D
+from flockstar.plans import facts as FA
 from flockstar.plans import loads as L
 from flockstar.sources.schemas import SOURCE_SCHEMAS
 
@@ -53,8 +55,16 @@ def person_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE)
 
 
 def church_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
-    warehouse, _ = _load(spark, source_dir, "church-fact",
-                         ["fam_dim", "person_dim", "process_task_dim", "church_fact"], as_of)
+    """The day's snapshot row, written to the snapshot table and read back.
+
+    The measures do not depend on surrogate keys, so the dimensions are used
+    as plans and not stored first.
+    """
+    warehouse = fresh_warehouse(spark, "church-fact")
+    src = read(spark, source_dir, *PEOPLE, *FOLLOW_UP)
+    row = FA.church_fact(spark, unkeyed_person_dim(src, as_of), unkeyed_fam_dim(src, as_of),
+                         unkeyed_process_task_dim(src, as_of), as_of)
+    warehouse.overwrite("church_fact", row, run=f"snapshot:{as_of}", audit=L.table_audit("church_fact"))
     return warehouse.read("church_fact")
 
 
