@@ -1,106 +1,57 @@
 """Dense surrogate keys that do not depend on partitioning.
 
 ``row_number()`` over one global ordering would pull every row into a single
-task.  Instead rows are split into ordered buckets by ranges of the first
-ordering column; each bucket is numbered by its own window (one task per
-bucket), and a bucket's offset is the number of rows in all earlier buckets.
-The per-bucket counts form a table with one row per bucket, which is the only
-thing broadcast.
-
-Bucket boundaries come from a hash-based sample of the first ordering column,
-so they are the same on every run and for every partitioning, and the bucket
-of a row is found by a balanced tree of comparisons (log2(buckets) per row,
-all inside generated code).  Rows with equal first columns share a bucket, so
-the order stays total as long as ``order_by`` is.
+task.  Instead the rows are range-partitioned by the ordering key (Spark
+samples the key to pick the ranges and places each row by binary search),
+sorted within each range, and numbered by their position in it.  A range's
+offset is the number of rows in all earlier ranges; the per-range counts form
+a table with one row per range, which is the only thing broadcast.
+
+The ranged rows are checkpointed to the session's reliable checkpoint folder
+before they are counted and numbered.  That cuts the lineage, so the counts
+and the positions come from the same materialised partitioning (range
+boundaries are sampled afresh whenever a range exchange is recomputed), the
+input is computed once, and a lost executor only costs a re-read.  Ranges
+split rows by the whole ordering key, so a first-column value that holds a
+large share of the rows is spread over several ranges by the later columns.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 32
-_HASH_SPACE = 1 << 20
-
-
-def _bucket_tree(col: Column, bounds: list, lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(col < F.lit(bounds[mid - 1]), _bucket_tree(col, bounds, lo, mid - 1)) \
-        .otherwise(_bucket_tree(col, bounds, mid, hi))
-
-
-def bucket_expression(col: Column, bounds: list) -> Column:
-    """Bucket number of ``col``: 0 below ``bounds[0]``, i from ``bounds[i-1]``.
+from flockstar.session import checkpoint_root
 
-    NULL sorts first and goes to bucket 0.
-    """
-    if not bounds:
-        return F.lit(0)
-    return F.when(col.isNull(), F.lit(0)).otherwise(_bucket_tree(col, bounds, 0, len(bounds)))
-
-
-def range_bounds(df: DataFrame, column: str, buckets: int, rows: int) -> list:
-    """Up to ``buckets - 1`` sorted boundary values of ``column``.
-
-    A deterministic sample (by hash of the value) of about
-    ``SAMPLES_PER_BUCKET * buckets`` values is collected; that bound is what
-    makes the collect safe.
-    """
-    if buckets <= 1 or rows == 0:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / rows)
-    threshold = max(1, int(fraction * _HASH_SPACE))
-    sample = (df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-                .where(F.pmod(F.xxhash64("v"), F.lit(_HASH_SPACE)) < threshold)
-                .distinct().orderBy("v"))
-    values = [r.v for r in sample.limit(SAMPLES_PER_BUCKET * buckets * 4).collect()]
-    if len(values) < 2:
-        return []
-    step = len(values) / buckets
-    bounds = []
-    for i in range(1, buckets):
-        v = values[min(len(values) - 1, int(i * step))]
-        if not bounds or v > bounds[-1]:
-            bounds.append(v)
-    return bounds
+_POSITION_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
-                  rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + position (from 1) of the row by ``order_by``.
 
-    Ascending, NULLs first.  ``start`` is an int or a one-value Column (for
-    example a scalar subquery holding the current maximum key).  The row
-    count is taken first to size the buckets; inputs up to
-    ``rows_per_bucket`` rows are numbered in one bucket.
+    Ascending, NULLs first; the order must be total (the natural key).
+    ``start`` is an int or a one-value Column (for example a scalar subquery
+    holding the current maximum key).  ``partitions`` is the number of ranges
+    (default ``spark.sql.shuffle.partitions``; adaptive execution merges
+    small neighbouring ranges, which keeps them in order).
     """
-    first = order_by[0]
-    rows = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(rows / rows_per_bucket)))
-    bounds = range_bounds(df, first, buckets, rows)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
+                .withColumn("__range", F.spark_partition_id())
+                .withColumn("__pos", F.monotonically_increasing_id()))
+    staged = ranged.checkpoint(eager=True)
+    counts = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if not bounds:
-        # Bounded by the row count just taken: at most rows_per_bucket rows.
-        window = Window.partitionBy(F.lit(0)).orderBy(*ordering)
-        return df.withColumn(name, (start_col + F.row_number().over(window)).cast("bigint"))
-    bucketed = df.withColumn("__bucket", bucket_expression(F.col(first), bounds))
-    window = Window.partitionBy("__bucket").orderBy(*ordering)
-    numbered = bucketed.withColumn("__local", F.row_number().over(window))
-    # One row per bucket: the running total of earlier buckets is its offset.
-    counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    keyed = numbered.join(F.broadcast(offsets), "__bucket")
-    key = (start_col + F.col("__offset") + F.col("__local")).cast("bigint")
-    return keyed.withColumn(name, key).drop("__bucket", "__local", "__offset").select(*df.columns, name)
+    local = F.col("__pos") - F.shiftleft(F.col("__range").cast("bigint"), _POSITION_BITS) + 1
+    keyed = staged.join(F.broadcast(offsets), "__range")
+    key = (start_col + F.col("__offset") + local).cast("bigint")
+    return keyed.withColumn(name, key).select(*df.columns, name)
 
 
 def max_key(df: DataFrame, key: str) -> Column:

@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -35,22 +36,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a location every executor can reach (HDFS, object
-    store).  Only a local-mode session without the setting gets a fresh
-    temporary folder, so library jobs never fall back to a machine-local path
-    on a real cluster.
+    store); it also becomes the folder of reliable checkpoints.  Only a
+    local-mode session without the setting gets a fresh temporary folder, so
+    library jobs never fall back to a machine-local path on a real cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="flockstar-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="flockstar-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -145,7 +145,16 @@ def test_calendar_load_is_idempotent(spark):
     assert not loads.load_calendar(spark, w)
     assert w.latest("date_dim")["version"] == version
     keys = [r.date_key for r in w.read("date_dim").select("date_key").collect()]
-    assert len(keys) == 29220 and len(set(keys)) == 29220 and keys == sorted(keys)
+    assert len(keys) == 29220 and len(set(keys)) == 29220
+    # Stored order: part files in name order hold ascending date keys.
+    import glob
+    import os
+    import pyarrow.parquet as pq
+    folder = os.path.join(w.table_dir("date_dim"), w.latest("date_dim")["segments"][0])
+    stored = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
+        stored.extend(pq.read_table(path, columns=["date_key"]).column("date_key").to_pylist())
+    assert stored == sorted(keys)
 
 
 def test_snapshot_of_empty_inputs_is_one_row(spark):

@@ -21,19 +21,29 @@ def test_surrogate_key_is_dense_and_ordered_across_buckets(spark):
     df = spark.createDataFrame([(i,) for i in ids], "id string")
     expected = list(zip(ids, range(1, len(ids) + 1)))
     for layout in (df.repartition(7), df.coalesce(1), df.repartition(3, "id")):
-        got = keys.surrogate_key(layout, ["id"], "k", rows_per_bucket=200)
+        got = keys.surrogate_key(layout, ["id"], "k", partitions=13)
         assert _keys(got, "k") == expected
 
 
 def test_surrogate_key_composite_nulls_first_and_offset(spark):
     rows = [("b", None), ("a", "y"), ("a", None), (None, "z"), ("b", "x"), ("c", "c")]
     df = spark.createDataFrame(rows, "k1 string, k2 string")
-    got = keys.surrogate_key(df.repartition(3), ["k1", "k2"], "n", start=10, rows_per_bucket=2)
+    got = keys.surrogate_key(df.repartition(3), ["k1", "k2"], "n", start=10, partitions=4)
     order = sorted((r.n, r.k1, r.k2) for r in got.collect())
     assert order == [(11, None, "z"), (12, "a", None), (13, "a", "y"), (14, "b", None), (15, "b", "x"),
                      (16, "c", "c")]
 
 
+def test_surrogate_key_splits_a_hot_first_column(spark):
+    rows = [("hot", f"{i:05d}") for i in range(2500)] + [(f"k{i:03d}", "x") for i in range(500)]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = keys.surrogate_key(df.repartition(5), ["a", "b"], "n", partitions=10)
+    ordered = sorted(rows)
+    assert sorted((r.n, r.a, r.b) for r in got.collect()) == [(i + 1, a, b) for i, (a, b) in enumerate(ordered)]
+    ranged = df.repartitionByRange(10, "a", "b").withColumn("p", F.spark_partition_id())
+    assert ranged.where("a = 'hot'").select("p").distinct().count() >= 5
+
+
 def test_stable_surrogate_key(spark):
     existing = spark.createDataFrame([("b", 1), ("d", 2)], "id string, k bigint")
     batch = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
