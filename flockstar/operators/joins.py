@@ -1,11 +1,12 @@
 """Join operators.
 
-Lookups against small dimension tables are left to Catalyst: a side whose
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast,
-anything larger is shuffled, and adaptive execution splits skewed join
-partitions at run time.  Where a count per key is all that is needed, the
-child side is aggregated first so that a hot key becomes one row before the
-shuffle.
+Lookups go through :func:`lookup_join_on`: a lookup side whose estimated size
+is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast; a larger one is
+shuffled, except for the rows whose key is hot (held by very many rows), which
+are joined against a broadcast of just their lookup rows so that no single
+task receives a hot key's rows.  Where a count per key is all that is needed,
+the child side is aggregated first so that a hot key becomes one row before
+the shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +25,68 @@ def key_condition(left: DataFrame, right: DataFrame, left_keys, right_keys,
     return reduce(lambda x, y: x & y, parts)
 
 
+# A key is hot when this many rows hold it: more than one task should handle.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split out (their lookup rows are broadcast).
+MAX_HOT_KEYS = 10_000
+
+
+def broadcast_limit(spark) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
+    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix) and raw[:-len(suffix)].strip().lstrip("-").isdigit():
+            return int(raw[:-len(suffix)]) * units[suffix]
+    return int(raw)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans and joins)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    limit = broadcast_limit(df.sparkSession)
+    return limit > 0 and estimated_bytes(df) <= limit
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
+             limit: int = MAX_HOT_KEYS) -> list:
+    """Values of ``key`` held by at least ``min_rows`` rows.
+
+    One aggregation over the key column (combined map-side); at most
+    ``rows / min_rows`` values can qualify, and at most ``limit`` are returned.
+    """
+    threshold = min_rows or HOT_KEY_ROWS
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return [r[0] for r in counts.where(F.col("__n") >= threshold).select(key).limit(limit).collect()]
+
+
+def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
+                   how: str = "inner", min_rows: int | None = None) -> DataFrame:
+    """Join ``df`` to a lookup ``side`` (about one row per key), safe for hot keys.
+
+    The side is broadcast when its estimated size allows.  Otherwise rows whose
+    key is hot are joined against a broadcast of the side's rows for those keys
+    (checked to be few), and the remaining rows are joined by a shuffle.
+    """
+    cond = F.col(left_key) == F.col(side_key)
+    if fits_broadcast(side):
+        return df.join(F.broadcast(side), cond, how)
+    hot = hot_keys(df, left_key, min_rows)
+    if not hot:
+        return df.join(side, cond, how)
+    side_hot = side.where(F.col(side_key).isin(hot))
+    if side_hot.count() > 2 * MAX_HOT_KEYS:
+        return df.join(side, cond, how)  # many rows per hot key: leave it to adaptive skew splitting
+    is_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
+    hot_part = df.where(is_hot).join(F.broadcast(side_hot), cond, how)
+    cold_part = df.where(~is_hot).join(side.where(~F.col(side_key).isin(hot)), cond, how)
+    return hot_part.unionByName(cold_part)
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
                 take: dict[str, str]) -> DataFrame:
     """Inner lookup: attach ``lookup`` columns (renamed by ``take``) by key.
@@ -32,7 +95,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
     """
     side = lookup.select(F.col(right_key).alias("__lk"),
                          *[F.col(src).alias(dst) for src, dst in take.items()])
-    return df.join(side, df[left_key] == side["__lk"], "inner").drop("__lk")
+    return lookup_join_on(df, side, left_key, "__lk").drop("__lk")
 
 
 def surrogate_lookup(df: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,
@@ -53,9 +116,8 @@ def multiway_join(process: DataFrame, task: DataFrame, assignee: DataFrame,
     p = process.select(F.col("id").alias("process_id"), *process_cols)
     t = task.select(F.col("id").alias("task_id"), F.col("process_id").alias("__tp"), *task_cols)
     a = assignee.select(F.col("task_id").alias("__at"), *assignee_cols)
-    joined = (a.join(t, a["__at"] == t["task_id"], "inner")
-               .join(p, F.col("__tp") == p["process_id"], "inner"))
-    return joined.drop("__at", "__tp")
+    with_task = lookup_join_on(a, t, "__at", "task_id")
+    return lookup_join_on(with_task, p, "__tp", "process_id").drop("__at", "__tp")
 
 
 def group_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:

@@ -128,3 +128,20 @@ def test_column_operators(spark):
     assert (filled.b, filled.c) == ("NA", "")
     shaped = columns.conform_to_target(df.withColumnRenamed("id", "fam_id"), WAREHOUSE_SCHEMAS["fam_dim"])
     assert shaped.schema == WAREHOUSE_SCHEMAS["fam_dim"]
+
+
+def test_lookup_join_splits_hot_keys(spark):
+    child = spark.createDataFrame([(i, "hot" if i % 3 else f"c{i}") for i in range(3000)], "id int, k string")
+    side = spark.createDataFrame([("hot", 1)] + [(f"c{i}", i) for i in range(0, 3000, 3)] + [("none", 0)],
+                                 "sk string, v int")
+    want = sorted(tuple(r) for r in child.join(side, child.k == side.sk).select("id", "k", "v").collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert joins.hot_keys(child, "k", min_rows=500) == ["hot"]
+        got = joins.lookup_join_on(child, side, "k", "sk", min_rows=500)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in plan or "BroadcastHashJoin" in plan or "AdaptiveSparkPlan" in plan
+        assert sorted(tuple(r) for r in got.select("id", "k", "v").collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
