@@ -296,6 +296,125 @@ ORACLE_SQL: dict[str, str] = {
                             f"FROM ({PROCESS_TASK_DIM_SQL}) GROUP BY followup_user",
 }
 
+_PERSON_COLUMNS = [
+    "id", "user_type_id", "fam_id", "dob", "membership_date", "conversion_date", "join_date", "is_flag",
+    "title", "first_name", "middle_name", "last_name", "member_status", "gender", "race",
+    "highest_qualification", "zip", "state", "country", "city", "country_code", "volunteer_type",
+    "profession", "job_title", "hobbies", "grade", "employment_status", "professional_interests",
+    "industry", "how_join", "baptism_date", "spiritual_challenge", "spiritual_need"]
+_AS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _PERSON_COLUMNS)
+
+# Violations of the person table's load rules.
+LOAD_CHECK_SQL = f"""
+SELECT 'required' AS rule, 'id' AS column_name, id, CAST(NULL AS VARCHAR) AS value FROM person WHERE id IS NULL
+UNION ALL SELECT 'required', 'last_name', id, NULL FROM person WHERE last_name IS NULL
+UNION ALL SELECT 'max_length', 'first_name', id, first_name FROM person WHERE length(first_name) > 50
+UNION ALL SELECT 'max_length', 'last_name', id, last_name FROM person WHERE length(last_name) > 50
+UNION ALL SELECT 'max_length', 'zip', id, zip FROM person WHERE length(zip) > 5
+UNION ALL SELECT 'type', 'zip', id, zip FROM person
+  WHERE zip IS NOT NULL AND NOT regexp_full_match(trim(zip), '[+-]?[0-9]+')
+UNION ALL SELECT 'type', 'baptism_date', id, baptism_date FROM person
+  WHERE baptism_date IS NOT NULL AND {_ISO_DAY.format(c="baptism_date")} IS NULL
+UNION ALL SELECT 'unique', 'id', id, id FROM person WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+
+def _orphans(child: str, col: str, parent: str) -> str:
+    return (f"SELECT '{child}', 'orphan', '{col}', count(*) FROM {child} WHERE {col} IS NOT NULL "
+            f"AND {col} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL)")
+
+
+SOURCE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'null_key' AS rule, '{c}' AS column_name, count(*) FILTER "
+     f"(WHERE {c} IS NULL) AS violations FROM {t}"
+     for t, c in [("user_type", "id"), ("person", "id"), ("fam", "id"), ("process", "id"),
+                  ("task", "id"), ("person_revision", "id"), ("task_assignee", "task_id")]]
+    + [f"SELECT '{t}', 'duplicate_key', 'id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
+       f"(SELECT count(*) AS n FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"
+       for t in ["user_type", "person", "fam", "process", "task"]]
+    + [_orphans("person", "user_type_id", "user_type"), _orphans("person_revision", "user_type_id", "user_type"),
+       _orphans("person", "fam_id", "fam"), _orphans("person_revision", "fam_id", "fam"),
+       _orphans("process", "person_id", "person"), _orphans("task_assignee", "followup_user", "person"),
+       _orphans("task", "process_id", "process"), _orphans("task_assignee", "task_id", "task")]
+    + [f"SELECT '{t}', 'duplicate_row', NULL, (SELECT count(*) FROM {t}) - "
+       f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))" for t in ["task_assignee", "person_revision"]])
+
+_KEY_OF = "(year({d}) * 10000 + month({d}) * 100 + day({d}))"
+
+# The snapshot of every day from 2022-10-01 to 2022-10-22.
+CHURCH_FACT_BACKFILL_SQL = f"""
+WITH pd AS ({PERSON_DIM_SQL}), fd AS ({FAM_DIM_SQL}), ptd AS ({PROCESS_TASK_DIM_SQL}),
+days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2022-10-01', DATE '2022-10-23', INTERVAL 1 DAY)),
+pa AS (SELECT days.d, pd.*, CAST(floor(({_KEY_OF.format(d="days.d")} - {_KEY_OF.format(d="pd.dob")}) / 10000.0)
+                                  AS INTEGER) AS age_d FROM days CROSS JOIN pd),
+pb AS (SELECT *, {_BAND.format(a="age_d")} AS band_d FROM pa),
+pm AS (SELECT d, count(DISTINCT id) AS total_population,
+              count(*) FILTER (WHERE gender = 'Male') AS no_of_males,
+              count(*) FILTER (WHERE gender = 'Female') AS no_of_females,
+              count(*) FILTER (WHERE band_d = '1 - 12') AS no_of_kids,
+              count(*) FILTER (WHERE band_d = '13 - 16') AS no_of_teenagers,
+              count(*) FILTER (WHERE band_d = '17 - 40') AS no_of_youths,
+              count(*) FILTER (WHERE band_d = '41 - 64') AS no_of_adults,
+              count(*) FILTER (WHERE band_d = '65+') AS no_of_elders,
+              count(*) FILTER (WHERE month(dob) = month(d) AND day(dob) = day(d)) AS no_of_birthdays,
+              count(*) FILTER (WHERE baptism_status) AS no_of_baptisms,
+              count(*) FILTER (WHERE volunteer_status) AS no_of_volunteers,
+              count(*) FILTER (WHERE per_join_date = d) AS no_of_new_members,
+              count(*) FILTER (WHERE member_status = 'Active') AS no_of_active_members,
+              count(*) FILTER (WHERE member_status = 'Inactive') AS no_of_inactive_members,
+              count(*) FILTER (WHERE member_status = 'Ex-Member') AS no_of_exmembers,
+              count(*) FILTER (WHERE member_status = 'Deceased') AS no_of_deceased_members,
+              count(*) FILTER (WHERE user_type = 'Visitor') AS no_of_visitors,
+              count(*) FILTER (WHERE conversion_date <= d) AS converted,
+              count(*) FILTER (WHERE conversion_date <= d OR user_type = 'Visitor') AS conv_base
+       FROM pb GROUP BY d),
+fm AS (SELECT count(DISTINCT fam_id) AS no_of_families, avg(no_fam_members) AS avg_fam_size FROM fd),
+an AS (SELECT d, count(*) FILTER (WHERE month(fam_wedding_date) = month(d) AND day(fam_wedding_date) = day(d))
+              AS no_of_anniversaries FROM days CROSS JOIN fd GROUP BY d),
+tk AS (SELECT task_id, any_value(task_status) AS task_status, any_value(task_duration) AS dd
+       FROM ptd GROUP BY task_id),
+tm AS (SELECT count(*) AS no_of_tasks,
+              count(*) FILTER (WHERE task_status = 'To Do') AS no_of_tasks_todo,
+              count(*) FILTER (WHERE task_status = 'In Progress') AS no_of_tasks_inprogress,
+              count(*) FILTER (WHERE task_status = 'Completed') AS no_of_tasks_completed,
+              max(dd) FILTER (WHERE task_status = 'Completed') AS max_followup_time,
+              min(dd) FILTER (WHERE task_status = 'Completed') AS min_followup_time,
+              avg(dd) FILTER (WHERE task_status = 'Completed') AS avg_followup_duration FROM tk),
+pr AS (SELECT avg(dd) AS followup_completion_time
+       FROM (SELECT process_id, any_value(process_duration) AS dd FROM ptd GROUP BY process_id)),
+vf AS (SELECT count(*) AS no_of_visitors_followedup FROM pd
+       WHERE user_type = 'Visitor' AND id IN (SELECT person_id FROM ptd WHERE task_status = 'Completed'))
+SELECT CAST({_KEY_OF.format(d="days.d")} AS INTEGER) AS date_key, total_population, no_of_families,
+       no_of_males, no_of_females, no_of_kids, no_of_teenagers, no_of_youths, no_of_adults, no_of_elders,
+       no_of_birthdays, no_of_anniversaries, no_of_baptisms, no_of_new_members, no_of_active_members,
+       no_of_inactive_members, no_of_exmembers, no_of_visitors, no_of_deceased_members,
+       abs(no_of_active_members - no_of_inactive_members) AS no_of_churned_members,
+       total_population - (abs(no_of_active_members - no_of_inactive_members) + no_of_deceased_members)
+           AS no_of_retained_members,
+       days.d AS load_date, avg_fam_size, no_of_volunteers, followup_completion_time, max_followup_time,
+       min_followup_time, CASE WHEN conv_base > 0 THEN converted / conv_base END AS visitorconversion_rate,
+       no_of_tasks, no_of_tasks_todo, no_of_tasks_inprogress, no_of_tasks_completed,
+       no_of_visitors_followedup, avg_followup_duration
+FROM days JOIN pm ON pm.d = days.d JOIN an ON an.d = days.d, fm, tm, pr, vf
+"""
+
+ORACLE_SQL.update({
+    "load_check": LOAD_CHECK_SQL,
+    "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
+    "church_fact_backfill": CHURCH_FACT_BACKFILL_SQL,
+    "csv_export": f"SELECT {_AS_TEXT} FROM person",
+    "person_name_export": f"SELECT {_AS_TEXT} FROM person WHERE first_name = 'Luol'",
+    "members_by_state": f"""
+        WITH pd AS ({PERSON_DIM_SQL}), g AS ({GEOGRAPHY_DIM_SQL})
+        SELECT g.geography_key, s.state, s.people, s.active FROM
+          (SELECT state, count(*) AS people, count(*) FILTER (WHERE member_status = 'Active') AS active
+           FROM pd GROUP BY state) s LEFT JOIN g ON g.state_province = s.state""",
+    "monthly_joiners": f"""
+        SELECT join_month, joiners, CAST(sum(joiners) OVER (ORDER BY join_month) AS BIGINT) AS members_to_date
+        FROM (SELECT CAST(date_trunc('month', per_join_date) AS DATE) AS join_month, count(*) AS joiners
+              FROM ({PERSON_DIM_SQL}) WHERE per_join_date IS NOT NULL GROUP BY 1)""",
+})
+
 _SNAPSHOT_COLUMNS = {
     "age_band_counts": ["no_of_kids", "no_of_teenagers", "no_of_youths", "no_of_adults", "no_of_elders"],
     "visitor_count": ["no_of_visitors"],

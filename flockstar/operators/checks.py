@@ -50,7 +50,8 @@ def _convertible(value: Column, kind: str) -> Column:
 def load_check(df: DataFrame, rules: LoadRules) -> DataFrame:
     """One row per violation: rule, column_name, id (as text), value.
 
-    ``unique``: one row per key value held by two or more rows (value = key).
+    ``unique``: one row per key value held by two or more rows (value = key);
+    a key that is NULL in every column is no value.
     ``required``: NULL only ('' passes); value NULL.  ``max_length``: more
     characters (code points) than allowed.  ``type``: a non-NULL value that
     does not convert.  NULL never breaks a length or type rule.
@@ -77,7 +78,9 @@ def load_check(df: DataFrame, rules: LoadRules) -> DataFrame:
     if rules.unique:
         key = (F.col(rules.unique[0]).cast("string") if len(rules.unique) == 1
                else F.to_json(F.struct(*rules.unique)))
-        dup = (df.groupBy(*rules.unique).agg(F.count(F.lit(1)).alias("__n"))
+        some_key = F.coalesce(*[F.col(c).isNotNull() for c in rules.unique], F.lit(False)) \
+            if len(rules.unique) == 1 else F.greatest(*[F.col(c).isNotNull() for c in rules.unique])
+        dup = (df.where(some_key).groupBy(*rules.unique).agg(F.count(F.lit(1)).alias("__n"))
                  .where(F.col("__n") > 1)
                  .select(F.lit("unique").alias("rule"),
                          F.lit(",".join(rules.unique)).alias("column_name"),
