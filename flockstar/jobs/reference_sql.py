@@ -302,6 +302,8 @@ _PERSON_COLUMNS = [
     "highest_qualification", "zip", "state", "country", "city", "country_code", "volunteer_type",
     "profession", "job_title", "hobbies", "grade", "employment_status", "professional_interests",
     "industry", "how_join", "baptism_date", "spiritual_challenge", "spiritual_need"]
+_RENAMED = {"professional_interests": "interests", "is_flag": "flag_status", "hobbies": "per_hobbies",
+            "join_date": "per_join_date", "industry": "per_industry", "profession": "per_profession"}
 _AS_TEXT = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _PERSON_COLUMNS)
 
 # Violations of the person table's load rules.
@@ -409,6 +411,12 @@ ORACLE_SQL.update({
         SELECT g.geography_key, s.state, s.people, s.active FROM
           (SELECT state, count(*) AS people, count(*) FILTER (WHERE member_status = 'Active') AS active
            FROM pd GROUP BY state) s LEFT JOIN g ON g.state_province = s.state""",
+    "rename_columns": "SELECT " + ", ".join(
+        f"{c} AS {_RENAMED.get(c, c)}" for c in _PERSON_COLUMNS) + " FROM person",
+    "conform_to_target": "SELECT CAST(NULL AS BIGINT) AS fam_key, id AS fam_id, last_name AS fam_name, "
+                         "CAST(NULL AS BIGINT) AS no_fam_members, fam_city, fam_state, fam_country, "
+                         "fam_wedding_date, created_at AS fam_date_created, CAST(NULL AS DATE) AS load_date "
+                         "FROM fam",
     "monthly_joiners": f"""
         SELECT join_month, joiners, CAST(sum(joiners) OVER (ORDER BY join_month) AS BIGINT) AS members_to_date
         FROM (SELECT CAST(date_trunc('month', per_join_date) AS DATE) AS join_month, count(*) AS joiners
