@@ -194,3 +194,38 @@ def test_sources_are_read_with_declared_schemas(spark, tiny):
     retyped = spark.createDataFrame([(1, 2)], "id bigint, name bigint")
     with pytest.raises(SchemaMismatch):
         check_schema(retyped, SOURCE_SCHEMAS["user_type"], "user_type")
+
+
+def _explode_series(spark, people, fam, tasks, start, end):
+    """Brute force: pair every person and family with every day and count."""
+    from pyspark.sql import functions as F
+
+    from flockstar.functions.dates import age_years
+    from flockstar.functions.flags import age_band
+    from flockstar.plans import measures as M
+    span = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("__day")
+    day = F.col("__day")
+    p = people.select("*", span).groupBy("__day").agg(
+        *M.person_measures(day, age_band(age_years(F.col("dob"), day))))
+    f = fam.select("fam_wedding_date", span).groupBy("__day").agg(*M.anniversary_measures(day))
+    const = M.one_row(spark, [M.population(people), M.families(fam), M.average_family_size(fam),
+                              M.task_measures(tasks), M.process_measures(tasks),
+                              M.followed_up_visitors(people, tasks)])
+    c = const.select(F.struct(*const.columns)).scalar().alias("__c")
+    rows = p.join(f, "__day").select("*", c).select("*", *[F.col(f"__c.{n}").alias(n) for n in const.columns])
+    return M.finish_snapshot(rows.drop("__c"), day)
+
+
+def test_backfill_over_years_matches_brute_force(spark, odd):
+    from pyspark.sql import functions as F
+
+    from flockstar.plans import dimensions as D
+    src = read_sources(spark, odd)
+    fam = D.fam_rows(src["fam"], src["person"], "2023-12-31")
+    people = D.person_rows(src["person"], src["user_type"], fam.withColumn("fam_key", F.lit(None).cast("bigint")),
+                           "2023-12-31")
+    tasks = D.process_task_rows(src["process"], src["task"], src["task_assignee"], "2023-12-31")
+    got = facts.church_fact_series(spark, people, fam, tasks, "2019-12-25", "2021-03-05")
+    want = _explode_series(spark, people, fam, tasks, "2019-12-25", "2021-03-05")
+    ok, why = same_multiset(spark_rows(got), spark_rows(want))
+    assert ok, why
