@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockstar.jobs.common import fresh_warehouse, read
 from flockstar.session import scratch_dir
 from flockstar.sources.tables import is_folder, table_path
-from flockstar.streaming.revisions import start_revision_stream
+from flockstar.streaming.revisions import read_current, start_revision_stream
 
 
 def revision_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,4 +23,4 @@ def revision_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
                                   checkpoint=scratch_dir(spark, "revision-stream-checkpoint"),
                                   pattern=pattern)
     query.awaitTermination()
-    return warehouse.read("person_current")
+    return read_current(warehouse, "person_current")

@@ -156,15 +156,16 @@ class Warehouse:
                 raise
         return self._commit(name, [segment], df.schema, run, op, extra)
 
-    def append(self, name: str, df: DataFrame, run: str | None = None) -> dict:
+    def append(self, name: str, df: DataFrame, run: str | None = None,
+               extra: dict | None = None) -> dict:
         """Add ``df``'s rows, matching columns by name; creates the table if absent."""
         entry = self.latest(name)
         if entry is None:
-            return self.overwrite(name, df, run=run, op="create")
+            return self.overwrite(name, df, run=run, op="create", extra=extra)
         schema = StructType.fromJson(json.loads(entry["schema"]))
         batch = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         segment = self._write_segment(name, batch)
-        return self._commit(name, entry["segments"] + [segment], schema, run, "append")
+        return self._commit(name, entry["segments"] + [segment], schema, run, "append", extra)
 
     def merge(self, name: str, batch: DataFrame, keys: list[str], run: str | None = None,
               null_safe: bool = False, audit: Audit | None = None,

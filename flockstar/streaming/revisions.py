@@ -1,12 +1,17 @@
 """Keep a current-person table fresh from a stream of person extracts.
 
-New extract files are picked up by Structured Streaming's file source; every
-micro-batch is merged into the warehouse table so that each person keeps the
-revision with the greatest ``extracted_at`` (ties broken by a row hash, the
-same way every time).  The merge is idempotent, and each commit records the
-micro-batch id: after a stop the query resumes from its checkpoint, and a
-batch that was committed but not yet acknowledged is skipped, so no revision
-is lost or applied twice.
+New extract files are picked up by Structured Streaming's file source.  Each
+micro-batch is reduced to its latest revision per person and appended to the
+warehouse table as a new segment, so a batch costs in proportion to its own
+size; every few batches the table is compacted to one row per person.  The
+current state is the revision with the greatest ``extracted_at`` per person
+(ties broken by a row hash, the same way every time), which
+:func:`read_current` computes over the base segment and the appended ones.
+
+Each commit records the micro-batch id: after a stop the query resumes from
+its checkpoint, and a batch that was committed but not yet acknowledged is
+skipped, so no revision is lost or applied twice (and applying one twice
+would not change the current state either).
 """
 
 from __future__ import annotations
@@ -21,37 +26,48 @@ from flockstar.sources.schemas import SOURCE_SCHEMAS
 from flockstar.sources.warehouse import Warehouse
 
 
-def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str],
-                 extracted_at: str = "extracted_at") -> DataFrame:
-    """Per key, the latest of the stored row and the batch's revisions."""
-    cols = list(current.columns)
-    both = current.unionByName(batch.select(*cols))
-    ranked = both.select(*cols, F.struct(*revision_order(extracted_at, cols)).alias("__order"))
+def keep_latest(rows: DataFrame, keys: list[str], extracted_at: str = "extracted_at") -> DataFrame:
+    """Per key, the row with the latest extract (see ``revision_order``)."""
+    cols = list(rows.columns)
+    ranked = rows.select(*cols, F.struct(*revision_order(extracted_at, cols)).alias("__order"))
     return latest_by_key(ranked, keys, ["__order"]).select(*cols)
 
 
+def read_current(warehouse: Warehouse, table: str = "person_current") -> DataFrame:
+    """The current state: one row per person, the latest revision or the seed row."""
+    entry = warehouse.latest(table)
+    stored = warehouse.read(table)
+    if entry is not None and entry.get("op") in ("seed", "compact"):
+        return stored  # a single compacted segment already holds one row per person
+    return keep_latest(stored, ["id"])
+
+
 def start_revision_stream(spark: SparkSession, person: DataFrame, source_dir: str,
                           warehouse: Warehouse, checkpoint: str, pattern: str | None = None,
                           table: str = "person_current", files_per_batch: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int = 8) -> StreamingQuery:
     """Start the stream that merges extract files under ``source_dir`` into ``table``.
 
     ``pattern``, when given, selects the extract files by file name within
     ``source_dir``.  The table is seeded from ``person`` (with a NULL
-    ``extracted_at``) the first time.
+    ``extracted_at``) the first time, and compacted once ``compact_every``
+    batches have been appended.
     """
     schema = SOURCE_SCHEMAS["person_revision"]
     if not warehouse.exists(table):
         seed = person.withColumn("extracted_at", F.lit(None).cast("timestamp")) \
             .select(*[f.name for f in schema.fields])
-        warehouse.overwrite(table, seed, run="seed", extra={"stream_batch": -1})
+        warehouse.overwrite(table, seed, run="seed", op="seed", extra={"stream_batch": -1})
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = warehouse.latest(table)
         if latest is not None and latest.get("stream_batch", -1) >= batch_id:
             return  # already merged before a restart
-        merged = merge_latest(warehouse.read(table), batch, ["id"])
-        warehouse.overwrite(table, merged, run="stream", op="stream", extra={"stream_batch": batch_id})
+        entry = warehouse.append(table, keep_latest(batch, ["id"]), run="stream",
+                                 extra={"stream_batch": batch_id})
+        if len(entry["segments"]) > compact_every:
+            warehouse.overwrite(table, keep_latest(warehouse.read(table), ["id"]), run="stream",
+                                op="compact", extra={"stream_batch": batch_id})
 
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
     if pattern:

@@ -12,7 +12,7 @@ from flockstar.session import scratch_dir
 from flockstar.sources.csv import read_csv_text, write_csv
 from flockstar.sources.tables import read_source
 from flockstar.sources.warehouse import Warehouse
-from flockstar.streaming.revisions import start_revision_stream
+from flockstar.streaming.revisions import read_current, start_revision_stream
 from tests.compare import duck, same_multiset, spark_rows
 
 
@@ -36,17 +36,18 @@ def test_revision_stream_resumes_after_a_stop(spark, small, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
     for i in (3, 1):
         arrive(i)
-    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint).awaitTermination()
+    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint, compact_every=2).awaitTermination()
     for i in (0, 2):
         arrive(i)
-    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint).awaitTermination()
-    got = warehouse.read("person_current")
+    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint, compact_every=2).awaitTermination()
+    assert any(c.get("op") == "compact" for c in warehouse.commits("person_current"))
+    got = read_current(warehouse)
     want = relations.person_current(spark, small)
     ok, why = same_multiset(spark_rows(got), spark_rows(want))
     assert ok, why
     # Rerunning with nothing new leaves the table as it is.
     version = warehouse.latest("person_current")["version"]
-    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint).awaitTermination()
+    start_revision_stream(spark, person, str(incoming), warehouse, checkpoint, compact_every=2).awaitTermination()
     assert warehouse.latest("person_current")["version"] == version
 
 
