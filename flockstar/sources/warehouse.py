@@ -46,37 +46,44 @@ class Warehouse:
     def _log_dir(self, name: str) -> str:
         return f"{self.table_dir(name)}/_log"
 
-    def commits(self, name: str) -> list[dict]:
-        """All readable commits of a table, oldest first."""
+    def _commit_files(self, name: str) -> list:
+        """Commit file paths of a table, newest first (one directory listing)."""
         log = self._Path(self._log_dir(name))
         if not self._fs.exists(log):
             return []
-        entries = []
-        for status in self._fs.listStatus(log):
-            fname = status.getPath().getName()
-            if not fname.endswith(".json"):
-                continue
-            stream = self._fs.open(status.getPath())
-            try:
-                text = self._io.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            try:
-                entries.append(json.loads(text))
-            except ValueError:
-                continue  # a commit still being written is not visible yet
-        return sorted(entries, key=lambda e: e["version"])
+        paths = [st.getPath() for st in self._fs.listStatus(log) if st.getPath().getName().endswith(".json")]
+        return sorted(paths, key=lambda p: p.getName(), reverse=True)
+
+    def _read_commit(self, path) -> dict | None:
+        stream = self._fs.open(path)
+        try:
+            text = self._io.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None  # a commit still being written is not visible yet
+
+    def _newest_first(self, name: str):
+        for path in self._commit_files(name):
+            entry = self._read_commit(path)
+            if entry is not None:
+                yield entry
+
+    def commits(self, name: str) -> list[dict]:
+        """All readable commits of a table, oldest first."""
+        return list(reversed(list(self._newest_first(name))))
 
     def latest(self, name: str) -> dict | None:
-        log = self.commits(name)
-        return log[-1] if log else None
+        return next(self._newest_first(name), None)
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
 
     def committed_by(self, name: str, run: str) -> bool:
-        """True when some commit of ``name`` was made by ``run``."""
-        return any(c.get("run") == run for c in self.commits(name))
+        """True when some commit of ``name`` was made by ``run`` (newest looked at first)."""
+        return any(c.get("run") == run for c in self._newest_first(name))
 
     def _commit(self, name: str, segments: list[str], schema: StructType, run: str | None,
                 op: str, extra: dict | None = None) -> dict:
