@@ -95,3 +95,20 @@ def test_person_fact_and_snapshot_upserts(spark, tiny):
     snapshot = {r.date_key: r for r in tables.church_fact_upsert(spark, tiny).collect()}
     assert set(snapshot) == {20221022, 20221030}
     assert snapshot[20221030].total_population == people.count()
+
+
+def test_create_if_absent_stores_exactly_the_batch(spark, tiny, src):
+    got = tables.create_if_absent(spark, tiny)
+    want = D.fam_dim(src["fam"], src["person"], "2022-10-22")
+    assert got.schema.simpleString() == want.schema.simpleString()
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_age_bands_and_null_band_sum_to_population(spark, odd):
+    from flockstar.jobs import measures
+    profile = measures.member_age_profile(spark, odd).collect()
+    population = measures.distinct_count(spark, odd).first().total_population
+    assert sum(r.people for r in profile) == population
+    bands = measures.age_band_counts(spark, odd).first()
+    null_band = sum(r.people for r in profile if r.per_age_interval is None)
+    assert sum(bands) + null_band == population
