@@ -54,6 +54,10 @@ def person_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE)
     return warehouse.read("person_fact")
 
 
+FOLLOW_UP_MEASURE_COLUMNS = ["task_id", "task_status", "task_duration", "process_id", "process_duration",
+                             "person_id"]
+
+
 def church_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
     """The day's snapshot row, written to the snapshot table and read back.
 
@@ -62,8 +66,13 @@ def church_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE)
     """
     warehouse = fresh_warehouse(spark, "church-fact")
     src = read(spark, source_dir, *PEOPLE, *FOLLOW_UP)
+    # The follow-up rows take shuffles to build and are measured at three
+    # grains (task, process, person), so the columns the measures read are
+    # written once and measured from the stored copy.
+    follow_up = unkeyed_process_task_dim(src, as_of).select(*FOLLOW_UP_MEASURE_COLUMNS)
+    _, follow_up = warehouse.stage("church_fact", follow_up)
     row = FA.church_fact(spark, unkeyed_person_dim(src, as_of), unkeyed_fam_dim(src, as_of),
-                         unkeyed_process_task_dim(src, as_of), as_of)
+                         follow_up, as_of)
     warehouse.overwrite("church_fact", row, run=f"snapshot:{as_of}", audit=L.table_audit("church_fact"))
     return warehouse.read("church_fact")
 
