@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def church_fact_series(spark: SparkSession, person_dim_df: DataFrame, fam_dim_df
     first_day = as_date_column(start)
     last_day = as_date_column(end)
     days = day_range(spark, start, end, "__day")
-    n_days = days.count()
+    n_days = (dt.date.fromisoformat(str(end)) - dt.date.fromisoformat(str(start))).days + 1
     bounded = n_days <= 100_000  # per-day tables hold at most a few rows per day
     day = F.col("__day")
     people = person_dim_df.select(*PERSON_SERIES_COLUMNS)

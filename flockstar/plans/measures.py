@@ -115,11 +115,6 @@ def anniversary_measures(as_of) -> list[Column]:
     return [count_where(same_month_day(F.col("fam_wedding_date"), as_of)).alias("no_of_anniversaries")]
 
 
-def family_measures(fam_dim: DataFrame, as_of) -> DataFrame:
-    return fam_dim.agg(F.avg(F.col("no_fam_members").cast("double")).alias("avg_fam_size"),
-                       *anniversary_measures(as_of))
-
-
 # ---- follow-up dimension ------------------------------------------------------
 
 def task_rows(process_task_dim: DataFrame) -> DataFrame:
