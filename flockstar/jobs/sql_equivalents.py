@@ -196,7 +196,7 @@ SELECT 20221022 AS date_key, total_population, no_of_families, no_of_males, no_o
 FROM pm, fm, tm, pr, vf
 """
 
-ORACLE_SQL: dict[str, str] = {
+SQL_EQUIVALENTS: dict[str, str] = {
     "fam_dim": FAM_DIM_SQL,
     "person_dim": PERSON_DIM_SQL,
     "process_task_dim": PROCESS_TASK_DIM_SQL,
@@ -400,7 +400,7 @@ SELECT CAST({_KEY_OF.format(d="days.d")} AS INTEGER) AS date_key, total_populati
 FROM days JOIN pm ON pm.d = days.d JOIN an ON an.d = days.d, fm, tm, pr, vf
 """
 
-ORACLE_SQL.update({
+SQL_EQUIVALENTS.update({
     "load_check": LOAD_CHECK_SQL,
     "source_quality_report": SOURCE_QUALITY_REPORT_SQL,
     "church_fact_backfill": CHURCH_FACT_BACKFILL_SQL,
@@ -441,4 +441,4 @@ _SNAPSHOT_COLUMNS = {
     "snapshot_row": ["total_population", "no_of_families", "avg_fam_size", "no_of_tasks"],
 }
 for _name, _cols in _SNAPSHOT_COLUMNS.items():
-    ORACLE_SQL[_name] = f"SELECT {', '.join(_cols)} FROM ({CHURCH_FACT_SQL})"
+    SQL_EQUIVALENTS[_name] = f"SELECT {', '.join(_cols)} FROM ({CHURCH_FACT_SQL})"
