@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockstar.operators.sizing import fits_broadcast
+
 
 def key_condition(left: DataFrame, right: DataFrame, left_keys, right_keys,
                   null_safe: bool = False) -> Column:
@@ -31,27 +33,6 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_limit(spark) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1 when disabled)."""
-    raw = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix) and raw[:-len(suffix)].strip().lstrip("-").isdigit():
-            return int(raw[:-len(suffix)]) * units[suffix]
-    return int(raw)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans and joins)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) if isinstance(size, int) else int(size.toString())
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    limit = broadcast_limit(df.sparkSession)
-    return limit > 0 and estimated_bytes(df) <= limit
-
-
 def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
              limit: int = MAX_HOT_KEYS) -> list:
     """Values of ``key`` held by at least ``min_rows`` rows.

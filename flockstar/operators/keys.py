@@ -21,9 +21,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flockstar.operators.sizing import estimated_bytes
 from flockstar.session import checkpoint_root
 
 _POSITION_BITS = 33  # monotonically_increasing_id = partition << 33 | position
+# Estimated input bytes per key range (the estimate of a Parquet scan is its
+# compressed size, so a range holds a few times this much in memory).
+BYTES_PER_RANGE = 64 << 20
+
+
+def range_count(df: DataFrame) -> int:
+    """Number of key ranges: the size estimate over ``BYTES_PER_RANGE``, at most
+    ``spark.sql.shuffle.partitions``.  A small input is one range, for which
+    Spark needs no sampling pass."""
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = -(-estimated_bytes(df) // BYTES_PER_RANGE)
+    return int(max(1, min(most, wanted)))
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
@@ -33,12 +46,12 @@ def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
     Ascending, NULLs first; the order must be total (the natural key).
     ``start`` is an int or a one-value Column (for example a scalar subquery
     holding the current maximum key).  ``partitions`` is the number of ranges
-    (default ``spark.sql.shuffle.partitions``; adaptive execution merges
-    small neighbouring ranges, which keeps them in order).
+    (default :func:`range_count`; adaptive execution may merge small
+    neighbouring ranges, which keeps them in order).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    count = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = partitions or range_count(df)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
                 .withColumn("__range", F.spark_partition_id())
