@@ -417,6 +417,14 @@ SQL_EQUIVALENTS.update({
                          "CAST(NULL AS BIGINT) AS no_fam_members, fam_city, fam_state, fam_country, "
                          "fam_wedding_date, created_at AS fam_date_created, CAST(NULL AS DATE) AS load_date "
                          "FROM fam",
+    "followup_backlog": """
+        WITH t AS (SELECT * FROM task WHERE task_date_created IS NOT NULL),
+        days AS (SELECT CAST(range AS DATE) AS d FROM (SELECT min(task_date_created) AS lo FROM t),
+                 range(lo, DATE '2022-10-23', INTERVAL 1 DAY))
+        SELECT days.d, CAST(count(t.id) AS BIGINT) AS open_tasks FROM days LEFT JOIN t
+          ON t.task_date_created <= days.d
+         AND (t.task_date_completed IS NULL OR greatest(t.task_date_created, t.task_date_completed) > days.d)
+        GROUP BY days.d""",
     "monthly_joiners": f"""
         SELECT join_month, joiners, CAST(sum(joiners) OVER (ORDER BY join_month) AS BIGINT) AS members_to_date
         FROM (SELECT CAST(date_trunc('month', per_join_date) AS DATE) AS join_month, count(*) AS joiners
