@@ -89,15 +89,19 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
                tables: list[str] | None = None) -> DataFrame:
     """Refresh a loaded warehouse for a later day by keyed merges; returns rows per table.
 
-    The family, person and follow-up dimensions are rebuilt with stable
-    surrogate keys and merged by natural key; the person fact is rebuilt from
+    The people with their later extracts applied are stored first (table
+    ``person_current``).  The family, person and follow-up dimensions are
+    rebuilt with stable surrogate keys and merged by natural key; the person fact is rebuilt from
     the merged person dimension and merged by person key; the day's snapshot
     row is merged by date_key.  Calendar and geography are not touched.
     """
     run = f"daily:{as_of}"
-    people = current_people(sources)
     s = sources
     wanted = set(tables or WAREHOUSE_TABLES)
+    # The current people feed two rebuilds; they are stored once per run.
+    if not warehouse.committed_by("person_current", run):
+        warehouse.overwrite("person_current", current_people(sources), run=run)
+    people = warehouse.read("person_current")
 
     def step(name: str, keys: list[str], build: Callable[[], DataFrame], null_safe: bool = False) -> None:
         if name not in wanted or warehouse.committed_by(name, run):
