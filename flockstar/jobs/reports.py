@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockstar.jobs.common import EXTRACT_DATE, PEOPLE, read, unkeyed_person_dim
+from flockstar.jobs.common import (EXTRACT_DATE, PEOPLE, REFRESH_DATE, fresh_warehouse, read,
+                                   unkeyed_person_dim)
 from flockstar.plans import dimensions as D
 from flockstar.plans import measures as M
+from flockstar.sources.schemas import SOURCE_SCHEMAS
 
 
 def members_by_state(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
@@ -63,3 +65,36 @@ def followup_backlog(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_
     daily = span.join(changes, "__day", "left").fillna(0, subset=["delta"])
     so_far = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(F.col("__day").alias("d"), F.sum("delta").over(so_far).cast("bigint").alias("open_tasks"))
+
+
+# Person attributes whose change opens a new history version; dates of the
+# load and values derived from the run date (ages, bands) are not tracked.
+PERSON_TRACKED = ["title", "fullname", "user_type", "member_status", "fam_key", "volunteer_status",
+                  "gender", "dob", "race", "highest_qualification", "employment_status",
+                  "membership_date", "per_profession", "job_title", "per_hobbies", "city", "state",
+                  "country", "country_code", "conversion_date", "interests", "per_industry",
+                  "per_join_date", "how_join", "baptism_status", "spiritual_challenge",
+                  "spiritual_need", "spiritual_maturity", "flag_status"]
+
+
+def person_dim_history(spark: SparkSession, source_dir: str, first_day: str = EXTRACT_DATE,
+                       as_of: str = REFRESH_DATE) -> DataFrame:
+    """Versions of each person across the full load and the daily load.
+
+    The person dimension as first loaded opens every person's first version;
+    the refreshed dimension closes the versions whose tracked attributes
+    changed (the day before the refresh) and opens new ones.
+    """
+    from flockstar.operators.history import merge_history, start_history
+    from flockstar.plans import loads as L
+
+    warehouse = fresh_warehouse(spark, "person-dim-history")
+    src = read(spark, source_dir, *SOURCE_SCHEMAS)
+    L.full_load(spark, src, warehouse, first_day, tables=["fam_dim", "person_dim"])
+    warehouse.overwrite("person_dim_history", start_history(warehouse.read("person_dim"), first_day),
+                        run=f"history:{first_day}")
+    L.daily_load(spark, src, warehouse, as_of, tables=["fam_dim", "person_dim"])
+    merged = merge_history(warehouse.read("person_dim_history"), warehouse.read("person_dim"),
+                           ["id"], PERSON_TRACKED, as_of)
+    warehouse.overwrite("person_dim_history", merged, run=f"history:{as_of}")
+    return warehouse.read("person_dim_history")

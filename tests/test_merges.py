@@ -112,3 +112,36 @@ def test_age_bands_and_null_band_sum_to_population(spark, odd):
     bands = measures.age_band_counts(spark, odd).first()
     null_band = sum(r.people for r in profile if r.per_age_interval is None)
     assert sum(bands) + null_band == population
+
+
+def test_merge_history_by_hand(spark):
+    from flockstar.operators.history import merge_history, start_history
+    # Made-up rows for the test.
+    first = spark.createDataFrame([("a", "x"), ("b", "y"), ("c", "z")], "id string, v string")
+    history = start_history(first, "2022-10-22")
+    later = spark.createDataFrame([("a", "x"), ("b", "Y"), ("d", "w")], "id string, v string")
+    got = sorted((r.id, r.v, str(r.valid_from), str(r.valid_to), r.is_current)
+                 for r in merge_history(history, later, ["id"], ["v"], "2022-10-30").collect())
+    assert got == [("a", "x", "2022-10-22", "None", True),
+                   ("b", "Y", "2022-10-30", "None", True),
+                   ("b", "y", "2022-10-22", "2022-10-29", False),
+                   ("c", "z", "2022-10-22", "None", True),
+                   ("d", "w", "2022-10-30", "None", True)]
+
+
+def test_person_dim_history(spark, tiny):
+    from flockstar.jobs import reports
+    history = reports.person_dim_history(spark, tiny)
+    first = _by(tables.person_dim(spark, tiny), "id")
+    after = _by(tables.person_dim_upsert(spark, tiny), "id")
+    rows = history.collect()
+    current = {r.id: r for r in rows if r.is_current}
+    assert set(current) == set(after)
+    assert history.where("is_current").groupBy("id").count().where("count > 1").count() == 0
+    for pid, row in current.items():
+        assert all(row[c] == after[pid][c] for c in reports.PERSON_TRACKED)
+    for r in rows:
+        if not r.is_current:
+            assert str(r.valid_to) == "2022-10-29"
+            assert any(r[c] != after[r.id][c] for c in reports.PERSON_TRACKED)
+            assert all(r[c] == first[r.id][c] for c in reports.PERSON_TRACKED)
