@@ -1,9 +1,7 @@
 """Keyed merge (upsert) of a batch into a stored table.
 
-The target is joined to the batch, not the other way round: the batch is
-normally the small side, so Catalyst can broadcast it and the target is read
-once without a shuffle.  Only the target's key columns are shuffled to find
-the batch rows that are new.
+A small batch is broadcast so the stored table is read once and never
+shuffled; a batch too large to broadcast is merged by one full outer join.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockstar.operators.joins import key_condition
+from flockstar.operators.sizing import fits_broadcast
 
 
 class BatchKeyError(ValueError):
@@ -46,22 +45,49 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
 
     The result has the target's columns and types.  Batch keys must be unique
     (see :func:`check_batch_keys`); with ``null_safe`` NULL keys match NULL.
+
+    A batch under the broadcast threshold is broadcast twice: once to update
+    the target rows it matches, once to find which of its keys the target
+    holds; the target is streamed and never shuffled.  A larger batch is
+    merged with one full outer join.
     """
-    updates = [c for c in batch.columns if c not in keys and c in target.columns and c not in keep]
+    types = {f.name: f.dataType for f in target.schema.fields}
+    shared = [c for c in batch.columns if c not in keys and c in types]
+    updates = [c for c in shared if c not in keep]
     incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
-                            *[F.col(c).alias(f"__b_{c}") for c in updates],
+                            *[F.col(c).alias(f"__b_{c}") for c in shared],
                             F.lit(True).alias("__hit"))
-    cond = key_condition(target, incoming, keys, [f"__b_{k}" for k in keys], null_safe)
-    joined = target.join(incoming, cond, "left")
-    merged = joined.select(*[
-        (F.when(F.col("__hit"), F.col(f"__b_{c}")).otherwise(F.col(c)).alias(c)
-         if c in updates else F.col(c))
-        for c in target.columns])
-    stored_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
-    new_cond = key_condition(batch, stored_keys, keys, [f"__t_{k}" for k in keys], null_safe)
-    fresh = batch.join(stored_keys, new_cond, "left_anti")
-    types = {f.name: f.dataType for f in target.schema.fields}
-    inserts = fresh.select(*[
-        (F.col(c).cast(types[c]) if c in batch.columns else F.lit(None).cast(types[c])).alias(c)
-        for c in target.columns])
-    return merged.unionByName(inserts)
+    batch_keys = [f"__b_{k}" for k in keys]
+    if fits_broadcast(batch):
+        cond = key_condition(target, incoming, keys, batch_keys, null_safe)
+        joined = target.join(F.broadcast(incoming), cond, "left")
+        merged = joined.select(*[
+            (F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c)).alias(c)
+             if c in updates else F.col(c))
+            for c in target.columns])
+        stored_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
+        probe = incoming.select(*batch_keys)
+        held = stored_keys.join(F.broadcast(probe), key_condition(
+            stored_keys, probe, [f"__t_{k}" for k in keys], batch_keys, null_safe), "left_semi")
+        fresh = batch.join(held, key_condition(batch, held, keys, [f"__t_{k}" for k in keys], null_safe),
+                           "left_anti")
+        inserts = fresh.select(*[
+            (F.col(c).cast(types[c]) if c in batch.columns else F.lit(None).cast(types[c])).alias(c)
+            for c in target.columns])
+        return merged.unionByName(inserts)
+    stored = target.withColumn("__stored", F.lit(True))
+    cond = key_condition(stored, incoming, keys, batch_keys, null_safe)
+    joined = stored.join(incoming, cond, "full")
+    in_target = F.coalesce(F.col("__stored"), F.lit(False))
+    cols = []
+    for c in target.columns:
+        if c in keys:
+            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
+        elif c in updates:
+            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
+        elif c in shared:
+            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
+        else:
+            value = F.col(c)
+        cols.append(value.alias(c))
+    return joined.select(*cols)

@@ -229,3 +229,16 @@ def test_backfill_over_years_matches_brute_force(spark, odd):
     want = _explode_series(spark, people, fam, tasks, "2019-12-25", "2021-03-05")
     ok, why = same_multiset(spark_rows(got), spark_rows(want))
     assert ok, why
+
+
+def test_loads_without_broadcast_match(spark, sources, clean_daily):
+    """Shuffled lookups and full-outer merges give the same warehouse."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        w = _warehouse(spark, "no-broadcast")
+        loads.full_load(spark, sources, w, "2022-10-22")
+        loads.daily_load(spark, sources, w, "2022-10-30")
+        _same_tables(w, clean_daily)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

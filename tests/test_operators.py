@@ -145,3 +145,19 @@ def test_lookup_join_splits_hot_keys(spark):
         assert sorted(tuple(r) for r in got.select("id", "k", "v").collect()) == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_upsert_both_strategies(spark, broadcast):
+    target = spark.createDataFrame([(1, None, "x", "p"), (2, 5, "y", "q"), (None, 7, "n", "r")],
+                                   "k1 int, k2 int, a string, b string")
+    batch = spark.createDataFrame([(2, 5, None), (3, 1, "z"), (None, 7, "N"), (1, None, "X")],
+                                  "k1 int, k2 int, a string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {tuple(r) for r in merge.upsert(target, batch, ["k1", "k2"], null_safe=True).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {(1, None, "X", "p"), (2, 5, None, "q"), (None, 7, "N", "r"), (3, 1, "z", None)}
