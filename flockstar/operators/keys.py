@@ -40,18 +40,20 @@ def range_count(df: DataFrame) -> int:
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, size_of: DataFrame | None = None) -> DataFrame:
     """Add ``name`` = ``start`` + position (from 1) of the row by ``order_by``.
 
     Ascending, NULLs first; the order must be total (the natural key).
     ``start`` is an int or a one-value Column (for example a scalar subquery
     holding the current maximum key).  ``partitions`` is the number of ranges
-    (default :func:`range_count`; adaptive execution may merge small
-    neighbouring ranges, which keeps them in order).
+    (default :func:`range_count` of ``size_of``, or of ``df`` itself; pass
+    the driving table of a lookup join, whose rows bound the join's, since
+    Catalyst estimates a join as the product of its inputs).  Adaptive
+    execution may merge small neighbouring ranges, which keeps them in order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    count = partitions or range_count(df)
+    count = partitions or range_count(size_of if size_of is not None else df)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
                 .withColumn("__range", F.spark_partition_id())
@@ -73,7 +75,8 @@ def max_key(df: DataFrame, key: str) -> Column:
 
 
 def stable_surrogate_key(batch: DataFrame, existing: DataFrame, natural_keys: list[str],
-                         name: str, null_safe: bool = False) -> DataFrame:
+                         name: str, null_safe: bool = False,
+                         size_of: DataFrame | None = None) -> DataFrame:
     """Keys for a reload: known natural keys keep theirs, new ones follow the max.
 
     ``existing`` holds the stored rows (natural keys and ``name``).  New keys get
@@ -86,5 +89,5 @@ def stable_surrogate_key(batch: DataFrame, existing: DataFrame, natural_keys: li
     known = batch.join(stored, cond, "inner").withColumn(name, F.col("__skey")) \
         .select(*batch.columns, name)
     fresh = batch.join(stored, cond, "left_anti")
-    numbered = surrogate_key(fresh, natural_keys, name, start=max_key(existing, name))
+    numbered = surrogate_key(fresh, natural_keys, name, start=max_key(existing, name), size_of=size_of)
     return known.unionByName(numbered)

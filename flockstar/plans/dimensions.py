@@ -42,11 +42,15 @@ def columns_of(table: str) -> list[str]:
 
 
 def assign_keys(rows: DataFrame, natural_keys: list[str], name: str,
-                existing: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
-    """Dense keys on a first load, stable keys against a stored dimension."""
+                existing: DataFrame | None = None, null_safe: bool = False,
+                size_of: DataFrame | None = None) -> DataFrame:
+    """Dense keys on a first load, stable keys against a stored dimension.
+
+    ``size_of`` is the table driving ``rows`` (used to size the key ranges).
+    """
     if existing is None:
-        return surrogate_key(rows, natural_keys, name)
-    return stable_surrogate_key(rows, existing, natural_keys, name, null_safe=null_safe)
+        return surrogate_key(rows, natural_keys, name, size_of=size_of)
+    return stable_surrogate_key(rows, existing, natural_keys, name, null_safe=null_safe, size_of=size_of)
 
 
 # ---- calendar -------------------------------------------------------------------
@@ -75,7 +79,7 @@ def fam_rows(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
 
 
 def fam_dim(fam: DataFrame, person: DataFrame, as_of, existing: DataFrame | None = None) -> DataFrame:
-    keyed = assign_keys(fam_rows(fam, person, as_of), ["fam_id"], "fam_key", existing)
+    keyed = assign_keys(fam_rows(fam, person, as_of), ["fam_id"], "fam_key", existing, size_of=fam)
     return select_columns(keyed, columns_of("fam_dim"))
 
 
@@ -107,7 +111,7 @@ def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame,
 def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of,
                existing: DataFrame | None = None) -> DataFrame:
     rows = person_rows(person, user_type, fam_dim_df, as_of)
-    keyed = assign_keys(rows, ["id"], "person_key", existing)
+    keyed = assign_keys(rows, ["id"], "person_key", existing, size_of=person)
     return select_columns(keyed, columns_of("person_dim"))
 
 
@@ -138,7 +142,8 @@ def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFr
 def process_task_dim(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of,
                      existing: DataFrame | None = None) -> DataFrame:
     rows = process_task_rows(process, task, task_assignee, as_of)
-    keyed = assign_keys(rows, ASSIGNMENT_KEY, "process_key", existing, null_safe=True)
+    keyed = assign_keys(rows, ASSIGNMENT_KEY, "process_key", existing, null_safe=True,
+                        size_of=task_assignee)
     return select_columns(keyed, columns_of("process_task_dim"))
 
 
@@ -163,5 +168,6 @@ def first_addresses(person: DataFrame, fam: DataFrame) -> DataFrame:
 
 def geography_dim(person: DataFrame, fam: DataFrame, as_of, existing: DataFrame | None = None) -> DataFrame:
     rows = fill_defaults(first_addresses(person, fam).drop("__source", "id"), GEOGRAPHY_DEFAULTS)
-    keyed = assign_keys(audit_stamp(rows, as_of), ["state_province"], "geography_key", existing)
+    keyed = assign_keys(audit_stamp(rows, as_of), ["state_province"], "geography_key", existing,
+                        size_of=person.select("state"))
     return select_columns(keyed, columns_of("geography_dim"))
