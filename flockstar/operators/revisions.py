@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockstar.operators.grouping import latest_by_key
+from flockstar.operators.sizing import fits_broadcast
 
 
 def revision_order(extracted_at: str = "extracted_at", columns: list[str] | None = None) -> list:
@@ -24,12 +25,22 @@ def apply_revisions(base: DataFrame, revisions: DataFrame, keys: list[str],
     """One row per key of ``base`` or ``revisions``: its latest revision, else the base row.
 
     The base rows get a NULL ``extracted_at``.  Repeated revisions collapse, and
-    file order does not matter.  Grouped with ``max_by`` so a key with very many
-    revisions is reduced before the shuffle.
+    file order does not matter.  Only the revisions are grouped (with
+    ``max_by``, so a key with very many revisions is reduced before the
+    shuffle); base rows whose key has no revision are kept by an anti-join
+    against the revised keys, which is broadcast when small so the base table
+    is streamed rather than shuffled.
     """
     cols = list(revisions.columns)
-    stamped = base.withColumn(extracted_at, F.lit(None).cast("timestamp")).select(*cols)
-    both = stamped.unionByName(revisions.select(*cols))
     order = revision_order(extracted_at, cols)
-    ranked = both.select(*cols, F.struct(*order).alias("__order"))
-    return latest_by_key(ranked, keys, ["__order"]).select(*cols)
+    ranked = revisions.select(*cols, F.struct(*order).alias("__order"))
+    latest = latest_by_key(ranked, keys, ["__order"]).select(*cols)
+    revised = latest.select(*[F.col(k).alias(f"__r_{k}") for k in keys])
+    side = F.broadcast(revised) if fits_broadcast(revisions) else revised
+    cond = None
+    for k in keys:
+        c = base[k] == side[f"__r_{k}"]
+        cond = c if cond is None else cond & c
+    untouched = base.join(side, cond, "left_anti") \
+        .withColumn(extracted_at, F.lit(None).cast("timestamp")).select(*cols)
+    return untouched.unionByName(latest)
