@@ -119,10 +119,15 @@ def child_count_join(parent: DataFrame, child: DataFrame, parent_key: str, child
 
 
 def key_match(batch: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Each distinct batch key with ``action`` 'update' (target holds it) or 'insert'."""
+    """Each distinct batch key with ``action`` 'update' (target holds it) or 'insert'.
+
+    The target's keys are semi-joined to the batch's (broadcast when small),
+    so only stored keys that the batch names leave the target's scan.
+    """
     batch_keys = batch.select(*keys).distinct()
-    target_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys]).distinct() \
-        .withColumn("__hit", F.lit(True))
-    cond = key_condition(batch_keys, target_keys, keys, [f"__t_{k}" for k in keys])
-    joined = batch_keys.join(target_keys, cond, "left")
+    probe = F.broadcast(batch_keys) if fits_broadcast(batch) else batch_keys
+    stored = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
+    held = stored.join(probe, key_condition(stored, probe, [f"__t_{k}" for k in keys], keys), "left_semi") \
+        .distinct().withColumn("__hit", F.lit(True))
+    joined = batch_keys.join(held, key_condition(batch_keys, held, keys, [f"__t_{k}" for k in keys]), "left")
     return joined.select(*keys, F.when(F.col("__hit"), "update").otherwise("insert").alias("action"))
