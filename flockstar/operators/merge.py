@@ -91,3 +91,42 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
             value = F.col(c)
         cols.append(value.alias(c))
     return joined.select(*cols)
+
+
+def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate: str,
+                 null_safe: bool = False) -> DataFrame:
+    """Merge a rebuilt batch (without surrogate keys) into a keyed table.
+
+    One full outer join pairs stored and incoming rows: a stored key keeps
+    its surrogate, its other batch columns take the batch values; stored
+    rows missing from the batch stay as they are; new keys get surrogates
+    after the current maximum, in natural-key order.  The joined rows are
+    checkpointed once, so the join runs once and only the new rows are
+    numbered.
+    """
+    from flockstar.operators.keys import max_key, surrogate_key
+    from flockstar.session import checkpoint_root
+
+    types = {f.name: f.dataType for f in target.schema.fields}
+    shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]
+    incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
+                            *[F.col(c).alias(f"__b_{c}") for c in shared],
+                            F.lit(True).alias("__hit"))
+    stored = target.withColumn("__stored", F.lit(True))
+    cond = key_condition(stored, incoming, keys, [f"__b_{k}" for k in keys], null_safe)
+    in_target = F.coalesce(F.col("__stored"), F.lit(False))
+    cols = []
+    for c in target.columns:
+        if c in keys:
+            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
+        elif c in shared:
+            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
+        else:
+            value = F.col(c)
+        cols.append(value.alias(c))
+    checkpoint_root(target.sparkSession)
+    merged = stored.join(incoming, cond, "full").select(*cols).checkpoint(eager=True)
+    known = merged.where(F.col(surrogate).isNotNull())
+    fresh = merged.where(F.col(surrogate).isNull()).drop(surrogate)
+    numbered = surrogate_key(fresh, keys, surrogate, start=max_key(target, surrogate))
+    return known.unionByName(numbered.select(*target.columns))

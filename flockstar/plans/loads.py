@@ -91,9 +91,11 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
 
     The people with their later extracts applied are stored first (table
     ``person_current``).  The family, person and follow-up dimensions are
-    rebuilt with stable surrogate keys and merged by natural key; the person fact is rebuilt from
-    the merged person dimension and merged by person key; the day's snapshot
-    row is merged by date_key.  Calendar and geography are not touched.
+    rebuilt and merged by natural key in one join each, which keeps stored
+    surrogate keys and numbers new natural keys after the maximum; the person
+    fact is rebuilt from the merged person dimension and merged by person
+    key; the day's snapshot row is merged by date_key.  Calendar and
+    geography are not touched.
     """
     run = f"daily:{as_of}"
     s = sources
@@ -103,25 +105,30 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
         warehouse.overwrite("person_current", current_people(sources), run=run)
     people = warehouse.read("person_current")
 
-    def step(name: str, keys: list[str], build: Callable[[], DataFrame], null_safe: bool = False) -> None:
+    def step(name: str, keys: list[str], build: Callable[[], DataFrame], null_safe: bool = False,
+             surrogate: str | None = None) -> None:
         if name not in wanted or warehouse.committed_by(name, run):
             return
-        warehouse.merge(name, build(), keys, run=run, null_safe=null_safe, audit=table_audit(name))
+        warehouse.merge(name, build(), keys, run=run, null_safe=null_safe, audit=table_audit(name),
+                        surrogate=surrogate)
         if on_table:
             on_table(name)
 
+    def unkeyed(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(*[c for c in D.columns_of(name) if c != SURROGATE_KEYS[name]])
+
     step("fam_dim", ["fam_id"],
-         lambda: D.fam_dim(s["fam"], people, as_of, existing=warehouse.read("fam_dim")))
+         lambda: unkeyed("fam_dim", D.fam_rows(s["fam"], people, as_of)), surrogate="fam_key")
     step("person_dim", ["id"],
-         lambda: D.person_dim(people, s["user_type"], warehouse.read("fam_dim"), as_of,
-                              existing=warehouse.read("person_dim")))
+         lambda: unkeyed("person_dim", D.person_rows(people, s["user_type"], warehouse.read("fam_dim"), as_of)),
+         surrogate="person_key")
     step("process_task_dim", D.ASSIGNMENT_KEY,
-         lambda: D.process_task_dim(s["process"], s["task"], s["task_assignee"], as_of,
-                                    existing=warehouse.read("process_task_dim")),
-         null_safe=True)
+         lambda: unkeyed("process_task_dim", D.process_task_rows(s["process"], s["task"],
+                                                                 s["task_assignee"], as_of)),
+         null_safe=True, surrogate="process_key")
     step("person_fact", ["person_key"],
-         lambda: FA.person_fact(warehouse.read("person_dim"), as_of,
-                                existing=warehouse.read("person_fact")))
+         lambda: unkeyed("person_fact", FA.person_fact(warehouse.read("person_dim"), as_of)),
+         surrogate="person_fact_key")
     step("church_fact", ["date_key"],
          lambda: FA.church_fact(spark, warehouse.read("person_dim"), warehouse.read("fam_dim"),
                                 warehouse.read("process_task_dim"), as_of))

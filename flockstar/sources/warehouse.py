@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockstar.operators.merge import check_batch_keys, upsert
+from flockstar.operators.merge import check_batch_keys, upsert, upsert_keyed
 
 Audit = Callable[[DataFrame], None]
 
@@ -176,19 +176,26 @@ class Warehouse:
 
     def merge(self, name: str, batch: DataFrame, keys: list[str], run: str | None = None,
               null_safe: bool = False, audit: Audit | None = None,
-              extra: dict | None = None) -> dict:
+              extra: dict | None = None, surrogate: str | None = None) -> dict:
         """Upsert ``batch`` by ``keys``; the first merge creates the table.
 
         The batch is staged once, its keys are checked (repeated or NULL keys
         raise and leave the table unchanged), and the merged table is written
-        as a new version.  Target rows are never deleted.
+        as a new version.  Target rows are never deleted.  With ``surrogate``
+        the batch carries no surrogate keys: stored keys are kept and new
+        natural keys are numbered after the current maximum.
         """
         segment, staged = self.stage(name, batch)
         try:
             check_batch_keys(staged, keys, allow_null=null_safe)
             if not self.exists(name):
+                if surrogate is not None:
+                    raise FileNotFoundError(f"cannot assign {surrogate}: {name} does not exist yet")
                 return self.overwrite(name, staged, run=run, audit=audit, op="create", extra=extra)
-            merged = upsert(self.read(name), staged, keys, null_safe=null_safe)
+            if surrogate is not None:
+                merged = upsert_keyed(self.read(name), staged, keys, surrogate, null_safe=null_safe)
+            else:
+                merged = upsert(self.read(name), staged, keys, null_safe=null_safe)
             return self.overwrite(name, merged, run=run, audit=audit, op="merge", extra=extra)
         finally:
             self._drop_segment(name, segment)
