@@ -100,12 +100,22 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     One full outer join pairs stored and incoming rows: a stored key keeps
     its surrogate, its other batch columns take the batch values; stored
     rows missing from the batch stay as they are; new keys get surrogates
-    after the current maximum, in natural-key order.  The joined rows are
-    checkpointed once, so the join runs once and only the new rows are
-    numbered.
+    after the current maximum, in natural-key order.
+
+    A batch under the broadcast threshold gets its keys from the stored ones
+    and is then merged by :func:`upsert` (broadcast, no shuffle of the
+    table).  A larger one (a full rebuild) is paired with the table by one
+    full outer join; only the new rows are numbered (and checkpointed for
+    that), and since the join is deterministic the rows that keep their key
+    come from a second evaluation of it rather than from a copy of the table.
     """
-    from flockstar.operators.keys import max_key, surrogate_key
-    from flockstar.session import checkpoint_root
+    from flockstar.operators.keys import max_key, stable_surrogate_key, surrogate_key
+
+    if fits_broadcast(batch):
+        stored_keys = target.select(*keys, surrogate)
+        keyed = stable_surrogate_key(batch.drop(surrogate) if surrogate in batch.columns else batch,
+                                     stored_keys, keys, surrogate, null_safe=null_safe)
+        return upsert(target, keyed, keys, null_safe=null_safe)
 
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]
@@ -124,8 +134,7 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
         else:
             value = F.col(c)
         cols.append(value.alias(c))
-    checkpoint_root(target.sparkSession)
-    merged = stored.join(incoming, cond, "full").select(*cols).checkpoint(eager=True)
+    merged = stored.join(incoming, cond, "full").select(*cols)
     known = merged.where(F.col(surrogate).isNotNull())
     fresh = merged.where(F.col(surrogate).isNull()).drop(surrogate)
     numbered = surrogate_key(fresh, keys, surrogate, start=max_key(target, surrogate))

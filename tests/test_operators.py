@@ -163,8 +163,15 @@ def test_upsert_both_strategies(spark, broadcast):
     assert got == {(1, None, "X", "p"), (2, 5, None, "q"), (None, 7, "N", "r"), (3, 1, "z", None)}
 
 
-def test_upsert_keyed_keeps_and_adds_keys(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_upsert_keyed_keeps_and_adds_keys(spark, broadcast):
     target = spark.createDataFrame([(1, "b", "x"), (2, "d", "y")], "k bigint, id string, v string")
     batch = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", None)], "id string, v string")
-    got = sorted(tuple(r) for r in merge.upsert_keyed(target, batch, ["id"], "k").collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted(tuple(r) for r in merge.upsert_keyed(target, batch, ["id"], "k").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert got == [(1, "b", "B"), (2, "d", "y"), (3, "a", "A"), (4, "c", None)]
