@@ -6,12 +6,18 @@ with digests in place of texts and token ids so that results stay small.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockstar.llm.byte_pairs import decode_documents, encode_documents
+from flockstar.llm.packing import pack_documents
 from flockstar.llm.repeated_passages import remove_repeated_passages
 from flockstar.llm.simhash import near_duplicates
 from flockstar.llm.staging import id_and_text
+from flockstar.llm.token_files import read_token_files, write_token_files
+from flockstar.session import scratch_dir
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,3 +33,29 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier passage, and a digest of what is kept."""
     return remove_repeated_passages(documents(spark, source_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of public tokenizers that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_pair_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = decode_documents(encode_documents(documents(spark, source_dir), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2048 tokens."""
+    return pack_documents(documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"), capacity=2048, end_id=0)
+
+
+def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files, and describe each document as read back from them."""
+    path = scratch_dir(spark, "token-files")
+    write_token_files(documents(spark, source_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path, with_ids=False)

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from flockstar.llm.staging import REST, packed, unpacked
 from flockstar.llm.text_arrays import SEPARATOR, Words, chunks, int64, mix, window_hashes, word_hashes, words_of
@@ -172,6 +173,6 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
     here = F.struct("doc_id", "place")
     later = windows.withColumn("first", F.min(here).over(Window.partitionBy("key", "check"))).where(F.col("known") | (here > F.col("first")))
     repeats = later.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("place", "length"))).alias("repeats"))
-    schema = rows.schema.add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*rows.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     result = rows.join(repeats, "doc_id", "left").mapInArrow(cut, schema)
     return unpacked(result, columns, n_words=F.col("n_words"), n_removed=F.col("n_removed"))
