@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flockstar.llm.byte_pairs import decode_documents, encode_documents
 from flockstar.llm.packing import pack_documents
+from flockstar.llm.prefix_hashes import compare_with_edits
 from flockstar.llm.repeated_passages import remove_repeated_passages
 from flockstar.llm.simhash import near_duplicates
 from flockstar.llm.staging import id_and_text
@@ -59,3 +60,8 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     path = scratch_dir(spark, "token-files")
     write_token_files(documents(spark, source_dir), path, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, path, with_ids=False)
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it is to those of an edited copy and of the next document."""
+    return compare_with_edits(documents(spark, source_dir))

@@ -6,8 +6,9 @@ shuffle a row per word, so a difference cover thins them out.  Modulo 13 the
 places {0, 1, 3, 9} have every difference, so whatever the offset between two
 equal windows, both hold an equal run of 8 words (an anchor) at such a place.
 Only anchors are compared across the corpus.  Where one repeats, it is extended
-to the windows around it, and these are confirmed by a 128-bit hash of all
-their words.
+to the windows around it, and these are confirmed by a 96-bit hash of all their
+words.  A document that is an exact copy of an earlier one is one long repeat and
+is settled by a hash of its text.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flockstar.llm.staging import REST, packed, unpacked
+from flockstar.llm.staging import REST, id_and_text, packed, unpacked
 from flockstar.llm.text_arrays import SEPARATOR, Words, chunks, int64, mix, window_hashes, word_hashes, words_of
 
 WINDOW = 20
@@ -56,14 +58,14 @@ def anchor_rows(ids: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
 
 
 def window_rows(ids: np.ndarray, words: Words, anchors: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """The windows around repeated anchors as ``key``, ``check``, ``doc_id``, ``place``, ``length`` and ``known``.
+    """The windows around repeated anchors as ``key``, ``check``, ``doc_id``, ``place`` and ``run``.
 
-    Documents are in ascending order of ``ids``.  A window that starts earlier
-    within these documents too is known to repeat; runs of such windows make one row.
+    Documents are in ascending order of ``ids``.  Windows that also start
+    earlier within these documents are known to repeat; a row stands for a
+    ``run`` of them.  Where ``run`` is 0 the row is one window to be compared.
     """
-    total = len(words.start)
+    total, count = len(words.start), np.diff(words.first)
     near = np.zeros(total + 1, np.int64)
-    count = np.diff(words.first)
     hit = np.concatenate([np.zeros(0, np.int64), *[a[a < n] + f for a, n, f in zip(anchors, count, words.first)]])
     begin = np.maximum(hit - PERIOD + 1, words.first[np.searchsorted(words.first, hit, "right") - 1])
     np.add.at(near, begin, 1)
@@ -71,28 +73,28 @@ def window_rows(ids: np.ndarray, words: Words, anchors: list[np.ndarray]) -> tup
     place, size = words.place(), np.repeat(count, count)
     at = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (place + WINDOW <= size))
     key = window_hashes(word_hashes(words), WINDOW)[at]
-    check = window_hashes(word_hashes(words, 1), WINDOW)[at]
+    check = (window_hashes(word_hashes(words, 1), WINDOW)[at] >> np.uint64(32)).astype(np.int64)
     doc_id, place = ids[words.document()[at]], place[at]
-    if not len(at):
-        return key.view(np.int64), check.view(np.int64), doc_id, place, place, np.zeros(0, bool)
-    order = np.lexsort((np.arange(len(at)), place, doc_id, check, key))
-    fresh = np.r_[True, (key[order][1:] != key[order][:-1]) | (check[order][1:] != check[order][:-1])]
+    order = np.lexsort((place, doc_id, check, key))
+    fresh = np.ones(len(at), bool)
+    fresh[1:] = (key[order][1:] != key[order][:-1]) | (check[order][1:] != check[order][:-1])
     head = np.empty(len(at), np.int64)
     head[order] = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
     known = (doc_id[head] != doc_id) | (place[head] != place)
-    begins = ~known | np.r_[True, ~known[:-1] | (at[1:] != at[:-1] + 1) | (doc_id[1:] != doc_id[:-1])]
-    run = np.flatnonzero(begins)
-    length = np.diff(np.r_[run, len(at)])
-    key, check, doc_id, place, known = key[run], check[run], doc_id[run], place[run], known[run]
+    begins = np.ones(len(at), bool)
+    begins[1:] = ~known[1:] | ~known[:-1] | (at[1:] != at[:-1] + 1) | (doc_id[1:] != doc_id[:-1])
+    first = np.flatnonzero(begins)
+    run = np.where(known[first], np.diff(np.append(first, len(at))), 0)
+    key, check, doc_id, place, known = key[first], check[first], doc_id[first], place[first], known[first]
     key[known] = _alone(doc_id[known], place[known])
-    return key.view(np.int64), check.view(np.int64), doc_id, place, length, known
+    return key.view(np.int64), check, doc_id, place, run
 
 
 def removed_words(words: Words, repeats: list[np.ndarray]) -> np.ndarray:
     """Whether each word is covered; ``repeats`` has for each document pairs of first window and number of windows."""
     change = np.zeros(len(words.start) + 1, np.int64)
     for pairs, first, end in zip(repeats, words.first, words.first[1:]):
-        if len(pairs):
+        if len(pairs) and end - first >= WINDOW:
             np.add.at(change, np.minimum(first + pairs[:, 0], end), 1)
             np.add.at(change, np.minimum(first + pairs[:, 0] + pairs[:, 1] + WINDOW - 1, end), -1)
     return np.cumsum(change[:-1]) > 0
@@ -135,44 +137,54 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
     Other columns may have any name but ``n_words`` and ``n_removed``.
     """
     columns = documents.columns
-    rows = packed(documents)
-    # one shuffle of the texts serves the three passes over them
-    rows = rows.repartition("doc_id")
+    key = F.coalesce("doc_id", F.xxhash64("text"), F.lit(0)).alias("_key")
+    # one shuffle of the texts, by a key that is never NULL, serves the three passes over them
+    rows = packed(documents).select("*", key).repartition("_key")
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             part = part.filter(part.column("doc_id").is_valid())
             if part.num_rows:
-                out = anchor_rows(int64(part.column("doc_id")), words_of(part.column("text")))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*out[:2], out[2].astype(np.int32), out[3])],
-                                                 ["key", "doc_id", "place", "known"])
+                key, doc_id, place, known = anchor_rows(int64(part.column("doc_id")), words_of(part.column("text")))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc_id), pa.array((2 * place + known).astype(np.int32))], ["key", "doc_id", "place"])
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
+            part = part.filter(part.column("doc_id").is_valid())
             part = part.take(pa.array(np.argsort(int64(part.column("doc_id")), kind="stable")))
-            out = window_rows(int64(part.column("doc_id")), words_of(part.column("text")), _lists(part.column("places")))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*out[:3], *[o.astype(np.int32) for o in out[3:5]], out[5])],
-                                             ["key", "check", "doc_id", "place", "length", "known"])
+            if part.num_rows:
+                key, check, doc_id, place, run = window_rows(int64(part.column("doc_id")), words_of(part.column("text")), _lists(part.column("places")))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc_id), pa.array(np.where(run, run, check) << 32 | place), pa.array(run > 0)],
+                                                 ["key", "doc_id", "detail", "known"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
             words = words_of(part.column("text"))
-            gone = removed_words(words, _lists(part.column("repeats"), 2))
-            removed = np.diff(np.r_[0, np.cumsum(gone)][words.first])
+            repeats = pc.if_else(part.column("doc_id").is_valid(), part.column("repeats"), None)
+            gone = removed_words(words, _lists(repeats, 2))
+            removed = np.diff(np.append(0, np.cumsum(gone))[words.first])
             text = joined_words(words, ~gone)
             if keep_layout:
-                text = pa.compute.if_else(pa.array(removed == 0), part.column("text"), text)
+                text = pc.if_else(pa.array(removed == 0), part.column("text"), text)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), text, part.column(REST), pa.array(np.diff(words.first)),
                                               pa.array(removed)], ["doc_id", "text", REST, "n_words", "n_removed"])
 
-    anchors = rows.mapInArrow(find_anchors, "key long, doc_id long, place int, known boolean")
-    repeated = anchors.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("known or rows > 1")
-    places = repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    windows = rows.join(places, "doc_id").mapInArrow(
-        find_windows, "key long, check long, doc_id long, place int, length int, known boolean")
+    # exact copies: all but the one of least doc_id
+    digests = id_and_text(documents).where("doc_id is not null and text is not null").select("doc_id", F.md5("text").alias("digest"))
+    earliest = digests.groupBy("digest").agg(F.min("doc_id").alias("earliest"))
+    copies = digests.join(earliest, "digest").where("doc_id > earliest").select(F.col("doc_id").alias("_key")).distinct()
+
+    originals = rows.join(copies.withColumn("copy", F.lit(True)), "_key", "left").where("copy is null").drop("copy")
+    anchors = originals.mapInArrow(find_anchors, "key long, doc_id long, place int")
+    repeated = anchors.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1 or place % 2 = 1")
+    places = repeated.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.expr("place div 2")).alias("places"))
+    windows = rows.join(places, "_key").mapInArrow(find_windows, "key long, doc_id long, detail long, known boolean").select(
+        "key", "doc_id", "known", F.shiftright("detail", 32).alias("check"), F.expr("detail & 4294967295").alias("place"))
     here = F.struct("doc_id", "place")
     later = windows.withColumn("first", F.min(here).over(Window.partitionBy("key", "check"))).where(F.col("known") | (here > F.col("first")))
-    repeats = later.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("place", "length"))).alias("repeats"))
-    schema = StructType([*rows.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    result = rows.join(repeats, "doc_id", "left").mapInArrow(cut, schema)
+    runs = later.select(F.col("doc_id").alias("_key"), F.array("place", F.when(F.col("known"), F.col("check")).otherwise(1)).alias("run"))
+    whole = copies.select("_key", F.array(F.lit(0).cast("long"), F.lit(1 << 40)).alias("run"))
+    repeats = runs.union(whole).groupBy("_key").agg(F.flatten(F.collect_list("run")).alias("repeats"))
+    schema = StructType([*rows.schema.fields[:3], StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    result = rows.join(repeats, "_key", "left").mapInArrow(cut, schema)
     return unpacked(result, columns, n_words=F.col("n_words"), n_removed=F.col("n_removed"))
