@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries a worker keeps before it starts anew; bounds its memory.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 1_200_000
 
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CONTROL = re.compile("[\x1c-\x1f]")
