@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstar.llm.byte_pairs import decode_documents, encode_documents
 from flockstar.llm.packing import pack_documents
 from flockstar.llm.prefix_hashes import compare_with_edits
+from flockstar.llm.quality_rules import judge
 from flockstar.llm.repeated_passages import remove_repeated_passages
+from flockstar.llm.secret_scan import BASE_RULES, as_text, find_secrets
 from flockstar.llm.simhash import near_duplicates
 from flockstar.llm.staging import id_and_text
 from flockstar.llm.token_files import read_token_files, write_token_files
@@ -65,3 +67,21 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's fingerprint, and how alike it is to those of an edited copy and of the next document."""
     return compare_with_edits(documents(spark, source_dir))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's quality measures and whether it is kept."""
+    texts = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
+    return judge(texts, with_text=False).drop("lang")
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document holds secrets, with the number of each basic kind."""
+    found = find_secrets(documents(spark, source_dir))
+    kinds = [r.kind for r in BASE_RULES]
+
+    def of_kind(*names: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*names))
+
+    return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds],
+                        F.sha2(as_text(of_kind(*kinds)), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"))

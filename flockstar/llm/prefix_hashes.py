@@ -175,7 +175,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                                               for r in batch.to_pylist()], arrow)
 
     order = [F.desc("doc_id"), F.asc("text")]
-    ordered = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = id_and_text(documents).repartitionByRange(order[0]).sortWithinPartitions(*order)
     found = stage(ordered.mapInArrow(neighbours, COMPARISON + ", part int, first string, last string"), "fingerprint-neighbours")
     # one small row per range that has documents
     parts = found.where("first is not null").select("part")

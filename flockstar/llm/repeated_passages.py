@@ -154,8 +154,8 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
             part = part.take(pa.array(np.argsort(int64(part.column("doc_id")), kind="stable")))
             if part.num_rows:
                 key, check, doc_id, place, run = window_rows(int64(part.column("doc_id")), words_of(part.column("text")), _lists(part.column("places")))
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc_id), pa.array(np.where(run, run, check) << 32 | place), pa.array(run > 0)],
-                                                 ["key", "doc_id", "detail", "known"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc_id), pa.array(np.where(run, run, check) << 32 | 2 * place | (run > 0))],
+                                                 ["key", "doc_id", "detail"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -178,8 +178,8 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
     anchors = originals.mapInArrow(find_anchors, "key long, doc_id long, place int")
     repeated = anchors.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("rows > 1 or place % 2 = 1")
     places = repeated.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.expr("place div 2")).alias("places"))
-    windows = rows.join(places, "_key").mapInArrow(find_windows, "key long, doc_id long, detail long, known boolean").select(
-        "key", "doc_id", "known", F.shiftright("detail", 32).alias("check"), F.expr("detail & 4294967295").alias("place"))
+    windows = rows.join(places, "_key").mapInArrow(find_windows, "key long, doc_id long, detail long").repartition("key").select(
+        "key", "doc_id", F.expr("detail % 2 != 0").alias("known"), F.shiftright("detail", 32).alias("check"), F.expr("(detail & 4294967295) div 2").alias("place"))
     here = F.struct("doc_id", "place")
     later = windows.withColumn("first", F.min(here).over(Window.partitionBy("key", "check"))).where(F.col("known") | (here > F.col("first")))
     runs = later.select(F.col("doc_id").alias("_key"), F.array("place", F.when(F.col("known"), F.col("check")).otherwise(1)).alias("run"))
