@@ -19,8 +19,11 @@ from flockstar.llm.repeated_passages import remove_repeated_passages
 from flockstar.llm.secret_scan import BASE_RULES, as_text, find_secrets
 from flockstar.llm.simhash import near_duplicates
 from flockstar.llm.staging import id_and_text
+from flockstar.llm.token_counts import record_changes, token_totals
 from flockstar.llm.token_files import read_token_files, write_token_files
+from flockstar.llm.toxicity import toxicity
 from flockstar.session import scratch_dir
+from flockstar.sources.warehouse import Warehouse
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,3 +88,22 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds],
                         F.sha2(as_text(of_kind(*kinds)), 256).alias("base_sha256"), as_text(F.col("secrets")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity; a quarter of the labels, chosen by doc_id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    return toxicity(documents(spark, source_dir), labels).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_count_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals after two batches: all documents come in, then repeated copies of a text go out."""
+    ledger, file = Warehouse(spark, scratch_dir(spark, "token-counts")), tokenizer_file("byte_bpe_50k.json")
+    table = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
+    record_changes(ledger, "all documents", file, "byte_bpe_50k", added=table)
+    digests = table.select("doc_id", F.md5("text").alias("digest"))
+    first = digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = digests.join(first, "digest").where("doc_id > first").select("doc_id")
+    record_changes(ledger, "repeated copies", file, "byte_bpe_50k", removed=table.join(copies, "doc_id", "left_semi"))
+    return token_totals(ledger)
