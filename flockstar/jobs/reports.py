@@ -31,13 +31,13 @@ def members_by_state(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_
 
 
 def monthly_joiners(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
-    """People of the person dimension by month of joining, with a running total.
+    """People who joined by ``as_of``, by month of joining, with a running total.
 
     The running total is a window over the monthly table, whose size is set by
     the span of join dates, not by the number of people.
     """
     people = unkeyed_person_dim(read(spark, source_dir, *PEOPLE), as_of)
-    monthly = (people.where(F.col("per_join_date").isNotNull())
+    monthly = (people.where(F.col("per_join_date") <= F.lit(as_of).cast("date"))
                      .groupBy(F.trunc("per_join_date", "month").alias("join_month"))
                      .agg(F.count(F.lit(1)).alias("joiners")))
     running = Window.orderBy("join_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -48,20 +48,23 @@ def followup_backlog(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_
     """Open follow-up tasks on each day from the first task creation date to ``as_of``.
 
     A task is open on day d when it was created on or before d and not
-    completed by d.  Each task gives a +1 on its creation day and a -1 on the
+    completed by d.  Tasks that are cancelled or finished but lack the day are
+    left out: nobody has to follow them up.  Each task gives a +1 on its creation day and a -1 on the
     day it is completed (or on its creation day, if the completion date is
     earlier); the per-day totals, a table the size of the span, are summed
     in day order.
     """
     task = read(spark, source_dir, "task")["task"].where(F.col("task_date_created").isNotNull())
+    closed_status = F.coalesce(F.lower(F.trim("task_status")).isin("cancelled", "completed", "done"), F.lit(False))
+    task = task.where(F.col("task_date_completed").isNotNull() | ~closed_status)
     last = F.lit(as_of).cast("date")
     created = task.select(F.col("task_date_created").alias("__day"), F.lit(1).alias("delta"))
     closed = task.where(F.col("task_date_completed").isNotNull()).select(
         F.greatest("task_date_created", "task_date_completed").alias("__day"), F.lit(-1).alias("delta"))
     changes = created.unionByName(closed).where(F.col("__day") <= last) \
         .groupBy("__day").agg(F.sum("delta").alias("delta"))
-    span = task.agg(F.min("task_date_created").alias("lo")).select(
-        F.explode(F.sequence("lo", last)).alias("__day"))
+    span = task.agg(F.min("task_date_created").alias("lo")).where(
+        F.col("lo") <= last).select(F.explode(F.sequence("lo", last)).alias("__day"))
     daily = span.join(changes, "__day", "left").fillna(0, subset=["delta"])
     so_far = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(F.col("__day").alias("d"), F.sum("delta").over(so_far).cast("bigint").alias("open_tasks"))

@@ -418,7 +418,8 @@ SQL_EQUIVALENTS.update({
                          "fam_wedding_date, created_at AS fam_date_created, CAST(NULL AS DATE) AS load_date "
                          "FROM fam",
     "followup_backlog": """
-        WITH t AS (SELECT * FROM task WHERE task_date_created IS NOT NULL),
+        WITH t AS (SELECT * FROM task WHERE task_date_created IS NOT NULL AND (task_date_completed IS NOT NULL
+                   OR coalesce(lower(trim(task_status)) NOT IN ('cancelled', 'completed', 'done'), true))),
         days AS (SELECT CAST(range AS DATE) AS d FROM (SELECT min(task_date_created) AS lo FROM t),
                  range(lo, DATE '2022-10-23', INTERVAL 1 DAY))
         SELECT days.d, CAST(count(t.id) AS BIGINT) AS open_tasks FROM days LEFT JOIN t
@@ -428,7 +429,7 @@ SQL_EQUIVALENTS.update({
     "monthly_joiners": f"""
         SELECT join_month, joiners, CAST(sum(joiners) OVER (ORDER BY join_month) AS BIGINT) AS members_to_date
         FROM (SELECT CAST(date_trunc('month', per_join_date) AS DATE) AS join_month, count(*) AS joiners
-              FROM ({PERSON_DIM_SQL}) WHERE per_join_date IS NOT NULL GROUP BY 1)""",
+              FROM ({PERSON_DIM_SQL}) WHERE per_join_date <= DATE '2022-10-22' GROUP BY 1)""",
 })
 
 _SNAPSHOT_COLUMNS = {

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from flockstar.functions.dates import parse_iso_date
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 VIOLATION_SCHEMA = "rule string, column_name string, id string, value string"
 

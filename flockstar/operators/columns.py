@@ -68,15 +68,19 @@ def conform_to_target(df: DataFrame, target: StructType) -> DataFrame:
     """Shape a batch to a target schema: its columns, order and types.
 
     Columns the target lacks are dropped, target columns the batch lacks are
-    NULL, and every column is cast to the target type (with ``try_cast`` so a
-    value that does not fit becomes NULL rather than failing the job).
+    NULL, and every column is cast to the target type ; a value
+    that does not convert fails the job.
     """
     have = set(df.columns)
     cols = []
     for field in target.fields:
         if field.name in have:
             source = df.schema[field.name].dataType
-            col = F.col(field.name) if source == field.dataType else F.col(field.name).try_cast(field.dataType)
+            col = F.col(field.name)
+            if source != field.dataType:
+                converted = col.try_cast(field.dataType)
+                refused = F.raise_error(F.concat(F.lit(f"{field.name} does not convert to {field.dataType.simpleString()}: "), col.cast("string")))
+                col = F.when(col.isNotNull() & converted.isNull(), refused.cast(field.dataType)).otherwise(converted)
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))

@@ -2,7 +2,7 @@
 
 A history table holds every version of each key with ``valid_from``,
 ``valid_to`` (NULL while current) and ``is_current``.  Merging a new snapshot
-compares a hash of the tracked columns with the current version: an
+compares the tracked columns with those of the current version: an
 unchanged key keeps its row, a changed key gets its current row closed and a
 new version opened, a new key gets its first version, and a key missing from
 the snapshot stays as it is.  Only current rows take part in the join; closed
@@ -18,11 +18,6 @@ from flockstar.functions.dates import as_date_column
 from flockstar.operators.joins import key_condition
 
 
-def row_hash(columns: list[str]):
-    """A 64-bit hash of the tracked columns (NULL-aware)."""
-    return F.xxhash64(*[F.col(c) for c in columns])
-
-
 def start_history(snapshot: DataFrame, as_of) -> DataFrame:
     """The first versions: every snapshot row, current from ``as_of``."""
     return snapshot.withColumns({"valid_from": as_date_column(as_of),
@@ -43,12 +38,15 @@ def merge_history(history: DataFrame, snapshot: DataFrame, keys: list[str], trac
     current = history.where(F.col("is_current"))
     closed = history.where(~F.col("is_current"))
     incoming = snapshot.select(*[F.col(c).alias(f"__n_{c}") for c in snapshot.columns],
-                               row_hash(tracked).alias("__n_hash"))
+                               F.lit(True).alias("__n_here"))
     cond = key_condition(current, incoming, keys, [f"__n_{k}" for k in keys])
-    paired = current.withColumn("__o_hash", row_hash(tracked)).join(incoming, cond, "full")
-    present = F.col("__n_hash").isNotNull()
+    paired = current.join(incoming, cond, "full")
+    present = F.col("__n_here").isNotNull()
     had = F.col("valid_from").isNotNull()
-    changed = had & present & (F.col("__o_hash") != F.col("__n_hash"))
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.col(f"__n_{c}"))
+    changed = had & present & ~same
     kept = paired.where(had & ~changed).select(*cols)
     closing = paired.where(changed).select(*[
         (day_before.alias(c) if c == "valid_to" else F.lit(False).alias(c) if c == "is_current" else F.col(c))

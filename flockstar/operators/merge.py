@@ -102,20 +102,12 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     rows missing from the batch stay as they are; new keys get surrogates
     after the current maximum, in natural-key order.
 
-    A batch under the broadcast threshold gets its keys from the stored ones
-    and is then merged by :func:`upsert` (broadcast, no shuffle of the
-    table).  A larger one (a full rebuild) is paired with the table by one
-    full outer join; only the new rows are numbered (and checkpointed for
-    that), and since the join is deterministic the rows that keep their key
-    come from a second evaluation of it rather than from a copy of the table.
+    Stored rows without a surrogate get one too.  The result does not depend on
+    the size of the batch.  Only the rows to be numbered are checkpointed; since
+    the join is deterministic, the rows that keep their key come from a second
+    evaluation of it rather than from a copy of the table.
     """
-    from flockstar.operators.keys import max_key, stable_surrogate_key, surrogate_key
-
-    if fits_broadcast(batch):
-        stored_keys = target.select(*keys, surrogate)
-        keyed = stable_surrogate_key(batch.drop(surrogate) if surrogate in batch.columns else batch,
-                                     stored_keys, keys, surrogate, null_safe=null_safe)
-        return upsert(target, keyed, keys, null_safe=null_safe)
+    from flockstar.operators.keys import max_key, surrogate_key
 
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]

@@ -64,8 +64,8 @@ def uncovered_days(date_dim_df: DataFrame, df: DataFrame, date_column: str,
                    start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Days of ``date_column`` inside the span that do not find exactly one calendar row."""
     days = distinct_days(df, date_column, start, end)
-    keys = date_dim_df.groupBy(F.col("date_actual").alias("__d")).agg(F.count(F.lit(1)).alias("__n"))
-    matched = days.join(keys, days["d"] == keys["__d"], "left")
+    keys = date_dim_df.groupBy(F.col("date_key").alias("__d")).agg(F.count(F.lit(1)).alias("__n"))
+    matched = days.join(keys, F.date_format(days["d"], "yyyyMMdd").cast("int") == keys["__d"], "left")
     return matched.where(F.coalesce(F.col("__n"), F.lit(0)) != 1).select("d")
 
 

@@ -90,7 +90,7 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
     """Refresh a loaded warehouse for a later day by keyed merges; returns rows per table.
 
     The people with their later extracts applied are stored first (table
-    ``person_current``).  The family, person and follow-up dimensions are
+    ``person_for_dimensions``).  The family, person and follow-up dimensions are
     rebuilt and merged by natural key in one join each, which keeps stored
     surrogate keys and numbers new natural keys after the maximum; the person
     fact is rebuilt from the merged person dimension and merged by person
@@ -101,9 +101,9 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
     s = sources
     wanted = set(tables or WAREHOUSE_TABLES)
     # The current people feed two rebuilds; they are stored once per run.
-    if not warehouse.committed_by("person_current", run):
-        warehouse.overwrite("person_current", current_people(sources), run=run)
-    people = warehouse.read("person_current")
+    if not warehouse.committed_by("person_for_dimensions", run):
+        warehouse.overwrite("person_for_dimensions", current_people(sources), run=run)
+    people = warehouse.read("person_for_dimensions")
 
     def step(name: str, keys: list[str], build: Callable[[], DataFrame], null_safe: bool = False,
              surrogate: str | None = None) -> None:

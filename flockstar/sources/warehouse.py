@@ -27,6 +27,11 @@ from flockstar.operators.merge import check_batch_keys, upsert, upsert_keyed
 Audit = Callable[[DataFrame], None]
 
 
+def _refuse_unknown_columns(name: str, batch: list[str], table: list[str]) -> None:
+    if unknown := [c for c in batch if c not in table]:
+        raise ValueError(f"{name} has no column {', '.join(unknown)}; nothing was written")
+
+
 class Warehouse:
     """Versioned tables under ``root`` (any Hadoop-supported file system)."""
 
@@ -87,8 +92,9 @@ class Warehouse:
 
     def _commit(self, name: str, segments: list[str], schema: StructType, run: str | None,
                 op: str, extra: dict | None = None) -> dict:
-        previous = self.latest(name)
-        version = (previous["version"] + 1) if previous else 0
+        # the next number follows the newest file even if a stopped run left that file unreadable
+        newest = self._commit_files(name)[:1]
+        version = int(newest[0].getName().removesuffix(".json")) + 1 if newest else 0
         entry = {"version": version, "segments": segments, "schema": schema.json(),
                  "run": run, "op": op, **(extra or {})}
         path = self._Path(f"{self._log_dir(name)}/{version:08d}.json")
@@ -170,6 +176,7 @@ class Warehouse:
         if entry is None:
             return self.overwrite(name, df, run=run, op="create", extra=extra)
         schema = StructType.fromJson(json.loads(entry["schema"]))
+        _refuse_unknown_columns(name, df.columns, schema.names)
         batch = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         segment = self._write_segment(name, batch)
         return self._commit(name, entry["segments"] + [segment], schema, run, "append", extra)
@@ -185,6 +192,8 @@ class Warehouse:
         the batch carries no surrogate keys: stored keys are kept and new
         natural keys are numbered after the current maximum.
         """
+        if self.exists(name):
+            _refuse_unknown_columns(name, batch.columns, self.read(name).columns)
         segment, staged = self.stage(name, batch)
         try:
             check_batch_keys(staged, keys, allow_null=null_safe)
