@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Entries a worker keeps before it starts anew; bounds its memory.
-CACHE_SIZE = 1_200_000
+#: Pieces after which a worker starts a new generation; it keeps two, which bounds its memory.
+CACHE_SIZE = 800_000
 
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CONTROL = re.compile("[\x1c-\x1f]")
@@ -45,19 +46,21 @@ class CachedTokenizer:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.cut, self.size = cut, size
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers."""
         if len(self.known) > self.size:
-            self.known = {}
-        pieces = [self.cut(t) for t in texts]
-        known = self.known
-        new = list({p for text in pieces for p in text if p not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            known.update(zip(part, [np.array(e.ids, "<u4").tobytes()
-                                    for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
-        return [np.frombuffer(b"".join([known[p] for p in text]), "<u4") for text in pieces]
+            self.known, self.older = {}, self.known
+        pieces, known, older = [self.cut(t) for t in texts], self.known, self.older
+        new = set().union(*pieces) - known.keys()
+        met = new & older.keys()
+        known.update((p, older[p]) for p in met)
+        rest = list(new - met)
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
+            known.update(zip(part, [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        return [np.frombuffer(b"".join(map(known.__getitem__, text)), "<u4") for text in pieces]
 
 
 _loaded: dict[tuple, CachedTokenizer] = {}
