@@ -21,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def compress(ids: np.ndarray) -> dict:
         # pairs are counted by a short hash first; only those in full buckets are counted exactly
         bucket = (a * np.uint32(0x9E3779B1) ^ b * np.uint32(0x85EBCA77)) >> np.uint32(12)
         at = np.flatnonzero((np.bincount(bucket, minlength=1 << 20) >= LEAST_COUNT)[bucket])
-        pairs, which, count = np.unique(a[at].astype(np.uint64) << np.uint64(32) | b[at], return_inverse=True, return_counts=True)
+        which, pairs = pd.factorize(a[at].astype(np.uint64) << np.uint64(32) | b[at])
+        count = np.bincount(which, minlength=len(pairs))
         often = np.flatnonzero(count >= LEAST_COUNT)
         if terminals < 1 << 16:  # as long as symbols fit two bytes, the most frequent pairs only
             often = often[np.argsort(-count[often], kind="stable")[:(1 << 16) - terminals - len(left)]]
