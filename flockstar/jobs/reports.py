@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockstar.jobs.common import (EXTRACT_DATE, PEOPLE, REFRESH_DATE, fresh_warehouse, read,
-                                   unkeyed_person_dim)
+from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE, fresh_warehouse, read,
+                                   unkeyed_person_dim, unkeyed_process_task_dim)
 from flockstar.plans import dimensions as D
 from flockstar.plans import measures as M
-from flockstar.sources.schemas import SOURCE_SCHEMAS
+from flockstar.plans.followup import conversion_by_followup, daily_throughput
+from flockstar.plans.rejects import reject_counts, rejected_rows
+from flockstar.sources.schemas import PROCESS_EVENT_SCHEMA, SOURCE_SCHEMAS
+from flockstar.sources.tables import read_source
 
 
 def members_by_state(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
@@ -70,6 +75,30 @@ def followup_backlog(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_
     return daily.select(F.col("__day").alias("d"), F.sum("delta").over(so_far).cast("bigint").alias("open_tasks"))
 
 
+def followup_throughput(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
+    """Follow-up processes opened, closed and still open on each day, from the log of their events."""
+    return daily_throughput(read_source(spark, source_dir, "process_event", PROCESS_EVENT_SCHEMA), as_of)
+
+
+def followup_effect(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
+    """How many visitors convert with and without completed follow-up, by the month they joined."""
+    src = read(spark, source_dir, *PEOPLE, *FOLLOW_UP)
+    return conversion_by_followup(unkeyed_person_dim(src, as_of), unkeyed_process_task_dim(src, as_of), as_of)
+
+
+def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine the source rows that the star schema leaves out, and report them with the reasons.
+
+    The rows are stored whole in the tables ``rejected_<source table>``.
+    """
+    quarantine = fresh_warehouse(spark, "load-rejects")
+    counts = []
+    for table, rows in rejected_rows(read(spark, source_dir, *PEOPLE, *FOLLOW_UP)).items():
+        quarantine.overwrite(f"rejected_{table}", rows)
+        counts.append(reject_counts(table, quarantine.read(f"rejected_{table}")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Person attributes whose change opens a new history version; dates of the
 # load and values derived from the run date (ages, bands) are not tracked.
 PERSON_TRACKED = ["title", "fullname", "user_type", "member_status", "fam_key", "volunteer_status",

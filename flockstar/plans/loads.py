@@ -50,7 +50,8 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: War
     Families are written before people and dimensions before facts; people
     and the facts read the written dimensions back.  ``on_table`` is called
     after each table is committed (progress reporting); ``tables`` limits the
-    load to some tables (their inputs must then exist).
+    load to some tables (their inputs must then exist).  A table that another
+    run filled is refused, never replaced.
     """
     run = f"full:{as_of}"
     s = sources
@@ -59,6 +60,8 @@ def full_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: War
     def step(name: str, build: Callable[[], DataFrame]) -> None:
         if name not in wanted or warehouse.committed_by(name, run):
             return
+        if warehouse.exists(name):
+            raise ValueError(f"{name} was filled by another run; a full load needs an empty warehouse")
         warehouse.overwrite(name, build(), run=run, audit=table_audit(name))
         if on_table:
             on_table(name)

@@ -47,6 +47,9 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "person_revision": _schema(PERSON_COLUMNS + ", extracted_at timestamp"),
 }
 
+# The log of the follow-up processes; the warehouse loads do not read it.
+PROCESS_EVENT_SCHEMA = _schema("process_id string, event string, event_at timestamp")
+
 CALENDAR_COLUMNS = (
     "date_key int, date_actual date, epoch bigint, day_suffix string, day_name string, "
     "day_of_week int, day_of_month int, day_of_quarter int, day_of_year int, week_of_month int, "
