@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstar.llm.cached_tokens import tokenizer, white_space_pieces
+from flockstar.llm.cached_tokens import tokenizer
 from flockstar.llm.staging import id_and_text, stage
 from flockstar.llm.text_arrays import chunks
 
@@ -88,10 +88,10 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_file, white_space_pieces)
+        encoder = tokenizer(tokenizer_file)
         for part in chunks(batches):
             rows = []
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.ids([t or "" for t in part.column("text").to_pylist()])):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.ids(part.column("text"))):
                 ids = np.append(ids, np.uint32(end_id))
                 for k, at in enumerate(range(0, len(ids), capacity)):
                     piece = ids[at:at + capacity]

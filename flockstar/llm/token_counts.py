@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstar.llm.cached_tokens import spaced_pieces, tokenizer
+from flockstar.llm.cached_tokens import tokenizer
 from flockstar.llm.text_arrays import chunks
 from flockstar.sources.warehouse import Warehouse
 
@@ -27,9 +28,9 @@ def counted(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``source``, ``lang`` and ``tokens`` of every row; a NULL text has no tokens, a missing column is NULL."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_file, spaced_pieces)
+        encoder = tokenizer(tokenizer_file)
         for part in chunks(batches):
-            tokens = [len(ids) for ids in encoder.ids([t or "" for t in part.column("text").to_pylist()])]
+            tokens = np.diff(encoder.encode(part.column("text"))[1])
             yield pa.RecordBatch.from_arrays([part.column("source"), part.column("lang"), pa.array(tokens, pa.int64())], ["source", "lang", "tokens"])
 
     columns = [(documents[c] if c in documents.columns else F.lit(None)).cast("string").alias(c) for c in ("source", "lang", "text")]

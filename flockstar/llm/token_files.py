@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockstar.llm.cached_tokens import spaced_pieces, tokenizer
+from flockstar.llm.cached_tokens import tokenizer
 from flockstar.llm.staging import id_and_text
 from flockstar.llm.text_arrays import chunks
 
@@ -106,7 +106,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(tokenizer_file, spaced_pieces)
+        encoder = tokenizer(tokenizer_file)
         doc_ids, held, size, block = [], [], 0, 0
 
         def closed() -> pa.RecordBatch:
@@ -114,7 +114,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
             return pa.RecordBatch.from_pylist([row], schema)
 
         for part in chunks(batches):
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.ids([t or "" for t in part.column("text").to_pylist()])):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.ids(part.column("text"))):
                 doc_ids.append(doc_id)
                 held.append(np.append(ids, np.uint32(end_id)))
                 size += len(held[-1])
