@@ -141,7 +141,8 @@ def followed_up_people_approx(spark: SparkSession, source_dir: str, rsd: float =
     approx = process.groupBy("process_type").agg(
         F.approx_count_distinct("person_id", rsd).alias("approx"))
     small = approx.where(F.col("approx") < EXACT_BELOW).select(F.col("process_type").alias("__t"))
-    rows = process.join(small, process["process_type"].eqNullSafe(small["__t"]), "left_semi")
+    # one row per process type, of which there are a handful; else all rows of a type would meet in one task
+    rows = process.join(F.broadcast(small), process["process_type"].eqNullSafe(small["__t"]), "left_semi")
     exact = (rows.where(F.col("person_id").isNotNull()).distinct()
                  .groupBy("process_type").agg(F.count(F.lit(1)).alias("exact")))
     joined = approx.join(exact, approx["process_type"].eqNullSafe(exact["process_type"]), "left") \

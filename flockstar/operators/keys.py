@@ -7,11 +7,11 @@ sorted within each range, and numbered by their position in it.  A range's
 offset is the number of rows in all earlier ranges; the per-range counts form
 a table with one row per range, which is the only thing broadcast.
 
-The ranged rows are checkpointed to the session's reliable checkpoint folder
-before they are counted and numbered.  That cuts the lineage, so the counts
-and the positions come from the same materialised partitioning (range
-boundaries are sampled afresh whenever a range exchange is recomputed), the
-input is computed once, and a lost executor only costs a re-read.  Ranges
+The ranged rows are written once, as Parquet in the shared scratch folder,
+with their range and position.  So the counts and the positions come from the
+same partitioning (range boundaries are sampled afresh whenever a range
+exchange is recomputed), counting reads a single column, and a lost executor
+only costs a re-read.  Ranges
 split rows by the whole ordering key, so a first-column value that holds a
 large share of the rows is spread over several ranges by the later columns.
 """
@@ -22,21 +22,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockstar.operators.sizing import estimated_bytes
-from flockstar.session import checkpoint_root
+from flockstar.session import scratch_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 # Estimated input bytes per key range (the estimate of a Parquet scan is its
 # compressed size, so a range holds a few times this much in memory).
 BYTES_PER_RANGE = 64 << 20
+# Catalyst gives rows of unknown size an estimate of exabytes.
+NO_ESTIMATE = 1 << 50
 
 
 def range_count(df: DataFrame) -> int:
-    """Number of key ranges: the size estimate over ``BYTES_PER_RANGE``, at most
-    ``spark.sql.shuffle.partitions``.  A small input is one range, for which
-    Spark needs no sampling pass."""
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-estimated_bytes(df) // BYTES_PER_RANGE)
-    return int(max(1, min(most, wanted)))
+    """Number of key ranges: the size estimate over ``BYTES_PER_RANGE``, so ranges
+    stay small however large the input is.  A small input is one range, for
+    which Spark needs no sampling pass; one without a usable estimate has
+    ``spark.sql.shuffle.partitions`` ranges."""
+    size = estimated_bytes(df)
+    if size >= NO_ESTIMATE:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(max(1, -(-size // BYTES_PER_RANGE)))
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
@@ -52,13 +56,14 @@ def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
     execution may merge small neighbouring ranges, which keeps them in order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     count = partitions or range_count(size_of if size_of is not None else df)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
                 .withColumn("__range", F.spark_partition_id())
                 .withColumn("__pos", F.monotonically_increasing_id()))
-    staged = ranged.checkpoint(eager=True)
+    path = scratch_dir(spark, "ranged-rows")
+    ranged.write.parquet(path)
+    staged = spark.read.schema(ranged.schema).parquet(path)
     counts = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

@@ -34,13 +34,12 @@ def check_batch_keys(batch: DataFrame, keys: list[str], allow_null: bool = False
         raise BatchKeyError(f"batch keys {keys} repeated or NULL, e.g. {[r.asDict() for r in bad]}")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False,
-           keep: tuple[str, ...] = ()) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``keys``; nothing is deleted.
 
     * target keys not in the batch: unchanged;
-    * matched keys: every batch column takes the batch value, NULL included,
-      except those in ``keep``; columns absent from the batch keep their value;
+    * matched keys: every batch column takes the batch value, NULL included;
+      columns absent from the batch keep their value;
     * batch-only keys: batch values, other target columns NULL.
 
     The result has the target's columns and types.  Batch keys must be unique
@@ -53,7 +52,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
     """
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types]
-    updates = [c for c in shared if c not in keep]
     incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
                             *[F.col(c).alias(f"__b_{c}") for c in shared],
                             F.lit(True).alias("__hit"))
@@ -63,7 +61,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
         joined = target.join(F.broadcast(incoming), cond, "left")
         merged = joined.select(*[
             (F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c)).alias(c)
-             if c in updates else F.col(c))
+             if c in shared else F.col(c))
             for c in target.columns])
         stored_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
         probe = incoming.select(*batch_keys)
@@ -83,10 +81,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
     for c in target.columns:
         if c in keys:
             value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
-        elif c in updates:
-            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         elif c in shared:
-            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
+            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         else:
             value = F.col(c)
         cols.append(value.alias(c))
