@@ -32,9 +32,11 @@ RUN = 8
 
 #: Texts with fewer words are not compared with their language.
 LEAST_WORDS = 40
-#: Greatest distances from the language, 0 to 1, by characters and by common words.
+#: Greatest distance from the language by characters, 0 to 1.
 FARTHEST_CHARACTERS = 0.3
-FARTHEST_WORDS = 0.4
+#: Greatest distance by common words, as a share of the distance of a text without any: for long texts, and what
+#: chance adds in shorter ones, divided by the root of the number of words.
+FARTHEST_WORDS, WORDS_BY_CHANCE = 0.4, 4.0
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -91,6 +93,11 @@ def distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, t: total + t) / 2, F.lit(0.0)))
 
 
+def farthest_words(n_words: Column, without: Column) -> Column:
+    """The greatest distance by common words; always below ``without``, that of a text without common words."""
+    return without * F.least(F.lit(FARTHEST_WORDS) + WORDS_BY_CHANCE / F.sqrt(n_words), F.lit(0.999))
+
+
 def measured(documents: DataFrame, with_text: bool) -> DataFrame:
     """The packed documents with ``language``, the counts of the fixed rules and the two histograms."""
     language = documents["lang"].cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
@@ -141,12 +148,14 @@ def judge(documents: DataFrame, with_text: bool = True) -> DataFrame:
     # one row for each language with a list of common words
     totals = rows.where(F.col("language").isin(*COMMON_WORDS)).groupBy("language").agg(*sums)
     references = totals.select("language", *[F.array(*[x for x in totals.columns if x.startswith(c + "_")]).alias(f"usual_{c}") for c in ("characters", "common")])
+    no_common = F.array(*[F.lit(float(k == N_COMMON)) for k in range(N_COMMON + 1)])
+    references = references.withColumn("without_common", distance(no_common, F.col("usual_common")))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     judged = rows.join(F.broadcast(references), "language", "left").withColumns({
         "base_failed": failed, "far_characters": distance(F.col("characters"), F.col("usual_characters")),
         "far_words": distance(F.col("common"), F.col("usual_common"))})
     near = (F.col("n_words") < LEAST_WORDS) | (F.coalesce("far_characters", F.lit(0.0)) <= FARTHEST_CHARACTERS) & (
-        F.coalesce("far_words", F.lit(0.0)) <= FARTHEST_WORDS)
+        F.coalesce(F.col("far_words") <= farthest_words(F.col("n_words"), F.col("without_common")), F.lit(True)))
     new = {c: F.col(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")}
     return unpacked(judged, [c for c in documents.columns if with_text or c != "text"], **new, kept=~F.col("base_failed") & near,
                     far_characters=F.col("far_characters"), far_words=F.col("far_words"))
