@@ -94,7 +94,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's toxicity; a quarter of the labels, chosen by doc_id, is held out from learning."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    return toxicity(documents(spark, source_dir), labels).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    texts = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang")
+    return toxicity(texts, labels).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def token_count_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from flockstar.llm.staging import id_and_text, stage
 from flockstar.llm.text_arrays import chunks, words_of
 
-#: Labelled documents that the grammar is learned from, at most.
+#: Labelled documents that the grammar is learned from, about, shared out among languages and labels.
 TRAINING_ROWS = 20_000
 #: Stems kept, at most, by strength of evidence.
 MOST_STEMS = 3_000
-#: Evidence that a stem needs, as a log likelihood ratio; chance stays below it among millions of stems.
-LEAST_EVIDENCE = 14.0
+#: Evidence that a stem needs, as a log likelihood ratio.  Some stems pass by chance; their weights stay small.
+LEAST_EVIDENCE = 8.0
+#: Texts of usual toxicity that are added to a stem's own, so that rare stems weigh less.
+SHRINKAGE = 2.0
 SHORTEST_STEM, LONGEST_STEM = 4, 8
 
 OTHER, TARGET, NEGATION, REPORT, INSULT, THREAT = range(6)
@@ -76,7 +78,7 @@ def stems(word: str) -> list[str]:
 
 
 def uses(text: str, lexicon: dict[str, float], roots: re.Pattern) -> np.ndarray:
-    """For each use of insults, then of threats: how many there are, and the weight of the strongest insult."""
+    """For each use the summed weight of insults, then the number of threats, and the weight of the strongest insult."""
     out = np.zeros(2 * USES + 1)
     for clause in _CLAUSE.split(text.lower()):
         if not roots.search(clause):
@@ -86,7 +88,7 @@ def uses(text: str, lexicon: dict[str, float], roots: re.Pattern) -> np.ndarray:
             kind = CLASS_OF.get(word, OTHER)
             weight = max((lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
             if weight or kind == THREAT:
-                out[GRAMMAR.mark[state] + (0 if weight else USES)] += 1
+                out[GRAMMAR.mark[state] + (0 if weight else USES)] += weight or 1
                 out[-1] = max(out[-1], weight)
             state = GRAMMAR.step[state][INSULT if weight else kind]
     out[:-1] = np.log1p(out[:-1])
@@ -99,8 +101,13 @@ def _roots(lexicon: dict[str, float]) -> re.Pattern:
     return re.compile(r"\b(?:" + "|".join(map(re.escape, begin)) + ")")
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Stems that mark toxic texts, with their weight: how much likelier they make the label."""
+def learn_lexicon(labelled: DataFrame) -> list[dict[str, float]]:
+    """Stems that mark toxic texts, with their weight: how much likelier they make the label.
+
+    The first two lexicons are for the texts learned from, clean and toxic: each
+    stem is weighed without the text itself, so that it doesn't seem surer than
+    it is in new texts.  The third is for all other texts.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
@@ -118,19 +125,49 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     rate = F.col("a") / (F.col("a") + F.col("b"))
     evidence = F.col("a") * F.log(rate / share) + F.when(F.col("b") > 0, F.col("b") * F.log((1 - rate) / (1 - share))).otherwise(0)
     strong = counts.withColumn("evidence", evidence).where((rate > 0.8) & (F.col("evidence") >= LEAST_EVIDENCE))
-    odds = F.log((F.col("a") + 0.5) / (F.col("b") + 0.5)) - math.log(share / (1 - share))
-    rows = strong.orderBy(F.desc("evidence"), "stem").limit(MOST_STEMS).select("stem", odds.alias("weight")).collect()
-    return {r["stem"]: float(r["weight"]) for r in rows}
+    rows = strong.orderBy(F.desc("evidence"), "stem").limit(MOST_STEMS).select("stem", "a", "b").collect()
+
+    def weight(a: int, b: int) -> float:
+        odds = (a + SHRINKAGE * share) / (max(b, 0) + SHRINKAGE * (1 - share))
+        return max(math.log(odds * (1 - share) / share), 0.0)
+
+    return [{r["stem"]: weight(r["a"] - toxic, r["b"] - clean) for r in rows} for clean, toxic in ((1, 0), (0, 1), (0, 0))]
+
+
+def draw_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """About :data:`TRAINING_ROWS` labels: ``doc_id``, ``toxic`` and ``stands_for``, how many labels each one stands for.
+
+    Every language (column ``lang`` of the documents, if there is one) and label
+    gets an equal part, or all it has if that is less, so rare languages are
+    learned from as well.  Labels are drawn by a hash of the doc_id.
+    """
+    language = F.coalesce(documents["lang"].cast("string"), F.lit("")) if "lang" in documents.columns else F.lit("")
+    languages = documents.select(documents["doc_id"].cast("long").alias("doc_id"), language.alias("language"))
+    given = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+    known = stage(given.join(languages, "doc_id").groupBy("doc_id", "toxic").agg(F.min("language").alias("language")), "toxicity-labels")
+    groups = known.groupBy("language", "toxic").agg(F.count("*").alias("size"))  # a few rows
+    left, part = TRAINING_ROWS, 0.0
+    sizes = sorted(r["size"] for r in groups.collect())
+    for k, size in enumerate(sizes):
+        part = left / (len(sizes) - k)
+        left -= min(size, part)
+        if size > part:
+            break
+    else:
+        part = float(max(sizes, default=1))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return known.join(F.broadcast(groups), ["language", "toxic"]).where(place * F.col("size") < part).select(
+        "doc_id", "toxic", F.greatest(F.col("size") / part, F.lit(1.0)).alias("stands_for"))
 
 
-def fit_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method; the last weight is the constant."""
+def fit_weights(x: np.ndarray, y: np.ndarray, count: np.ndarray, penalty: float = 0.1, steps: int = 30) -> np.ndarray:
+    """Logistic regression by Newton's method, each row counted ``count`` times; the last weight is the constant."""
     x = np.c_[x, np.ones(len(x))]
     w = np.zeros(x.shape[1])
     ridge = penalty * np.eye(len(w))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        step = np.linalg.solve((x * (count * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (count * (y - p)) - ridge @ w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -141,24 +178,24 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, 0 to 1, of every document.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) of the documents to learn
-    from; at most :data:`TRAINING_ROWS` of them are used, drawn by a hash of the
-    doc_id.  Scores depend on the text alone.  A NULL or empty text gets the
+    from; :func:`draw_labels` says which are used.  Scores depend on the text alone.  A NULL or empty text gets the
     score of a text without insults; repeated rows get equal scores.
     """
-    chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    chosen = draw_labels(documents, labels)
     rows = id_and_text(documents)
     labelled = stage(rows.join(F.broadcast(chosen), "doc_id"), "toxicity-labelled")
-    lexicon = learn_lexicon(labelled)
+    *own, lexicon = learn_lexicon(labelled)
     roots = _roots(lexicon)
     listed = pa.list_(pa.float64())
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), pa.array([uses(t or "", lexicon, roots) for t in part.column("text").to_pylist()], listed)], ["toxic", "x"])
+            found = [uses(t or "", own[toxic], roots) for t, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("stands_for"), pa.array(found, listed)], ["toxic", "stands_for", "x"])
 
-    known = labelled.select("text", "toxic").mapInArrow(features, "toxic int, x array<double>").toPandas()  # a few numbers for each training row
-    weights = fit_weights(np.array(known["x"].tolist()).reshape(-1, 2 * USES + 1), known["toxic"].to_numpy(float))
+    # a few numbers for each training row
+    known = labelled.select("text", "toxic", "stands_for").mapInArrow(features, "toxic int, stands_for double, x array<double>").toPandas()
+    weights = fit_weights(np.array(known["x"].tolist()).reshape(-1, 2 * USES + 1), known["toxic"].to_numpy(float), known["stands_for"].to_numpy(float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches):
