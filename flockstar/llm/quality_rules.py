@@ -3,8 +3,9 @@
 Fixed rules reject texts that are very short or repeat themselves.  The rest is
 judged by how far a text is from its language: the histograms of its character
 classes and of common words are compared with those of all documents in that
-language by the Jensen-Shannon distance.  Short texts, whose histograms say
-little, and texts in a language without reference are not judged this way.
+language by the Jensen-Shannon distance.  In a language without a list of common
+words, the character classes alone are compared.  Short texts, whose histograms
+say little, and texts whose language is NULL are not judged this way.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flockstar.llm.staging import REST, stage, unpacked
 
-#: Common words of each language that has a reference.
+#: Common words of the languages that are also compared by words.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "on", "was", "with", "as", "be", "by", "at", "this", "from", "are", "or", "an"],
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "dem", "nicht", "ein", "eine", "als", "auch", "es"],
@@ -139,14 +140,13 @@ def judge(documents: DataFrame, with_text: bool = True) -> DataFrame:
     of eight words.  ``kept``: that did not fail, and the text is not far from
     its language (column ``lang``), as far as that can be told.
 
-    A NULL text has no words and fails.  A NULL or unknown language has no
-    reference; such texts are judged by the fixed rules alone.  Repeated rows
-    are judged alike.  ``with_text`` False leaves the text out.
+    A NULL text has no words and fails.  Texts whose language is NULL are judged
+    by the fixed rules alone.  Repeated rows are judged alike.  ``with_text`` False leaves the text out.
     """
     rows = stage(measured(documents, with_text), "quality-measures").select("*", "m.*").drop("m")
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("characters", len(CHARACTER_CLASSES) + 3), ("common", N_COMMON + 1)) for i in range(n)]
-    # one row for each language with a list of common words
-    totals = rows.where(F.col("language").isin(*COMMON_WORDS)).groupBy("language").agg(*sums)
+    # one row for each language; without a list of common words, only its characters are known
+    totals = rows.where("language is not null").groupBy("language").agg(*sums)
     references = totals.select("language", *[F.array(*[x for x in totals.columns if x.startswith(c + "_")]).alias(f"usual_{c}") for c in ("characters", "common")])
     no_common = F.array(*[F.lit(float(k == N_COMMON)) for k in range(N_COMMON + 1)])
     references = references.withColumn("without_common", distance(no_common, F.col("usual_common")))
