@@ -31,9 +31,13 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document of least doc_id in each group of near-duplicates; rows without doc_id stay."""
-    others = near_duplicates(docs, shingle=4, distance=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: of least doc_id, then of least hash; rows without doc_id come last."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, distance=4).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
