@@ -80,9 +80,8 @@ def common_extension(a: Prefixes, i: int, b: Prefixes, j: int) -> int:
     return low
 
 
-def sketch(text: str) -> np.ndarray:
+def sketch(prefixes: Prefixes) -> np.ndarray:
     """The least span hash of each class; a text shorter than a span is one span."""
-    prefixes = Prefixes(text)
     out = np.full(CLASSES, 0xFFFF, np.uint16)
     if prefixes.size:
         length = min(SPAN, prefixes.size)
@@ -125,27 +124,35 @@ def fingerprints(documents: DataFrame) -> DataFrame:
         for part in chunks(batches):
             texts = [t or "" for t in part.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
-                                              pa.array([as_text(sketch(t)) for t in texts])], ["doc_id", "n_chars", "fingerprint"])
+                                              pa.array([as_text(sketch(Prefixes(t))) for t in texts])], ["doc_id", "n_chars", "fingerprint"])
 
     return id_and_text(documents).mapInArrow(run, "doc_id long, n_chars long, fingerprint string")
 
 
-def _compared(doc_id: int | None, text: str, own: np.ndarray, following: str, other: np.ndarray) -> dict:
+def _read(text: str) -> tuple[str, Prefixes, np.ndarray]:
+    prefixes = Prefixes(text)
+    return text, prefixes, sketch(prefixes)
+
+
+def _compared(doc_id: int | None, text: str, prefixes: Prefixes, own: np.ndarray, following: str, next_prefixes: Prefixes, other: np.ndarray) -> dict:
     """A document beside its edited text, whose last third is replaced by the start of the following document."""
     share = len(text) // 3
-    edited = text[:len(text) - share] + following[:share]
-    changed = sketch(edited)
+    edited, edited_prefixes, changed = _read(text[:len(text) - share] + following[:share])
     return {"doc_id": doc_id, "n_chars": len(text), "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(), "fingerprint": as_text(own),
-            "edited_fingerprint": as_text(changed), "near_edited": likeness(own, changed), "near_next": likeness(own, other)}
+            "edited_fingerprint": as_text(changed), "near_edited": likeness(own, changed), "near_next": likeness(own, other),
+            "same_start_edited": common_extension(prefixes, 0, edited_prefixes, 0), "same_start_next": common_extension(prefixes, 0, next_prefixes, 0)}
 
 
 COMPARISON = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-              "near_edited double, near_next double")
+              "near_edited double, near_next double, same_start_edited long, same_start_next long")
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
     """How alike each document's fingerprint is to that of an edited copy and of the next document.
 
+    ``same_start_edited`` and ``same_start_next`` are how many characters from
+    the start on are the same in both texts.
+
     Documents follow each other by descending doc_id, the first after the last.
     A NULL text counts as empty; rows without doc_id come last; rows that share
     a doc_id follow each other by text.
@@ -154,7 +161,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     out its first and last document, which are then compared across ranges.
     """
     arrow = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *[(c, pa.string()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")],
-                       ("near_edited", pa.float64()), ("near_next", pa.float64())])
+                       ("near_edited", pa.float64()), ("near_next", pa.float64()), ("same_start_edited", pa.int64()), ("same_start_next", pa.int64())])
     edges = pa.schema([*arrow, ("part", pa.int32()), ("first", pa.string()), ("last", pa.string())])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +169,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
         for batch in chunks(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                here = doc_id, text or "", sketch(text or "")
+                here = doc_id, *_read(text or "")
                 rows.append(_compared(*before, *here[1:]) if before else {"part": part, "first": here[1]})
                 before = here
             yield pa.RecordBatch.from_pylist(rows, edges)
@@ -171,7 +178,7 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([_compared(r["doc_id"], r["last"], sketch(r["last"]), r["first"], sketch(r["first"]))
+            yield pa.RecordBatch.from_pylist([_compared(r["doc_id"], *_read(r["last"]), *_read(r["first"]))
                                               for r in batch.to_pylist()], arrow)
 
     order = [F.desc("doc_id"), F.asc("text")]
