@@ -99,12 +99,12 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_count_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Totals after two batches: all documents come in, then repeated copies of a text go out."""
+    """Totals of all documents, of which an eighth came in as a draft, half as long, and was revised since."""
     ledger, file = Warehouse(spark, scratch_dir(spark, "token-counts")), tokenizer_file("byte_bpe_50k.json")
     table = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "source", "lang")
-    record_changes(ledger, "all documents", file, "byte_bpe_50k", added=table)
-    digests = table.select("doc_id", F.md5("text").alias("digest"))
-    first = digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = digests.join(first, "digest").where("doc_id > first").select("doc_id")
-    record_changes(ledger, "repeated copies", file, "byte_bpe_50k", removed=table.join(copies, "doc_id", "left_semi"))
+    revised = F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0
+    draft = F.substring("text", F.lit(1), F.floor(F.length("text") / 2).cast("int"))
+    record_changes(ledger, "all documents", file, "byte_bpe_50k", added=table.withColumn("text", F.when(revised, draft).otherwise(F.col("text"))))
+    for _ in range(2):  # a batch that is sent again changes nothing
+        record_changes(ledger, "revised texts", file, "byte_bpe_50k", added=table.where(revised), removed=table.where(revised).withColumn("text", draft))
     return token_totals(ledger)
