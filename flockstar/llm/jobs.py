@@ -18,7 +18,8 @@ from flockstar.llm.quality_rules import judge
 from flockstar.llm.repeated_passages import remove_repeated_passages
 from flockstar.llm.secret_scan import BASE_RULES, as_text, find_secrets
 from flockstar.llm.simhash import near_duplicates
-from flockstar.llm.staging import id_and_text
+from flockstar.llm.staging import id_and_text, stage
+from flockstar.llm.token_alignment import align_tokens, score_links
 from flockstar.llm.token_counts import record_changes, token_totals
 from flockstar.llm.token_files import read_token_files, write_token_files
 from flockstar.llm.toxicity import toxicity
@@ -108,3 +109,10 @@ def token_count_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     for _ in range(2):  # a batch that is sent again changes nothing
         record_changes(ledger, "revised texts", file, "byte_bpe_50k", added=table.where(revised), removed=table.where(revised).withColumn("text", draft))
     return token_totals(ledger)
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens cover each document, with a digest of the groups, and how common its links are."""
+    aligned = align_tokens(documents(spark, source_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return score_links(stage(aligned.select("*", digest).drop("groups"), "token-alignment"))
