@@ -29,6 +29,9 @@ WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
+#: Bytes of text searched and cut together; a worker takes about 50 times as much memory for arrays.
+SEARCHED_AT_ONCE = 2 << 20
+CUT_AT_ONCE = 1 << 20
 
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
 
@@ -142,14 +145,14 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
     rows = packed(documents).select("*", key).repartition("_key")
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, size=SEARCHED_AT_ONCE):
             part = part.filter(part.column("doc_id").is_valid())
             if part.num_rows:
                 key, doc_id, place, known = anchor_rows(int64(part.column("doc_id")), words_of(part.column("text")))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(doc_id), pa.array((2 * place + known).astype(np.int32))], ["key", "doc_id", "place"])
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, size=SEARCHED_AT_ONCE):
             part = part.filter(part.column("doc_id").is_valid())
             part = part.take(pa.array(np.argsort(int64(part.column("doc_id")), kind="stable")))
             if part.num_rows:
@@ -158,7 +161,7 @@ def remove_repeated_passages(documents: DataFrame, keep_layout: bool = False) ->
                                                  ["key", "doc_id", "detail"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chunks(batches):
+        for part in chunks(batches, size=CUT_AT_ONCE):
             words = words_of(part.column("text"))
             repeats = pc.if_else(part.column("doc_id").is_valid(), part.column("repeats"), None)
             gone = removed_words(words, _lists(repeats, 2))
