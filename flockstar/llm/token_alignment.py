@@ -16,6 +16,7 @@ distinct pairs once, and gets back what the corpus knows of it.
 from __future__ import annotations
 
 import functools
+import os
 from array import array
 from collections.abc import Iterator
 
@@ -27,16 +28,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flockstar.llm.cached_tokens import _BYTE_NAMES, CACHE_SIZE, CachedTokenizer, tokenizer
+from flockstar.llm.cached_tokens import _BYTE_NAMES, CachedTokenizer
 from flockstar.llm.staging import id_and_text
 from flockstar.llm.text_arrays import chunks, utf8
 
+#: Bytes of text aligned together; a worker takes about 100 times as much memory for arrays.
+ALIGNED_AT_ONCE = 1 << 20
+#: Words that each of the two tokenizers of a worker keeps, twice over.
+KNOWN_WORDS = 60_000
 #: Every so many ends one is placed first, and those after it start from there.
 STRIDE = 16
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
           "piece long, links array<int>, pairs array<long>, counts array<long>")
 
 
+def joined_bytes(column: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all entries and where each starts (one more offset than entries)."""
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8), np.frombuffer(column.buffers()[1], np.int64)[:len(column) + 1]
+
+
 class PieceTokenizer(CachedTokenizer):
     """Ids as a sentencepiece model gives them, for texts that begin with the space it would add.
 
@@ -44,7 +54,7 @@ class PieceTokenizer(CachedTokenizer):
     single spaces, and every part begins with the space that the model adds to it.
     """
 
-    def __init__(self, path: str, size: int = CACHE_SIZE):
+    def __init__(self, path: str, size: int):
         self.model, self.size = SentencePieceProcessor(model_file=path), size
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -70,23 +80,19 @@ class Spelling:
     """The bytes of every token of a vocabulary."""
 
     def __init__(self, tokens: list[bytes]):
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.length = np.array([len(t) for t in tokens], np.int64)
-        self.first = np.cumsum(self.length) - self.length
-        self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
     def agrees(self, ids: np.ndarray, first: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Whether the tokens of each text spell out its bytes."""
-        length = self.length[ids]
-        ends = np.r_[0, np.cumsum(length)]
-        right = np.diff(ends[first]) == np.diff(offsets)
+        spelled, ends = joined_bytes(self.tokens.take(pa.array(ids)))
+        ends = ends[first]
+        right = np.diff(ends) == np.diff(offsets)
         if right.all():
-            at = np.arange(ends[-1]) + np.repeat(self.first[ids] - ends[:-1], length)
-            wrong = np.flatnonzero(self.data[at] != data)
-            right[np.searchsorted(offsets, wrong, "right") - 1] = False
-            return right
-        for k in np.flatnonzero(right):  # rare: the texts no longer lie at the same places
-            part = ids[first[k]:first[k + 1]].tolist()
-            right[k] = b"".join(self.data[self.first[i]:self.first[i] + self.length[i]].tobytes() for i in part) == data[offsets[k]:offsets[k + 1]].tobytes()
+            right[np.searchsorted(offsets, np.flatnonzero(spelled != data), "right") - 1] = False
+        else:  # rare: the texts no longer lie at the same places
+            for k in np.flatnonzero(right):
+                right[k] = np.array_equal(spelled[ends[k]:ends[k + 1]], data[offsets[k]:offsets[k + 1]])
         return right
 
 
@@ -97,7 +103,8 @@ def _byte_level(token: str, names: dict[int, int]) -> bytes:
 @functools.cache
 def byte_level_tokenizer(path: str) -> tuple[CachedTokenizer, Spelling]:
     """A byte-level tokenizer file; each character of its entries stands for a byte."""
-    model = tokenizer(path)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
+    model = CachedTokenizer(path, KNOWN_WORDS)
     names = {name: byte for byte, name in _BYTE_NAMES.items()}
     entries = {i: _byte_level(t, names) for t, i in model.tokenizer.get_vocab(with_added_tokens=True).items()}
     return model, Spelling([entries.get(i, b"") for i in range(max(entries) + 1)])
@@ -106,7 +113,7 @@ def byte_level_tokenizer(path: str) -> tuple[CachedTokenizer, Spelling]:
 @functools.cache
 def piece_tokenizer(path: str) -> tuple[PieceTokenizer, Spelling]:
     """A sentencepiece model; its pieces write a space as U+2581 and single bytes by their number."""
-    model = PieceTokenizer(path)
+    model = PieceTokenizer(path, KNOWN_WORDS)
     sp = model.model
     return model, Spelling([bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace("▁", " ").encode()
                             for i in range(sp.get_piece_size())])
@@ -173,7 +180,7 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (a, spell_a), (b, spell_b) = byte_level_tokenizer(byte_level_file), piece_tokenizer(piece_file)
         piece = TaskContext.get().partitionId() << 32
-        for part in chunks(batches):
+        for part in chunks(batches, size=ALIGNED_AT_ONCE):
             piece += 1
             rows = np.flatnonzero(pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False))
             texts = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), part.column("text").take(pa.array(rows)).cast(pa.large_string()),
@@ -189,7 +196,8 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
             text_ends = np.r_[0, np.cumsum(count_a)]
             group_ends, link_ends = np.searchsorted(last_a, text_ends), np.searchsorted(link_a, text_ends)
             pair = pa.array(ids_a[link_a].astype(np.int64) << 32 | ids_b[link_b]).dictionary_encode()
-            counts = np.bincount(pair.indices.to_numpy(), minlength=len(pair.dictionary))
+            links = pair.indices.to_numpy()
+            counts = np.bincount(links, minlength=len(pair.dictionary))
             order = np.argsort(-counts)  # frequent pairs get small numbers, which take less room
             number = np.empty(len(order), np.int32)
             number[order] = np.arange(len(order))
@@ -211,7 +219,7 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), column(count_a), column(count_b), column(np.diff(group_ends)), column(np.diff(link_ends)),
                  pc.binary_join(lists(group_ends, groups), ";"), pa.array(np.full(part.num_rows, piece)),
-                 lists(link_ends, number[pair.indices.to_numpy()]), *tables],
+                 lists(link_ends, number[links]), *tables],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "piece", "links", "pairs", "counts"])
 
     return id_and_text(documents).mapInArrow(run, SCHEMA)
