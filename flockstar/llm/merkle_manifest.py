@@ -169,7 +169,8 @@ def write_manifest(documents: DataFrame, path: str, columns: tuple[str, ...] = L
     spark = documents.sparkSession
     digests = stage(documents.select(
         documents["doc_id"].cast("long").alias("doc_id"), documents["source"].cast("string").alias("tree"),
-        leaf_digest(*[documents[c] for c in columns]).alias("digest"), *[c.alias(n) for n, c in carried.items()]), "merkle-digests")
+        leaf_digest(*[documents[c] for c in columns]).alias("digest"),
+        *([F.struct(*[c.alias(n) for n, c in carried.items()]).alias("carried")] if carried else [])), "merkle-digests")
     _numbered(digests, "tree", ["doc_id", "digest"]).write.parquet(f"{path}/leaves")
     subroots = _write_subtrees(spark.read.parquet(f"{path}/leaves"), f"{path}/subtrees", height)
     sources = subroots.select(F.lit("sources").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
@@ -231,4 +232,6 @@ def read_proofs(spark: SparkSession, path: str) -> DataFrame:
     outer = _descend(sources.select("tree", "place", "source", "of_source"), f"{path}/source-subtrees").select(
         F.col("source").alias("tree"), F.col("of_source").alias("subroot"), "proof")
     leaves = spark.read.parquet(f"{path}/leaves").drop("size")
-    return _descend(leaves, f"{path}/subtrees", outer).drop("place").withColumnsRenamed({"tree": "source", "digest": "leaf"})
+    carried = ["carried.*"] if "carried" in leaves.columns else []
+    return _descend(leaves, f"{path}/subtrees", outer).select(
+        "doc_id", F.col("tree").alias("source"), F.col("digest").alias("leaf"), *carried, "subroot", "proof")
