@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE, fresh_warehouse, read,
                                    unkeyed_person_dim, unkeyed_process_task_dim)
 from flockstar.plans import dimensions as D
+from flockstar.plans import duplicates
 from flockstar.plans import measures as M
 from flockstar.plans.followup import conversion_by_followup, daily_throughput
 from flockstar.plans.rejects import reject_counts, rejected_rows
@@ -130,3 +131,8 @@ def person_dim_history(spark: SparkSession, source_dir: str, first_day: str = EX
                            ["id"], PERSON_TRACKED, as_of)
     warehouse.overwrite("person_dim_history", merged, run=f"history:{as_of}")
     return warehouse.read("person_dim_history")
+
+
+def person_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People who were recorded more than once, despite different spellings, with their group."""
+    return duplicates.person_duplicates(read(spark, source_dir, "person")["person"])
