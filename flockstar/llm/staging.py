@@ -1,26 +1,15 @@
-"""Intermediate tables and columns that ride along."""
+"""Columns that ride along, and intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstar.session import scratch_dir
+from flockstar.operators.staging import stage
 
 REST = "_rest"
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and return it read back.
-
-    Later steps read files instead of repeating the work, and a lost executor
-    costs only a re-read.
-    """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` (long) and ``text``, so no other column can clash with an operator's own."""
     return documents.select(documents["doc_id"].cast("long").alias("doc_id"), documents["text"].cast("string").alias("text"))
