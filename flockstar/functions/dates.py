@@ -22,6 +22,11 @@ def as_date_column(value) -> Column:
     return F.lit(value)
 
 
+def utc_day(moment: Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86400).cast("int"))
+
+
 def date_key(d: Column) -> Column:
     """Integer ``yyyymmdd`` key of a date; NULL for NULL."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

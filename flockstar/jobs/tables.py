@@ -15,7 +15,10 @@ from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE
 from flockstar.plans import dimensions as D
 from flockstar.plans import facts as FA
 from flockstar.plans import loads as L
-from flockstar.sources.schemas import SOURCE_SCHEMAS
+from flockstar.plans.erasure import erase_people
+from flockstar.plans.retirement import retire_people
+from flockstar.sources.schemas import PERSON_REMOVAL_SCHEMA, SOURCE_SCHEMAS
+from flockstar.sources.tables import read_source
 
 ALL_SOURCES = tuple(SOURCE_SCHEMAS)
 
@@ -93,6 +96,32 @@ def daily_load(spark: SparkSession, source_dir: str, first_day: str = EXTRACT_DA
     return L.daily_load(spark, src, warehouse, as_of)
 
 
+def missed_days_catchup(spark: SparkSession, source_dir: str, loaded: str = EXTRACT_DATE, first_day: str = "2022-10-23",
+                        last_day: str = REFRESH_DATE) -> DataFrame:
+    """A full load for ``loaded``, then the daily loads of all days missed since; the stored snapshots."""
+    warehouse = fresh_warehouse(spark, "missed-days")
+    src = read(spark, source_dir, *ALL_SOURCES)
+    L.full_load(spark, src, warehouse, loaded)
+    return L.catch_up(spark, src, warehouse, first_day, last_day)
+
+
+def person_erasure(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
+    """A full load, from which everyone who asked for it is erased; what changed in each table."""
+    warehouse = fresh_warehouse(spark, "person-erasure")
+    L.full_load(spark, read(spark, source_dir, *PEOPLE, *FOLLOW_UP), warehouse, as_of)
+    return erase_people(warehouse, read_source(spark, source_dir, "person_removal", PERSON_REMOVAL_SCHEMA), L.WAREHOUSE_TABLES)
+
+
+def person_retirement(spark: SparkSession, source_dir: str, first_day: str = EXTRACT_DATE, as_of: str = REFRESH_DATE) -> DataFrame:
+    """A full load, the daily refresh and the retirement of those who left; each person's day of retirement."""
+    warehouse = fresh_warehouse(spark, "person-retirement")
+    src = read(spark, source_dir, *ALL_SOURCES)
+    L.full_load(spark, src, warehouse, first_day)
+    L.daily_load(spark, src, warehouse, as_of)
+    removals = read_source(spark, source_dir, "person_removal", PERSON_REMOVAL_SCHEMA)
+    return retire_people(spark, warehouse, removals, src["person_revision"], as_of).select("id", "person_key", "retired_on")
+
+
 def _refreshed(spark: SparkSession, source_dir: str, purpose: str, tables: list[str],
                first_day: str, as_of: str):
     warehouse = fresh_warehouse(spark, purpose)

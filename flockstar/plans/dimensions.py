@@ -1,10 +1,9 @@
 """Dimension builders.
 
 Each builder takes source DataFrames and the run date and returns the
-dimension as a lazy plan; writing is left to the caller.  Without ``existing``
-surrogate keys are numbered 1..N in natural-key order; with the stored
-dimension as ``existing`` known natural keys keep their key and new ones
-continue after the current maximum.
+dimension as a lazy plan; writing is left to the caller.  Surrogate keys are
+numbered 1..N in natural-key order.  A later load merges the rows without keys
+into the stored dimension, which keeps the keys it has.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from flockstar.operators.columns import (audit_stamp, fill_defaults, rename_colu
                                          select_columns, set_columns)
 from flockstar.operators.grouping import distinct_rows, first_by_key, union_by_name
 from flockstar.operators.joins import child_count_join, lookup_join, multiway_join, surrogate_lookup
-from flockstar.operators.keys import stable_surrogate_key, surrogate_key
+from flockstar.operators.keys import surrogate_key
 from flockstar.sources.schemas import WAREHOUSE_SCHEMAS
 
 CALENDAR_START = "2020-01-01"
@@ -41,18 +40,6 @@ def columns_of(table: str) -> list[str]:
     return [f.name for f in WAREHOUSE_SCHEMAS[table].fields]
 
 
-def assign_keys(rows: DataFrame, natural_keys: list[str], name: str,
-                existing: DataFrame | None = None, null_safe: bool = False,
-                size_of: DataFrame | None = None) -> DataFrame:
-    """Dense keys on a first load, stable keys against a stored dimension.
-
-    ``size_of`` is the table driving ``rows`` (used to size the key ranges).
-    """
-    if existing is None:
-        return surrogate_key(rows, natural_keys, name, size_of=size_of)
-    return stable_surrogate_key(rows, existing, natural_keys, name, null_safe=null_safe, size_of=size_of)
-
-
 # ---- calendar -------------------------------------------------------------------
 
 def date_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -78,8 +65,8 @@ def fam_rows(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
     return audit_stamp(fill_defaults(renamed, FAM_DEFAULTS), as_of)
 
 
-def fam_dim(fam: DataFrame, person: DataFrame, as_of, existing: DataFrame | None = None) -> DataFrame:
-    keyed = assign_keys(fam_rows(fam, person, as_of), ["fam_id"], "fam_key", existing, size_of=fam)
+def fam_dim(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
+    keyed = surrogate_key(fam_rows(fam, person, as_of), ["fam_id"], "fam_key", size_of=fam)
     return select_columns(keyed, columns_of("fam_dim"))
 
 
@@ -87,8 +74,12 @@ def fam_dim(fam: DataFrame, person: DataFrame, as_of, existing: DataFrame | None
 
 def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
     """People with a known user type and family, cleaned and banded for ``as_of``."""
+    return typed_person_rows(lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"}), fam_dim_df, as_of)
+
+
+def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
+    """:func:`person_rows` for people who have their ``user_type`` already."""
     on = as_date_column(as_of)
-    typed = lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"})
     linked = surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key")
     age = age_years(F.col("dob"), on)
     band = age_band(age)
@@ -108,13 +99,17 @@ def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame,
     return audit_stamp(cleaned, on)
 
 
-def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of,
-               existing: DataFrame | None = None) -> DataFrame:
-    rows = person_rows(person, user_type, fam_dim_df, as_of)
-    keyed = assign_keys(rows, ["id"], "person_key", existing, size_of=person)
+def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
+    keyed = surrogate_key(person_rows(person, user_type, fam_dim_df, as_of), ["id"], "person_key", size_of=person)
     return select_columns(keyed, columns_of("person_dim"))
 
 
+def extracted_person_dim(extract: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
+    """:func:`person_dim` from the extract query, which has the user type's ``name`` in place of its id."""
+    rows = typed_person_rows(extract.withColumnRenamed("name", "user_type"), fam_dim_df, as_of)
+    return select_columns(surrogate_key(rows, ["id"], "person_key", size_of=extract), columns_of("person_dim"))
+
+
 # ---- follow-up --------------------------------------------------------------------
 
 def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -> DataFrame:
@@ -139,11 +134,9 @@ def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFr
     return audit_stamp(audit_stamp(timed, as_of), as_of, "updated_at")
 
 
-def process_task_dim(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of,
-                     existing: DataFrame | None = None) -> DataFrame:
+def process_task_dim(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of) -> DataFrame:
     rows = process_task_rows(process, task, task_assignee, as_of)
-    keyed = assign_keys(rows, ASSIGNMENT_KEY, "process_key", existing, null_safe=True,
-                        size_of=task_assignee)
+    keyed = surrogate_key(rows, ASSIGNMENT_KEY, "process_key", size_of=task_assignee)
     return select_columns(keyed, columns_of("process_task_dim"))
 
 
@@ -166,8 +159,7 @@ def first_addresses(person: DataFrame, fam: DataFrame) -> DataFrame:
     return first_by_key(candidates, ["state_province"], ["__source", "id"])
 
 
-def geography_dim(person: DataFrame, fam: DataFrame, as_of, existing: DataFrame | None = None) -> DataFrame:
+def geography_dim(person: DataFrame, fam: DataFrame, as_of) -> DataFrame:
     rows = fill_defaults(first_addresses(person, fam).drop("__source", "id"), GEOGRAPHY_DEFAULTS)
-    keyed = assign_keys(audit_stamp(rows, as_of), ["state_province"], "geography_key", existing,
-                        size_of=person.select("state"))
+    keyed = surrogate_key(audit_stamp(rows, as_of), ["state_province"], "geography_key", size_of=person.select("state"))
     return select_columns(keyed, columns_of("geography_dim"))

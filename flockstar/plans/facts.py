@@ -12,7 +12,6 @@ from flockstar.functions.flags import AGE_BANDS, age_band
 from flockstar.functions.synthetic import keyed_draw, rounded_amount, uniform_int, weighted_choice
 from flockstar.operators.calendar import day_range
 from flockstar.operators.columns import select_columns
-from flockstar.operators.keys import stable_surrogate_key
 from flockstar.plans import measures as M
 from flockstar.plans.dimensions import columns_of
 
@@ -26,23 +25,15 @@ def placeholder_measures(key) -> dict:
     }
 
 
-def person_fact(person_dim_df: DataFrame, as_of, existing: DataFrame | None = None) -> DataFrame:
-    """One row per person: tenure on ``as_of`` and the placeholder measures.
-
-    On a first load ``person_fact_key`` is the person key; against a stored
-    fact, known person keys keep their fact key and new ones follow the max.
-    """
+def person_fact(person_dim_df: DataFrame, as_of) -> DataFrame:
+    """One row per person: tenure on ``as_of`` and the placeholder measures; ``person_fact_key`` is the person key."""
     on = as_date_column(as_of)
     draws = placeholder_measures(F.col("id"))
     rows = person_dim_df.select(
-        F.col("person_key"), date_key(on).alias("date_key"),
+        F.col("person_key").alias("person_fact_key"), F.col("person_key"), date_key(on).alias("date_key"),
         tenure_days(F.col("per_join_date"), on).alias("no_of_days_sincejoined"),
         *[c.alias(n) for n, c in draws.items()], on.alias("load_date"))
-    if existing is None:
-        keyed = rows.withColumn("person_fact_key", F.col("person_key"))
-    else:
-        keyed = stable_surrogate_key(rows, existing, ["person_key"], "person_fact_key")
-    return select_columns(keyed, columns_of("person_fact"))
+    return select_columns(rows, columns_of("person_fact"))
 
 
 def church_fact(spark: SparkSession, person_dim_df: DataFrame, fam_dim_df: DataFrame,

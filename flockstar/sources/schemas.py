@@ -48,6 +48,7 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 }
 
 # The log of the follow-up processes; the warehouse loads do not read it.
+PERSON_REMOVAL_SCHEMA = _schema("person_id string, removed_at timestamp, reason string")
 PROCESS_EVENT_SCHEMA = _schema("process_id string, event string, event_at timestamp")
 
 CALENDAR_COLUMNS = (

@@ -9,6 +9,8 @@ that needs two columns reads two columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -81,16 +83,17 @@ def query_scan(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Run an extract query over DataFrames bound to its ``{name}`` placeholders.
 
     The query is planned by Catalyst like any DataFrame code, so its joins and
-    filters are optimised and pushed to the scans.  Against a database source,
-    the same text can be handed to the JDBC reader's ``query`` option instead.
+    filters are optimised and pushed to the scans.  For a database source
+    see :func:`query_for_database`.
     """
     return spark.sql(sql, **tables)
 
 
-def jdbc_query_scan(spark: SparkSession, url: str, sql: str,
-                    properties: dict[str, str] | None = None) -> DataFrame:
-    """Let a relational source run the extract query and read its result."""
-    reader = spark.read.format("jdbc").option("url", url).option("query", sql)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+def query_for_database(sql: str, **tables: str) -> str:
+    """The extract query for a relational source that holds the ``{name}`` placeholders' tables.
+
+    Column names are quoted, as Spark writes them, because databases differ in
+    how they read names without quotes.  The result can be read like a table.
+    """
+    quoted = re.sub(r"\b([a-z])\.(\w+)", r'\1."\2"', sql)
+    return f"({quoted.format(**tables)}) extract"
