@@ -39,7 +39,10 @@ def counted(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def record_changes(ledger: Warehouse, batch: str, tokenizer_file: str, version: str,
                    added: DataFrame | None = None, removed: DataFrame | None = None) -> bool:
-    """Commit the signed sums of one batch; False if a batch of that name is committed already."""
+    """Commit the signed sums of one batch; False if a batch of that name is committed already.
+
+    Repeated rows count as often as they occur, with or without a doc_id.
+    """
     if ledger.committed_by(TABLE, batch):
         return False
     signed = [counted(documents, tokenizer_file).withColumn("sign", F.lit(sign).cast("long"))
@@ -48,8 +51,7 @@ def record_changes(ledger: Warehouse, batch: str, tokenizer_file: str, version:
         return False
     sums = reduce(DataFrame.unionByName, signed).withColumn("tokenizer", F.lit(version)).groupBy(*KEYS).agg(
         F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-    ledger.append(TABLE, sums, run=batch)
-    return True
+    return ledger.append(TABLE, sums, run=batch, once=True) is not None
 
 
 def token_totals(ledger: Warehouse) -> DataFrame:
