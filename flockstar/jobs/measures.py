@@ -10,8 +10,8 @@ from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, read, unkeye
                                    unkeyed_person_dim, unkeyed_process_task_dim)
 from flockstar.plans import measures as M
 
-# Groups smaller than this (by the sketch's estimate) are counted exactly.
-EXACT_BELOW = 200
+# Log2 of the hashed ids that a distinct-count sketch keeps.
+SKETCH_BITS = 16
 
 
 def _people(spark: SparkSession, source_dir: str, as_of: str) -> DataFrame:
@@ -130,25 +130,16 @@ def followup_time_quantiles(spark: SparkSession, source_dir: str, accuracy: int
                                          F.col("q")[1].alias("p90_followup_time"))
 
 
-def followed_up_people_approx(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct people per process type, exact for small types.
+def followed_up_people_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct people per process type, exact for types with few.
 
-    A HyperLogLog sketch per type gives the large counts within ``rsd``; types
-    whose estimate is below ``EXACT_BELOW`` are recounted exactly from their
-    (de-duplicated) rows only.
+    One theta sketch per type, merged from one per task, keeps up to
+    ``2 ** SKETCH_BITS`` hashed ids.  Until it is full its count is exact; beyond
+    that the standard error is 0.4%.
     """
+    sketch = F.theta_sketch_agg("person_id", SKETCH_BITS)
     process = read(spark, source_dir, "process")["process"].select("process_type", "person_id")
-    approx = process.groupBy("process_type").agg(
-        F.approx_count_distinct("person_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < EXACT_BELOW).select(F.col("process_type").alias("__t"))
-    rows = process.join(small, process["process_type"].eqNullSafe(small["__t"]), "left_semi")
-    exact = (rows.where(F.col("person_id").isNotNull()).distinct()
-                 .groupBy("process_type").agg(F.count(F.lit(1)).alias("exact")))
-    joined = approx.join(exact, approx["process_type"].eqNullSafe(exact["process_type"]), "left") \
-        .select(approx["process_type"], "approx", "exact")
-    people = F.when(F.col("approx") < EXACT_BELOW, F.coalesce(F.col("exact"), F.lit(0))) \
-        .otherwise(F.col("approx"))
-    return joined.select("process_type", people.cast("bigint").alias("people"))
+    return process.groupBy("process_type").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("people"))
 
 
 def member_age_profile(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:

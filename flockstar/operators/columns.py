@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructType
 
 from flockstar.functions.dates import as_date_column
 
@@ -68,8 +68,9 @@ def conform_to_target(df: DataFrame, target: StructType) -> DataFrame:
     """Shape a batch to a target schema: its columns, order and types.
 
     Columns the target lacks are dropped, target columns the batch lacks are
-    NULL, and every column is cast to the target type ; a value
-    that does not convert fails the job.
+    NULL, and every column is cast to the target type.  A value
+    that does not convert fails the job, and so does a number that would be
+    rounded to fit a whole or decimal type.
     """
     have = set(df.columns)
     cols = []
@@ -79,8 +80,11 @@ def conform_to_target(df: DataFrame, target: StructType) -> DataFrame:
             col = F.col(field.name)
             if source != field.dataType:
                 converted = col.try_cast(field.dataType)
+                lost = converted.isNull()
+                if isinstance(source, NumericType) and isinstance(field.dataType, (IntegralType, DecimalType)):
+                    lost = lost | (converted.try_cast(source) != col)
                 refused = F.raise_error(F.concat(F.lit(f"{field.name} does not convert to {field.dataType.simpleString()}: "), col.cast("string")))
-                col = F.when(col.isNotNull() & converted.isNull(), refused.cast(field.dataType)).otherwise(converted)
+                col = F.when(col.isNotNull() & lost, refused.cast(field.dataType)).otherwise(converted)
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))

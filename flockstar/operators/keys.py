@@ -28,15 +28,20 @@ _POSITION_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 # Estimated input bytes per key range (the estimate of a Parquet scan is its
 # compressed size, so a range holds a few times this much in memory).
 BYTES_PER_RANGE = 64 << 20
+ROWS_PER_RANGE = 1_000_000
+LARGEST_ESTIMATE = 1 << 46
 
 
 def range_count(df: DataFrame) -> int:
-    """Number of key ranges: the size estimate over ``BYTES_PER_RANGE``, at most
-    ``spark.sql.shuffle.partitions``.  A small input is one range, for which
-    Spark needs no sampling pass."""
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = -(-estimated_bytes(df) // BYTES_PER_RANGE)
-    return int(max(1, min(most, wanted)))
+    """Number of key ranges that the data needs, one for a small input.
+
+    Taken from the size estimate; where that is beyond belief (Spark gives the
+    product of its inputs for a join, and a huge default for rows without
+    statistics) the rows are counted.
+    """
+    size = estimated_bytes(df)
+    wanted = -(-size // BYTES_PER_RANGE) if size < LARGEST_ESTIMATE else -(-df.count() // ROWS_PER_RANGE)
+    return max(1, int(wanted))
 
 
 def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,

@@ -34,13 +34,12 @@ def check_batch_keys(batch: DataFrame, keys: list[str], allow_null: bool = False
         raise BatchKeyError(f"batch keys {keys} repeated or NULL, e.g. {[r.asDict() for r in bad]}")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False,
-           keep: tuple[str, ...] = ()) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``keys``; nothing is deleted.
 
     * target keys not in the batch: unchanged;
-    * matched keys: every batch column takes the batch value, NULL included,
-      except those in ``keep``; columns absent from the batch keep their value;
+    * matched keys: every batch column takes the batch value, NULL included;
+      columns absent from the batch keep their value;
     * batch-only keys: batch values, other target columns NULL.
 
     The result has the target's columns and types.  Batch keys must be unique
@@ -53,7 +52,6 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
     """
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types]
-    updates = [c for c in shared if c not in keep]
     incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
                             *[F.col(c).alias(f"__b_{c}") for c in shared],
                             F.lit(True).alias("__hit"))
@@ -63,7 +61,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
         joined = target.join(F.broadcast(incoming), cond, "left")
         merged = joined.select(*[
             (F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c)).alias(c)
-             if c in updates else F.col(c))
+             if c in shared else F.col(c))
             for c in target.columns])
         stored_keys = target.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
         probe = incoming.select(*batch_keys)
@@ -83,10 +81,8 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], null_safe: bool
     for c in target.columns:
         if c in keys:
             value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
-        elif c in updates:
-            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         elif c in shared:
-            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
+            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         else:
             value = F.col(c)
         cols.append(value.alias(c))
@@ -97,37 +93,50 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
                  null_safe: bool = False) -> DataFrame:
     """Merge a rebuilt batch (without surrogate keys) into a keyed table.
 
-    One full outer join pairs stored and incoming rows: a stored key keeps
-    its surrogate, its other batch columns take the batch values; stored
-    rows missing from the batch stay as they are; new keys get surrogates
-    after the current maximum, in natural-key order.
+    A stored key keeps its surrogate, its other batch columns take the batch
+    values; stored rows missing from the batch stay as they are; new keys get
+    surrogates after the current maximum, in natural-key order.  Stored rows
+    without a surrogate get one too.
 
-    Stored rows without a surrogate get one too.  The result does not depend on
-    the size of the batch.  Only the rows to be numbered are checkpointed; since
-    the join is deterministic, the rows that keep their key come from a second
-    evaluation of it rather than from a copy of the table.
+    Only natural keys are compared and numbered first.  Then the numbers of new
+    keys ride along with the batch, and stored and incoming rows are paired by one
+    full outer join, so full rows are read, shuffled and joined once.
     """
     from flockstar.operators.keys import max_key, surrogate_key
 
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]
-    incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys],
-                            *[F.col(c).alias(f"__b_{c}") for c in shared],
-                            F.lit(True).alias("__hit"))
+
+    def renamed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys])
+
+    def same(left: DataFrame, right: DataFrame, left_prefix: str, right_prefix: str):
+        return key_condition(left, right, [f"{left_prefix}{k}" for k in keys], [f"{right_prefix}{k}" for k in keys], null_safe)
+
+    wanted, held = batch.select(*keys), renamed(target.where(F.col(surrogate).isNotNull()), "__h_")
+    unnumbered = wanted.join(held, same(wanted, held, "", "__h_"), "left_anti").unionByName(
+        target.where(F.col(surrogate).isNull()).select(*keys)).distinct()
+    fresh = surrogate_key(unnumbered, keys, "__new", start=max_key(target, surrogate), size_of=wanted)
+    numbers = fresh.select(*[F.col(k).alias(f"__n_{k}") for k in keys], "__new")
+
+    incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys], *[F.col(c).alias(f"__b_{c}") for c in shared], F.lit(True).alias("__hit"))
+    of_batch = incoming.join(numbers, same(incoming, numbers, "__b_", "__n_"), "left").select(*incoming.columns, "__new")
+    stored_only = fresh.select(*[F.col(k).alias(f"__b_{k}") for k in keys], "__new")
+    given = renamed(batch, "__k_")
+    stored_only = stored_only.join(given, same(stored_only, given, "__b_", "__k_"), "left_anti")
+    numbered = of_batch.unionByName(stored_only, allowMissingColumns=True)
+
     stored = target.withColumn("__stored", F.lit(True))
-    cond = key_condition(stored, incoming, keys, [f"__b_{k}" for k in keys], null_safe)
     in_target = F.coalesce(F.col("__stored"), F.lit(False))
     cols = []
     for c in target.columns:
-        if c in keys:
+        if c == surrogate:
+            value = F.coalesce(F.col(c), F.col("__new")).cast(types[c])
+        elif c in keys:
             value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
         elif c in shared:
             value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         else:
             value = F.col(c)
         cols.append(value.alias(c))
-    merged = stored.join(incoming, cond, "full").select(*cols)
-    known = merged.where(F.col(surrogate).isNotNull())
-    fresh = merged.where(F.col(surrogate).isNull()).drop(surrogate)
-    numbered = surrogate_key(fresh, keys, surrogate, start=max_key(target, surrogate))
-    return known.unionByName(numbered.select(*target.columns))
+    return stored.join(numbered, same(stored, numbered, "", "__b_"), "full").select(*cols)

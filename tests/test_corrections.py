@@ -61,3 +61,11 @@ def test_value_that_moves_between_columns_opens_a_version(spark):
     history = start_history(spark.createDataFrame([(1, "Nurse", None)], schema), "2022-10-22")
     merged = merge_history(history, spark.createDataFrame([(1, None, "Nurse")], schema), ["id"], ["a", "b"], "2022-10-30")
     assert sorted(r.is_current for r in merged.collect()) == [False, True]
+
+
+def test_numbers_are_not_rounded_to_fit(spark):
+    target = spark.createDataFrame([], "a int, b decimal(5,1)").schema
+    assert conform_to_target(spark.createDataFrame([(2.0, 1.5), (None, None)], "a double, b double"), target).count() == 2
+    for row in [(1.9, 1.0), (1.0, 1.25), (3e10, 1.0)]:
+        with pytest.raises(Exception, match="does not convert"):
+            conform_to_target(spark.createDataFrame([row], "a double, b double"), target).collect()
