@@ -33,6 +33,8 @@ RUN = 8
 
 #: Texts with fewer words are not compared with their language.
 LEAST_WORDS = 40
+#: Languages with fewer texts to learn from are not known well enough to compare a text with.
+LEAST_TEXTS = 10
 #: Greatest distance from the language by characters, 0 to 1.
 FARTHEST_CHARACTERS = 0.3
 #: Greatest distance by common words, as a share of the distance of a text without any: for long texts, and what
@@ -81,12 +83,14 @@ def repeated_run_words(words: Column) -> Column:
     return F.coalesce(bound(hashes, count), F.lit(0)).cast("long")
 
 
+def shares(h: Column) -> Column:
+    """A histogram's parts of its total; NULLs if it is empty."""
+    return bound(F.aggregate(h, F.lit(0.0), lambda total, n: total + n), lambda total: F.transform(h, lambda n: n / F.nullif(total, F.lit(0.0))))
+
+
 def distance(a: Column, b: Column) -> Column:
     """The Jensen-Shannon distance of two histograms, 0 to 1; NULL if one is empty."""
 
-    def shares(h: Column) -> Column:
-        return bound(F.aggregate(h, F.lit(0.0), lambda total, n: total + n), lambda total: F.transform(h, lambda n: n / F.nullif(total, F.lit(0.0))))
-
     def part(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
@@ -140,18 +144,25 @@ def judge(documents: DataFrame, with_text: bool = True) -> DataFrame:
     of eight words.  ``kept``: that did not fail, and the text is not far from
     its language (column ``lang``), as far as that can be told.
 
+    The picture of a language is the mean of its texts, each counted once whatever
+    its length.  Texts that fail the fixed rules or are too short to be compared
+    have no part in it.
+
     A NULL text has no words and fails.  Texts whose language is NULL are judged
     by the fixed rules alone.  Repeated rows are judged alike.  ``with_text`` False leaves the text out.
     """
     rows = stage(measured(documents, with_text), "quality-measures").select("*", "m.*").drop("m")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    usual = rows.where(F.col("language").isNotNull() & ~failed & (F.col("n_words") >= LEAST_WORDS)).select(
+        "language", shares(F.col("characters")).alias("characters"), shares(F.col("common")).alias("common"))
     sums = [F.sum(F.col(c)[i]).alias(f"{c}_{i}") for c, n in (("characters", len(CHARACTER_CLASSES) + 3), ("common", N_COMMON + 1)) for i in range(n)]
     # one row for each language; without a list of common words, only its characters are known
-    totals = rows.where("language is not null").groupBy("language").agg(*sums)
+    totals = usual.groupBy("language").agg(F.count("*").alias("texts"), *sums).where(F.col("texts") >= LEAST_TEXTS)
     references = totals.select("language", *[F.array(*[x for x in totals.columns if x.startswith(c + "_")]).alias(f"usual_{c}") for c in ("characters", "common")])
     no_common = F.array(*[F.lit(float(k == N_COMMON)) for k in range(N_COMMON + 1)])
-    references = references.withColumn("without_common", distance(no_common, F.col("usual_common")))
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = rows.join(F.broadcast(references), "language", "left").withColumns({
+    # stored, so that Spark knows its size: small as it is, it is broadcast, but not if there are very many languages
+    references = stage(references.withColumn("without_common", distance(no_common, F.col("usual_common"))), "quality-languages")
+    judged = rows.join(references, "language", "left").withColumns({
         "base_failed": failed, "far_characters": distance(F.col("characters"), F.col("usual_characters")),
         "far_words": distance(F.col("common"), F.col("usual_common"))})
     near = (F.col("n_words") < LEAST_WORDS) | (F.coalesce("far_characters", F.lit(0.0)) <= FARTHEST_CHARACTERS) & (
