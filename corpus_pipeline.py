@@ -19,36 +19,49 @@ from flockstar.llm.simhash import near_duplicates
 from flockstar.llm.staging import stage
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs``, with ``n_chars`` brought in line with the text."""
+_READ = ("doc_id", "text", "lang")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that no stage reads in one struct, so that none can clash with what a stage adds."""
+    others = [docs[c] for c in docs.columns if c not in _READ]
+    return docs.select(*[c for c in docs.columns if c in _READ], F.struct(*others, F.lit(None).alias("_")).alias("others"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The inverse: ``columns`` as they were, but for ``n_chars``, which follows the text."""
     size = F.length("text").cast("long")
-    return docs.select(*[size.alias(c) if c == "n_chars" else F.col(c) for c in columns])
+    return docs.select(*[size.alias(c) if c == "n_chars" else F.col(c) if c in _READ else F.col("others")[c].alias(c) for c in columns])
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge(docs).where("kept").select(*docs.columns)
+    return _restored(judge(_set_aside(docs)).where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates: of least doc_id, then of least hash; rows without doc_id come last."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, distance=4).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    """One row of each group of near-duplicates: that of least doc_id; rows without doc_id come last.
+
+    Rows are numbered and stored first, so that two of them are never taken for
+    one, even if they share a doc_id or everything.
+    """
+    rows = stage(_set_aside(docs).withColumn("number", F.monotonically_increasing_id()), "corpus-numbered")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle=4, distance=4).select(
+        F.col("doc_id").alias("number"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
+    first = groups.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min(place)["number"].alias("number"))
+    return _restored(rows.join(first, "number", "left_semi"), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without the passages that occur earlier; untouched texts keep their layout."""
-    return _with_text(remove_repeated_passages(docs, keep_layout=True), docs.columns)
+    return _restored(remove_repeated_passages(_set_aside(docs), keep_layout=True), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with secrets replaced by a mark."""
-    found = find_secrets(docs)
-    return _with_text(found.withColumn("text", masked(F.col("text"), F.col("secrets"))), docs.columns)
+    found = find_secrets(_set_aside(docs))
+    return _restored(found.withColumn("text", masked(F.col("text"), F.col("secrets"))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
