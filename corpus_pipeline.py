@@ -40,17 +40,18 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates: that of least doc_id; rows without doc_id come last.
+    """One row of each group of near-duplicates: of least doc_id, then of least hash; rows without doc_id come last.
 
-    Rows are numbered and stored first, so that two of them are never taken for
-    one, even if they share a doc_id or everything.
+    Rows are found again by a hash of doc_id and text.  Rows that share it by chance
+    are told apart by doc_id and a digest, so that none is lost; at worst one of them is kept too many.
     """
-    rows = stage(_set_aside(docs).withColumn("number", F.monotonically_increasing_id()), "corpus-numbered")
-    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), shingle=4, distance=4).select(
-        F.col("doc_id").alias("number"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")
-    first = groups.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min(place)["number"].alias("number"))
-    return _restored(rows.join(first, "number", "left_semi"), docs.columns)
+    rows = _set_aside(docs).withColumn("row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), shingle=4, distance=4).select(
+        F.col("doc_id").alias("row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min(place)["row"].alias("row"))
+    kept = rows.join(first, "row", "left_semi").withColumn("digest", F.md5("text")).dropDuplicates(["row", "doc_id", "digest"])
+    return _restored(kept, docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
