@@ -432,6 +432,73 @@ SQL_EQUIVALENTS.update({
               FROM ({PERSON_DIM_SQL}) WHERE per_join_date <= DATE '2022-10-22' GROUP BY 1)""",
 })
 
+MEMBERSHIP_MOVEMENT_SQL = """
+WITH ends AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2022-10-22', DATE '2022-10-31', INTERVAL 1 DAY)),
+ids AS (SELECT id FROM person UNION SELECT id FROM person_revision),
+latest AS (SELECT d, id, member_status, extracted_at FROM ends JOIN person_revision ON CAST(extracted_at AS DATE) <= d
+           QUALIFY row_number() OVER (PARTITION BY d, id ORDER BY extracted_at DESC, member_status NULLS FIRST) = 1),
+removed AS (SELECT d, person_id, max(removed_at) AS removed_at FROM ends JOIN person_removal ON CAST(removed_at AS DATE) <= d GROUP BY ALL),
+standing AS (
+    SELECT e.d, i.id, CASE WHEN l.id IS NULL THEN p.member_status ELSE l.member_status END AS status,
+           (p.id IS NOT NULL OR l.id IS NOT NULL) AND (r.person_id IS NULL OR coalesce(l.extracted_at > r.removed_at, false)) AS present
+    FROM ends e CROSS JOIN ids i LEFT JOIN person p ON p.id = i.id LEFT JOIN latest l ON l.d = e.d AND l.id = i.id
+    LEFT JOIN removed r ON r.d = e.d AND r.person_id = i.id),
+moves AS (SELECT b.d, a.present AS was_here, b.present AS is_here, a.status AS was, b.status AS now_is
+          FROM standing a JOIN standing b ON a.id = b.id AND b.d = a.d + 1),
+lines AS (
+    SELECT d, was AS member_status, 1 AS opening, 0 AS joined, 0 AS changed_in,
+           CAST(is_here AND was IS DISTINCT FROM now_is AS INTEGER) AS changed_out, CAST(NOT is_here AS INTEGER) AS departed, 0 AS closing
+    FROM moves WHERE was_here
+    UNION ALL
+    SELECT d, now_is, 0, CAST(NOT was_here AS INTEGER), CAST(was_here AND was IS DISTINCT FROM now_is AS INTEGER), 0, 0, 1
+    FROM moves WHERE is_here)
+SELECT d AS day, member_status, CAST(sum(opening) AS BIGINT) AS opening, CAST(sum(joined) AS BIGINT) AS joined,
+       CAST(sum(changed_in) AS BIGINT) AS changed_in, CAST(sum(changed_out) AS BIGINT) AS changed_out,
+       CAST(sum(departed) AS BIGINT) AS departed, CAST(sum(closing) AS BIGINT) AS closing
+FROM lines GROUP BY d, member_status"""
+
+
+def _agreed(part: str, through: str) -> str:
+    """The value of ``part`` on which nine tenths of the people with the same ``through`` agree."""
+    return (f"(SELECT max(v) FROM (SELECT {part} AS v, count(*) AS n, sum(count(*)) OVER () AS people FROM person o "
+            f"WHERE o.{through} = p.{through} AND o.{part} IS NOT NULL GROUP BY {part}) WHERE 10 * n >= 9 * people)")
+
+
+_REPAIRED = {part: "coalesce(" + ", ".join([f"p.{part}", *[_agreed(part, t) for t in through]]) + ")" for part, through in {
+    "city": ["zip"], "state": ["zip", "city"], "country": ["zip", "city", "state", "country_code"],
+    "country_code": ["zip", "city", "state", "country"]}.items()}
+ADDRESS_REPAIR_SQL = (
+    "SELECT r.*, CAST(" + " + ".join(f"CAST(p.{c} IS NULL AND r.{c} IS NOT NULL AS INTEGER)" for c in _REPAIRED) + " AS INTEGER) AS filled "
+    "FROM (SELECT p.id, " + ", ".join(f"{sql} AS {c}" for c, sql in _REPAIRED.items()) + " FROM person p) r JOIN person p ON p.id = r.id")
+
+PEOPLE_RELEASE_SQL = f"""
+WITH a AS (SELECT *, count(*) OVER (PARTITION BY per_age_interval, gender, country, state) AS n FROM ({PERSON_DIM_SQL})),
+b AS (SELECT * REPLACE (CASE WHEN n >= 5 THEN state END AS state) FROM a),
+c AS (SELECT *, count(*) OVER (PARTITION BY per_age_interval, gender, country, state) AS m FROM b),
+d AS (SELECT * REPLACE (CASE WHEN state IS NOT NULL OR m >= 5 THEN country END AS country) FROM c),
+e AS (SELECT *, count(*) OVER (PARTITION BY per_age_interval, gender, country, state) AS k FROM d)
+SELECT per_age_interval, gender, country, state, user_type, member_status, volunteer_status, baptism_status
+FROM e WHERE state IS NOT NULL OR country IS NOT NULL OR k >= 5"""
+
+# Openings sort before closings of the same instant; repeated steps in one direction change nothing.
+FOLLOWUP_WATCH_SQL = """
+WITH steps AS (SELECT process_id, event_at, event IN ('Opened', 'Reopened') AS opens FROM process_event
+               WHERE event IN ('Opened', 'Reopened', 'Completed', 'Cancelled')),
+changes AS (SELECT * FROM steps
+            QUALIFY opens <> coalesce(lag(opens) OVER (PARTITION BY process_id ORDER BY event_at, opens DESC), false)),
+still_open AS (SELECT process_id, max(event_at) FILTER (WHERE opens) AS open_since, count(*) FILTER (WHERE opens) AS times_opened
+               FROM changes GROUP BY process_id HAVING count(*) FILTER (WHERE opens) > count(*) FILTER (WHERE NOT opens))
+SELECT o.process_id, p.person_id, p.process_type, o.open_since, o.times_opened,
+       (SELECT max(event_at) FROM process_event e WHERE e.process_id = o.process_id) AS last_event_at
+FROM still_open o LEFT JOIN process p ON p.id = o.process_id"""
+
+SQL_EQUIVALENTS.update({
+    "membership_movement": MEMBERSHIP_MOVEMENT_SQL,
+    "address_repair": ADDRESS_REPAIR_SQL,
+    "people_release": PEOPLE_RELEASE_SQL,
+    "followup_watch": FOLLOWUP_WATCH_SQL,
+})
+
 _SNAPSHOT_COLUMNS = {
     "age_band_counts": ["no_of_kids", "no_of_teenagers", "no_of_youths", "no_of_adults", "no_of_elders"],
     "visitor_count": ["no_of_visitors"],

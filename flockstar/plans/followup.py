@@ -5,30 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockstar.functions.dates import as_date_column
+from flockstar.functions.dates import as_date_column, utc_day
 from flockstar.plans.measures import COMPLETED, VISITOR
 
 OPENING = ("Opened", "Reopened")
 CLOSING = ("Completed", "Cancelled")
-DAY_MICROS = 86_400_000_000
 
 
-def daily_throughput(events: DataFrame, as_of) -> DataFrame:
-    """Processes opened, closed and still open on each UTC day up to ``as_of``.
+def state_changes(events: DataFrame) -> DataFrame:
+    """The events that open or close a process: ``process_id``, ``at`` (microseconds), ``opens`` and ``since``, when the change before was.
 
     A process starts closed.  Only events that change that state count, so
     repeated rows, second openings and closings before any opening do not;
-    openings go first at the same instant.  ``avg_open_hours`` is the mean time
+    openings go first at the same instant.
+    """
+    steps = events.where(F.col("event").isin(*OPENING, *CLOSING) & F.col("process_id").isNotNull()).select(
+        "process_id", F.unix_micros("event_at").alias("at"), F.col("event").isin(*OPENING).alias("opens"))
+    in_order = Window.partitionBy("process_id").orderBy("at", F.desc("opens"))
+    changes = steps.withColumn("was_open", F.lag("opens", 1, False).over(in_order)).where(F.col("opens") != F.col("was_open"))
+    return changes.withColumn("since", F.lag("at").over(in_order)).drop("was_open")
+
+
+def open_processes(events: DataFrame) -> DataFrame:
+    """One row per process with events: whether it ``is_open`` after the last, since when, how often it was opened.
+
+    ``open_since`` is when it was last opened; ``last_event_at`` is the time of
+    the last event of any kind.
+    """
+    opened = state_changes(events).groupBy("process_id").agg(
+        F.max(F.when(F.col("opens"), F.col("at"))).alias("since"), F.count_if("opens").alias("times"), F.count_if(~F.col("opens")).alias("closed"))
+    last = events.where("process_id is not null").groupBy("process_id").agg(F.max("event_at").alias("last_event_at"))
+    return last.join(opened, "process_id", "left").select(
+        "process_id", F.coalesce(F.col("times") > F.col("closed"), F.lit(False)).alias("is_open"), F.timestamp_micros("since").alias("open_since"),
+        F.coalesce("times", F.lit(0)).cast("long").alias("times_opened"), "last_event_at")
+
+
+def daily_throughput(events: DataFrame, as_of) -> DataFrame:
+    """Processes opened, closed and still open on each UTC day up to ``as_of``.
+
+    Openings and closings are those of :func:`state_changes`.  ``avg_open_hours`` is the mean time
     from opening to closing of the day's closings.  Days run from the first
     opening on; the running total is a window over one row per day.
     """
     last = as_date_column(as_of)
-    day = F.date_from_unix_date(F.floor(F.unix_micros("event_at") / DAY_MICROS).cast("int"))
-    steps = events.where(F.col("event").isin(*OPENING, *CLOSING) & F.col("process_id").isNotNull() & (day <= last)).select(
-        "process_id", F.unix_micros("event_at").alias("at"), day.alias("day"), F.col("event").isin(*OPENING).alias("opens"))
-    in_order = Window.partitionBy("process_id").orderBy("at", F.desc("opens"))
-    changes = steps.withColumn("was_open", F.lag("opens", 1, False).over(in_order)).where(F.col("opens") != F.col("was_open"))
-    changes = changes.withColumn("since", F.lag("at").over(in_order))
+    changes = state_changes(events.where(utc_day(F.col("event_at")) <= last)).withColumn("day", utc_day(F.timestamp_micros("at")))
     hours = F.when(~F.col("opens"), (F.col("at") - F.col("since")) / 3_600_000_000)
     per_day = changes.groupBy("day").agg(F.count_if("opens").alias("opened"), F.count_if(~F.col("opens")).alias("closed"),
                                          F.avg(hours).alias("avg_open_hours"))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["user_type", "person", "fam", "process", "task", "task_assignee", "person_revision"]
+TABLES = ["user_type", "person", "fam", "process", "task", "task_assignee", "person_revision", "person_removal", "process_event"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
