@@ -135,6 +135,20 @@ def candidates(index: DataFrame, queries: dict[int, list[list[set[str]]]]) -> Da
     return bits.select(F.col("doc_id").alias("candidate"), rules.alias("rules")).where(F.size("rules") > 0)
 
 
+def leading_trigrams(index: DataFrame, queries: dict[int, list[list[set[str]]]]) -> list[str]:
+    """A few rare trigrams of which every candidate holds at least one.
+
+    For each rule, the clause with the shortest lists in the index, and of each of its sets
+    the rarest trigram.  Only as many counts as the rules have trigrams are collected.
+    """
+    documents = {r["trigram"]: r["count"] for r in index.groupBy("trigram").count().collect()}
+    leading: set[str] = set()
+    for clauses in queries.values():
+        rarest = [[min(sorted(option), key=lambda g: documents.get(g, 0)) for option in options] for options in clauses]
+        leading |= set(min(rarest, key=lambda found: sum(documents.get(g, 0) for g in found)))
+    return sorted(g for g in leading if g in documents)
+
+
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
@@ -166,14 +180,18 @@ def find_secrets(documents: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """The documents with ``secrets``: the spans that the rules find, by start and then in the order of the rules.
 
     A NULL or empty text has none.  Rows that share a doc_id, and rows without
-    one, are searched like any other.
+    one, are searched like any other.  Only texts that hold one of the leading
+    trigrams are joined with the candidates, so all others stay where they are.
     """
     queries = trigram_queries(rules)
     terms = sorted({g for clauses in queries.values() for options in clauses for o in options for g in o})
     index = stage(trigram_index(documents, terms), "secret-trigrams")
     likely = candidates(index, queries)
-    rows = packed(documents)
-    joined = rows.join(likely, rows["doc_id"].eqNullSafe(likely["candidate"]), "left")
+    rows, leading = packed(documents), F.array(*map(F.lit, leading_trigrams(index, queries))).cast("array<string>")
+    leads = F.coalesce(bound(F.lower("text"), lambda t: F.exists(leading, lambda g: F.contains(t, g))), F.lit(False))
+    led = rows.where(leads)
+    joined = led.join(likely, led["doc_id"].eqNullSafe(likely["candidate"]), "left").drop("candidate").unionByName(
+        rows.where(~leads).withColumn("rules", F.lit(None).cast("array<int>")))
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast(f"array<{SPAN}>")
     found = [F.when(F.array_contains("rules", k), spans(text, k, rule)).otherwise(none) if k in queries else spans(text, k, rule)
