@@ -81,3 +81,23 @@ def test_duplicates_when_most_people_share_a_birthday(spark):
 def test_duplicates_of_the_stored_people(spark, tiny):
     people = read_source(spark, tiny, "person").select("id", "dob", "first_name", "last_name")
     assert {r["id"]: r["group_id"] for r in person_duplicates(people).collect()} == expected_groups([tuple(r) for r in people.collect()])
+
+
+def test_crowded_groups_and_others_find_the_same_pairs(spark, monkeypatch):
+    draw, names = random.Random(9), set()
+    for _ in range(40):
+        name = "".join(draw.choice("abcd") for _ in range(draw.randint(2, 36)))
+        names |= {name, *[n for n in (edited(name, draw) for _ in range(3)) if len(n) > 1]}
+    expected = {frozenset((a, b)) for a in names for b in names if a < b and abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2}
+    monkeypatch.setattr("flockstar.operators.similar_names.CROWD", 50)
+    rows = [("many", n) for n in names] + [("few", n) for n in sorted(names)[:50]]
+    found = similar_names(spark.createDataFrame(rows, "g string, name string"), "g", "name")
+    assert {frozenset((r["name"], r["other"])) for r in found.where("g = 'many'").collect()} == expected
+    few = {p for p in expected if p <= set(sorted(names)[:50])}
+    assert {frozenset((r["name"], r["other"])) for r in found.where("g = 'few'").collect()} == few
+
+
+def test_keys_of_names_are_never_broadcast(spark):
+    names = spark.createDataFrame([(1, "ann lee"), (1, "anne lee")], "day int, name string")
+    plan = similar_names(names, "day", "name")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2
