@@ -31,24 +31,33 @@ def key_condition(left: DataFrame, right: DataFrame, left_keys, right_keys,
 HOT_KEY_ROWS = 1_000_000
 # At most this many hot keys are split out (their lookup rows are broadcast).
 MAX_HOT_KEYS = 10_000
+# Rows are first counted in this many groups of keys, so that the keys themselves are shuffled only where a group is large.
+KEY_GROUPS = 1 << 16
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
              limit: int = MAX_HOT_KEYS) -> list:
     """Values of ``key`` held by at least ``min_rows`` rows.
 
-    One aggregation over the key column (combined map-side); at most
+    Keys are counted in groups by their hash, which moves next to nothing; only
+    the keys of groups that hold ``min_rows`` rows are counted one by one.  At most
     ``rows / min_rows`` values can qualify, and at most ``limit`` are returned.
     """
     threshold = min_rows or HOT_KEY_ROWS
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    known = df.where(F.col(key).isNotNull()).select(key, F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).alias("__group"))
+    large = [r[0] for r in known.groupBy("__group").count().where(F.col("count") >= threshold).select("__group").collect()]
+    if not large:
+        return []
+    counts = known.where(F.col("__group").isin(large)).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     return [r[0] for r in counts.where(F.col("__n") >= threshold).select(key).limit(limit).collect()]
 
 
 def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
-                   how: str = "inner", min_rows: int | None = None) -> DataFrame:
+                   how: str = "inner", min_rows: int | None = None, hot: list | None = None) -> DataFrame:
     """Join ``df`` to a lookup ``side`` (about one row per key), safe for hot keys.
 
+    ``hot`` holds the hot keys if they are known already.
+
     The side is broadcast when its estimated size allows.  Otherwise rows whose
     key is hot are joined against a broadcast of the side's rows for those keys
     (checked to be few), and the remaining rows are joined by a shuffle.
@@ -56,7 +65,7 @@ def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
     cond = F.col(left_key) == F.col(side_key)
     if fits_broadcast(side):
         return df.join(F.broadcast(side), cond, how)
-    hot = hot_keys(df, left_key, min_rows)
+    hot = hot_keys(df, left_key, min_rows) if hot is None else hot
     if not hot:
         return df.join(side, cond, how)
     side_hot = side.where(F.col(side_key).isin(hot))
@@ -87,18 +96,21 @@ def surrogate_lookup(df: DataFrame, dim: DataFrame, natural_key: str, surrogate:
 
 def multiway_join(process: DataFrame, task: DataFrame, assignee: DataFrame,
                   process_cols: list[str], task_cols: list[str],
-                  assignee_cols: list[str]) -> DataFrame:
+                  assignee_cols: list[str], hot_tasks: list | None = None) -> DataFrame:
     """One row per assignee row whose task exists and whose process exists.
 
     ``process.id`` becomes ``process_id`` and ``task.id`` becomes ``task_id``;
     other columns keep their names.  Unassigned tasks and unmatched rows give
-    no row; repeated assignee rows stay repeated.
+    no row; repeated assignee rows stay repeated.  Tasks and processes are joined
+    first, so that hot keys are counted in a stored table and not in a join.
+    ``hot_tasks`` are the hot keys of the assignee rows, if known already.
     """
     p = process.select(F.col("id").alias("process_id"), *process_cols)
     t = task.select(F.col("id").alias("task_id"), F.col("process_id").alias("__tp"), *task_cols)
     a = assignee.select(F.col("task_id").alias("__at"), *assignee_cols)
-    with_task = lookup_join_on(a, t, "__at", "task_id")
-    return lookup_join_on(with_task, p, "__tp", "process_id").drop("__at", "__tp")
+    of_process = lookup_join_on(t, p, "__tp", "process_id")
+    joined = lookup_join_on(a, of_process, "__at", "task_id", hot=hot_tasks)
+    return joined.select("task_id", *task_cols, *assignee_cols, "process_id", *process_cols)
 
 
 def group_count(df: DataFrame, key: str, name: str = "n") -> DataFrame:

@@ -18,9 +18,9 @@ from flockstar.operators.calendar import calendar, distinct_days
 from flockstar.operators.columns import (audit_stamp, fill_defaults, rename_columns,
                                          select_columns, set_columns)
 from flockstar.operators.grouping import distinct_rows, first_by_key, union_by_name
-from flockstar.operators.joins import child_count_join, lookup_join, multiway_join, surrogate_lookup
+from flockstar.operators.joins import child_count_join, hot_keys, lookup_join, multiway_join, surrogate_lookup
 from flockstar.operators.keys import surrogate_key
-from flockstar.sources.schemas import WAREHOUSE_SCHEMAS
+from flockstar.sources.schemas import SURROGATE_KEYS, WAREHOUSE_SCHEMAS
 
 CALENDAR_START = "2020-01-01"
 CALENDAR_END = "2099-12-31"
@@ -40,6 +40,11 @@ def columns_of(table: str) -> list[str]:
     return [f.name for f in WAREHOUSE_SCHEMAS[table].fields]
 
 
+def unkeyed(table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table`` that a load fills before it numbers them."""
+    return rows.select(*[c for c in columns_of(table) if c != SURROGATE_KEYS[table]])
+
+
 # ---- calendar -------------------------------------------------------------------
 
 def date_dim(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
@@ -66,7 +71,7 @@ def fam_rows(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
 
 
 def fam_dim(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
-    keyed = surrogate_key(fam_rows(fam, person, as_of), ["fam_id"], "fam_key", size_of=fam)
+    keyed = surrogate_key(unkeyed("fam_dim", fam_rows(fam, person, as_of)), ["fam_id"], "fam_key", size_of=fam)
     return select_columns(keyed, columns_of("fam_dim"))
 
 
@@ -100,28 +105,30 @@ def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFra
 
 
 def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
-    keyed = surrogate_key(person_rows(person, user_type, fam_dim_df, as_of), ["id"], "person_key", size_of=person)
+    keyed = surrogate_key(unkeyed("person_dim", person_rows(person, user_type, fam_dim_df, as_of)), ["id"], "person_key", size_of=person)
     return select_columns(keyed, columns_of("person_dim"))
 
 
 def extracted_person_dim(extract: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
     """:func:`person_dim` from the extract query, which has the user type's ``name`` in place of its id."""
     rows = typed_person_rows(extract.withColumnRenamed("name", "user_type"), fam_dim_df, as_of)
-    return select_columns(surrogate_key(rows, ["id"], "person_key", size_of=extract), columns_of("person_dim"))
+    return select_columns(surrogate_key(unkeyed("person_dim", rows), ["id"], "person_key", size_of=extract), columns_of("person_dim"))
 
 
 # ---- follow-up --------------------------------------------------------------------
 
 def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -> DataFrame:
     """Distinct assignee rows joined to their task and process."""
-    distinct = distinct_rows(task_assignee, ASSIGNMENT_KEY)
+    hot = hot_keys(task_assignee, "task_id")
+    # dealt out by task, the rows are compared and then joined where they are
+    distinct = distinct_rows(task_assignee if hot else task_assignee.repartition("task_id"), ASSIGNMENT_KEY)
     return multiway_join(
         process, task, distinct,
         process_cols=["person_id", "process_name", "process_type", "process_status",
                       "process_actual_starttime", "process_actual_endtime"],
         task_cols=["task_type", "task_priority", "task_status", "task_date_created",
                    "task_date_completed", "task_actual_startdate", "task_actual_enddate"],
-        assignee_cols=["followup_user", "followup_user_role"])
+        assignee_cols=["followup_user", "followup_user_role"], hot_tasks=hot)
 
 
 def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of) -> DataFrame:
@@ -136,7 +143,7 @@ def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFr
 
 def process_task_dim(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of) -> DataFrame:
     rows = process_task_rows(process, task, task_assignee, as_of)
-    keyed = surrogate_key(rows, ASSIGNMENT_KEY, "process_key", size_of=task_assignee)
+    keyed = surrogate_key(unkeyed("process_task_dim", rows), ASSIGNMENT_KEY, "process_key", size_of=task_assignee)
     return select_columns(keyed, columns_of("process_task_dim"))
 
 

@@ -130,20 +130,17 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
         if on_table:
             on_table(name)
 
-    def unkeyed(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*[c for c in D.columns_of(name) if c != SURROGATE_KEYS[name]])
-
     step("fam_dim", ["fam_id"],
-         lambda: unkeyed("fam_dim", D.fam_rows(s["fam"], people, as_of)), surrogate="fam_key")
+         lambda: D.unkeyed("fam_dim", D.fam_rows(s["fam"], people, as_of)), surrogate="fam_key")
     step("person_dim", ["id"],
-         lambda: unkeyed("person_dim", D.person_rows(people, s["user_type"], warehouse.read("fam_dim"), as_of)),
+         lambda: D.unkeyed("person_dim", D.person_rows(people, s["user_type"], warehouse.read("fam_dim"), as_of)),
          surrogate="person_key")
     step("process_task_dim", D.ASSIGNMENT_KEY,
-         lambda: unkeyed("process_task_dim", D.process_task_rows(s["process"], s["task"],
+         lambda: D.unkeyed("process_task_dim", D.process_task_rows(s["process"], s["task"],
                                                                  s["task_assignee"], as_of)),
          null_safe=True, surrogate="process_key")
     step("person_fact", ["person_key"],
-         lambda: unkeyed("person_fact", FA.person_fact(warehouse.read("person_dim"), as_of)),
+         lambda: D.unkeyed("person_fact", FA.person_fact(warehouse.read("person_dim"), as_of)),
          surrogate="person_fact_key")
     step("church_fact", ["date_key"],
          lambda: FA.church_fact(spark, warehouse.read("person_dim"), warehouse.read("fam_dim"),
