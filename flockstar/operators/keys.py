@@ -7,11 +7,12 @@ sorted within each range, and numbered by their position in it.  A range's
 offset is the number of rows in all earlier ranges; the per-range counts form
 a table with one row per range, which is the only thing broadcast.
 
-The ranged rows are checkpointed to the session's reliable checkpoint folder
-before they are counted and numbered.  That cuts the lineage, so the counts
+The ranged rows are written to the shared scratch folder, with their range and
+position, before they are counted and numbered.  That cuts the lineage, so the counts
 and the positions come from the same materialised partitioning (range
 boundaries are sampled afresh whenever a range exchange is recomputed), the
-input is computed once, and a lost executor only costs a re-read.  Ranges
+input is computed once, and a lost executor only costs a re-read.  Parquet files
+take a fraction of the space of a checkpoint.  Ranges
 split rows by the whole ordering key, so a first-column value that holds a
 large share of the rows is spread over several ranges by the later columns.
 """
@@ -22,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockstar.operators.sizing import estimated_bytes
-from flockstar.session import checkpoint_root
+from flockstar.operators.staging import stage
 
 _POSITION_BITS = 33  # monotonically_increasing_id = partition << 33 | position
-# Estimated input bytes per key range (the estimate of a Parquet scan is its
-# compressed size, so a range holds a few times this much in memory).
-BYTES_PER_RANGE = 64 << 20
+# Estimated input bytes per key range.  The estimate of a Parquet scan is its
+# compressed size, and joined rows are wider than those of the driving table,
+# so one task sorts up to thirty times this much in memory.
+BYTES_PER_RANGE = 16 << 20
 ROWS_PER_RANGE = 1_000_000
 LARGEST_ESTIMATE = 1 << 46
 
@@ -56,14 +58,12 @@ def surrogate_key(df: DataFrame, order_by: list[str], name: str, start=0,
     Catalyst estimates a join as the product of its inputs).  Adaptive
     execution may merge small neighbouring ranges, which keeps them in order.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     count = partitions or range_count(size_of if size_of is not None else df)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     ranged = (df.repartitionByRange(count, *ordering).sortWithinPartitions(*ordering)
                 .withColumn("__range", F.spark_partition_id())
                 .withColumn("__pos", F.monotonically_increasing_id()))
-    staged = ranged.checkpoint(eager=True)
+    staged = stage(ranged, "surrogate-keys")
     counts = staged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
