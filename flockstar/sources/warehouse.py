@@ -163,13 +163,17 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def segment_bytes(self, name: str) -> list[int]:
+        """The stored size of each data folder of the current version, oldest first."""
+        return [self._fs.getContentSummary(self._Path(f"{self.table_dir(name)}/{s}")).getLength() for s in self.latest(name)["segments"]]
+
     # ---- writing --------------------------------------------------------------------
 
     def _write_segment(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> str:
         segment = f"data/{uuid.uuid4().hex}"
         self._written.add(f"{name}/{segment}")
         out = df.orderBy(*sort_by) if sort_by else df
-        out.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{segment}")
+        out.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{segment}", compression="zstd")
         return segment
 
     def _drop_segment(self, name: str, segment: str) -> None:
