@@ -7,7 +7,7 @@ Uniqueness needs a grouped count by key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +94,20 @@ def load_check(df: DataFrame, rules: LoadRules) -> DataFrame:
     return out
 
 
+def may_repeat(df: DataFrame, keys: list[str]) -> bool:
+    """False if no two rows have the same ``keys``, except where all are NULL.
+
+    Compares hashes, so that only a number per row is shuffled.  If it is True,
+    the keys themselves have to be compared, as their hashes could be equal by chance.
+    """
+    hashes = df.where(F.coalesce(*[F.col(k).cast("string") for k in keys]).isNotNull()).select(F.xxhash64(*keys).alias("hash"))
+    return not hashes.groupBy("hash").count().where(F.col("count") > 1).isEmpty()
+
+
 def assert_loadable(df: DataFrame, rules: LoadRules, table: str = "table") -> None:
     """Raise :class:`LoadCheckError` when ``df`` breaks any rule."""
+    if rules.unique and not may_repeat(df, rules.unique):
+        rules = replace(rules, unique=[])
     sample = load_check(df, rules).limit(10).collect()
     if sample:
         raise LoadCheckError(f"{table} breaks its load rules, e.g. {[r.asDict() for r in sample]}")

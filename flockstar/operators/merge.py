@@ -6,11 +6,17 @@ shuffled; a batch too large to broadcast is merged by one full outer join.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flockstar.operators.checks import may_repeat
 from flockstar.operators.joins import key_condition
+from flockstar.operators.keys import max_key, surrogate_key
 from flockstar.operators.sizing import fits_broadcast
+from flockstar.operators.staging import stage
 
 
 class BatchKeyError(ValueError):
@@ -29,6 +35,9 @@ def bad_batch_keys(batch: DataFrame, keys: list[str], allow_null: bool = False)
 
 def check_batch_keys(batch: DataFrame, keys: list[str], allow_null: bool = False) -> None:
     """Raise :class:`BatchKeyError` if the batch's keys are not unique and present."""
+    missing = reduce(or_, [F.col(k).isNull() for k in keys])
+    if not may_repeat(batch, keys) and batch.where(missing if not allow_null else reduce(and_, [F.col(k).isNull() for k in keys])).isEmpty():
+        return
     bad = bad_batch_keys(batch, keys, allow_null).limit(5).collect()
     if bad:
         raise BatchKeyError(f"batch keys {keys} repeated or NULL, e.g. {[r.asDict() for r in bad]}")
@@ -98,45 +107,25 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     surrogates after the current maximum, in natural-key order.  Stored rows
     without a surrogate get one too.
 
-    Only natural keys are compared and numbered first.  Then the numbers of new
-    keys ride along with the batch, and stored and incoming rows are paired by one
-    full outer join, so full rows are read, shuffled and joined once.
+    Stored and incoming rows are paired by one full outer join, whose rows are
+    written to the shared scratch folder.  Then only those without a surrogate
+    are sorted and numbered.
     """
-    from flockstar.operators.keys import max_key, surrogate_key
-
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]
-
-    def renamed(df: DataFrame, prefix: str) -> DataFrame:
-        return df.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys])
-
-    def same(left: DataFrame, right: DataFrame, left_prefix: str, right_prefix: str):
-        return key_condition(left, right, [f"{left_prefix}{k}" for k in keys], [f"{right_prefix}{k}" for k in keys], null_safe)
-
-    wanted, held = batch.select(*keys), renamed(target.where(F.col(surrogate).isNotNull()), "__h_")
-    unnumbered = wanted.join(held, same(wanted, held, "", "__h_"), "left_anti").unionByName(
-        target.where(F.col(surrogate).isNull()).select(*keys)).distinct()
-    fresh = surrogate_key(unnumbered, keys, "__new", start=max_key(target, surrogate), size_of=wanted)
-    numbers = fresh.select(*[F.col(k).alias(f"__n_{k}") for k in keys], "__new")
-
     incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys], *[F.col(c).alias(f"__b_{c}") for c in shared], F.lit(True).alias("__hit"))
-    of_batch = incoming.join(numbers, same(incoming, numbers, "__b_", "__n_"), "left").select(*incoming.columns, "__new")
-    stored_only = fresh.select(*[F.col(k).alias(f"__b_{k}") for k in keys], "__new")
-    given = renamed(batch, "__k_")
-    stored_only = stored_only.join(given, same(stored_only, given, "__b_", "__k_"), "left_anti")
-    numbered = of_batch.unionByName(stored_only, allowMissingColumns=True)
-
     stored = target.withColumn("__stored", F.lit(True))
     in_target = F.coalesce(F.col("__stored"), F.lit(False))
     cols = []
     for c in target.columns:
-        if c == surrogate:
-            value = F.coalesce(F.col(c), F.col("__new")).cast(types[c])
-        elif c in keys:
+        if c in keys:
             value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
         elif c in shared:
             value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
         else:
             value = F.col(c)
         cols.append(value.alias(c))
-    return stored.join(numbered, same(stored, numbered, "", "__b_"), "full").select(*cols)
+    paired = stage(stored.join(incoming, key_condition(stored, incoming, keys, [f"__b_{k}" for k in keys], null_safe), "full").select(*cols), "merge")
+    fresh = surrogate_key(paired.where(F.col(surrogate).isNull()).drop(surrogate), keys, surrogate, start=max_key(target, surrogate))
+    numbered = fresh.withColumn(surrogate, F.col(surrogate).cast(types[surrogate]))
+    return paired.where(F.col(surrogate).isNotNull()).unionByName(numbered)

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockstar.operators import checks, columns, grouping, joins, keys, merge
+from flockstar.plans.dimensions import assignments
 from flockstar.sources.schemas import WAREHOUSE_SCHEMAS
+from flockstar.sources.tables import read_source
 
 
 def _keys(df, name):
@@ -163,6 +165,43 @@ def test_upsert_both_strategies(spark, broadcast):
     assert got == {(1, None, "X", "p"), (2, 5, None, "q"), (None, 7, "N", "r"), (3, 1, "z", None)}
 
 
+def test_merged_rows_are_stored_before_they_are_numbered(spark):
+    target = spark.createDataFrame([(1, "b", "x"), (2, "d", "y"), (None, "e", "z")], "k bigint, id string, v string")
+    batch = spark.createDataFrame([("a", "A"), ("b", "B")], "id string, v string")
+    merged = merge.upsert_keyed(target, batch, ["id"], "k")
+    assert sorted(tuple(r) for r in merged.collect()) == [(1, "b", "B"), (2, "d", "y"), (3, "a", "A"), (4, "e", "z")]
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "FullOuter" not in plan and "hashpartitioning(id" not in plan
+
+
+def test_numbering_leaves_no_checkpoint(spark):
+    numbered = keys.surrogate_key(spark.createDataFrame([("b",), (None,), ("a",)], "id string"), ["id"], "n")
+    assert _keys(numbered.dropna(), "n") == [("a", 2), ("b", 3)]
+    assert "ExistingRDD" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_keys_are_found_by_their_hashes(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, None), (None, None)], "id string, n int")
+    assert not checks.may_repeat(rows, ["id", "n"])
+    assert checks.may_repeat(rows, ["id"])
+    with pytest.raises(merge.BatchKeyError):
+        merge.check_batch_keys(rows, ["id", "n"], allow_null=True)
+    with pytest.raises(merge.BatchKeyError):
+        merge.check_batch_keys(rows.limit(3), ["id", "n"])
+    merge.check_batch_keys(rows.dropna(), ["id", "n"])
+
+
+def test_assignments_are_dealt_out_once(spark, tiny):
+    src = {t: read_source(spark, tiny, t) for t in ("process", "task", "task_assignee")}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = assignments(**src)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_upsert_keyed_keeps_and_adds_keys(spark, broadcast):
     target = spark.createDataFrame([(1, "b", "x"), (2, "d", "y")], "k bigint, id string, v string")
