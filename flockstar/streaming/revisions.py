@@ -3,7 +3,9 @@
 New extract files are picked up by Structured Streaming's file source.  Each
 micro-batch is reduced to its latest revision per person and appended to the
 warehouse table as a new segment, so a batch costs in proportion to its own
-size; every few batches the table is compacted to one row per person.  The
+size.  The table is compacted to one row per person after some batches, and again once
+their number has doubled or they hold a quarter as much as the rest, so that
+a long series of extracts does not rewrite everyone every few batches.  The
 current state is the revision with the greatest ``extracted_at`` per person
 (ties broken by a row hash, the same way every time), which
 :func:`read_current` computes over the base segment and the appended ones.
@@ -25,6 +27,20 @@ from flockstar.operators.revisions import revision_order
 from flockstar.sources.schemas import SOURCE_SCHEMAS
 from flockstar.sources.warehouse import Warehouse
 
+#: A table of more segments than this is compacted however small they are.
+MOST_SEGMENTS = 1_000
+
+
+def worth_compacting(warehouse: Warehouse, table: str, batch_id: int, compact_every: int) -> bool:
+    """Whether enough was appended since ``table`` was last compacted; ``batch_id`` batches came before this one."""
+    segments = len(warehouse.latest(table)["segments"])
+    if segments <= compact_every:
+        return False
+    if segments > min(batch_id / 2 + 1, MOST_SEGMENTS):
+        return True
+    compacted, *appended = warehouse.segment_bytes(table)
+    return 4 * sum(appended) >= compacted
+
 
 def keep_latest(rows: DataFrame, keys: list[str], extracted_at: str = "extracted_at") -> DataFrame:
     """Per key, the row with the latest extract (see ``revision_order``)."""
@@ -51,7 +67,7 @@ def start_revision_stream(spark: SparkSession, person: DataFrame, source_dir: st
     ``pattern``, when given, selects the extract files by file name within
     ``source_dir``.  The table is seeded from ``person`` (with a NULL
     ``extracted_at``) the first time, and compacted once ``compact_every``
-    batches have been appended.
+    batches have been appended, later less often (see :func:`worth_compacting`).
     """
     schema = SOURCE_SCHEMAS["person_revision"]
     if not warehouse.exists(table):
@@ -63,9 +79,9 @@ def start_revision_stream(spark: SparkSession, person: DataFrame, source_dir: st
         latest = warehouse.latest(table)
         if latest is not None and latest.get("stream_batch", -1) >= batch_id:
             return  # already merged before a restart
-        entry = warehouse.append(table, keep_latest(batch, ["id"]), run="stream",
-                                 extra={"stream_batch": batch_id})
-        if len(entry["segments"]) > compact_every:
+        warehouse.append(table, keep_latest(batch, ["id"]), run="stream",
+                         extra={"stream_batch": batch_id})
+        if worth_compacting(warehouse, table, batch_id, compact_every):
             warehouse.overwrite(table, keep_latest(warehouse.read(table), ["id"]), run="stream",
                                 op="compact", extra={"stream_batch": batch_id})
 

@@ -12,7 +12,7 @@ from flockstar.session import scratch_dir
 from flockstar.sources.csv import read_csv_text, write_csv
 from flockstar.sources.tables import read_source
 from flockstar.sources.warehouse import Warehouse
-from flockstar.streaming.revisions import read_current, start_revision_stream
+from flockstar.streaming.revisions import read_current, start_revision_stream, worth_compacting
 from tests.compare import duck, same_multiset, spark_rows
 
 
@@ -149,3 +149,15 @@ def test_source_quality_report_counts(spark, odd):
         "SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM person WHERE id IS NOT NULL "
         "GROUP BY id HAVING count(*) > 1)").fetchone()[0]
     assert len(report) == 22
+
+
+def test_long_streams_are_compacted_less_and_less_often(spark):
+    warehouse = Warehouse(spark, scratch_dir(spark, "test-compacting"))
+    warehouse.overwrite("t", spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("id")))
+    compacted = []
+    for batch in range(24):
+        warehouse.append("t", spark.range(1).select(F.lit("new").alias("id")))
+        if worth_compacting(warehouse, "t", batch, 2):
+            compacted.append(batch)
+            warehouse.overwrite("t", warehouse.read("t").coalesce(1))
+    assert compacted == [1, 3, 7, 15]
