@@ -107,25 +107,23 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     surrogates after the current maximum, in natural-key order.  Stored rows
     without a surrogate get one too.
 
-    Stored and incoming rows are paired by one full outer join, whose rows are
-    written to the shared scratch folder.  Then only those without a surrogate
-    are sorted and numbered.
+    Batch rows are paired by one full outer join with what they take from the
+    stored table, its keys and the columns that the batch lacks, so that the other
+    stored columns are not shuffled.  Stored rows that the batch does not name are then
+    read by their keys, which are broadcast if they are few.  Only rows without a
+    surrogate are sorted and numbered.
     """
     types = {f.name: f.dataType for f in target.schema.fields}
     shared = [c for c in batch.columns if c not in keys and c in types and c != surrogate]
-    incoming = batch.select(*[F.col(k).alias(f"__b_{k}") for k in keys], *[F.col(c).alias(f"__b_{c}") for c in shared], F.lit(True).alias("__hit"))
-    stored = target.withColumn("__stored", F.lit(True))
-    in_target = F.coalesce(F.col("__stored"), F.lit(False))
-    cols = []
-    for c in target.columns:
-        if c in keys:
-            value = F.when(in_target, F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c]))
-        elif c in shared:
-            value = F.when(F.col("__hit"), F.col(f"__b_{c}").cast(types[c])).otherwise(F.col(c))
-        else:
-            value = F.col(c)
-        cols.append(value.alias(c))
-    paired = stage(stored.join(incoming, key_condition(stored, incoming, keys, [f"__b_{k}" for k in keys], null_safe), "full").select(*cols), "merge")
-    fresh = surrogate_key(paired.where(F.col(surrogate).isNull()).drop(surrogate), keys, surrogate, start=max_key(target, surrogate))
+    batch_keys = [f"__b_{k}" for k in keys]
+    incoming = batch.select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)], *[F.col(c).cast(types[c]).alias(c) for c in shared], F.lit(True).alias("__hit"))
+    stored = target.drop(*shared).withColumn("__stored", F.lit(True))
+    pairs = stored.join(incoming, key_condition(stored, incoming, keys, batch_keys, null_safe), "full")
+    paired = stage(pairs.select(*[F.when(F.col("__stored"), F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c])).alias(c) if c in keys else F.col(c)
+                                  for c in target.columns], "__hit"), "merge")
+    unnamed = stage(paired.where(F.col("__hit").isNull()).select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)]), "merge-unnamed")
+    unchanged = target.join(unnamed, key_condition(target, unnamed, keys, batch_keys, null_safe=True), "left_semi")
+    merged = paired.where(F.col("__hit")).drop("__hit").unionByName(unchanged)
+    fresh = surrogate_key(merged.where(F.col(surrogate).isNull()).drop(surrogate), keys, surrogate, start=max_key(target, surrogate))
     numbered = fresh.withColumn(surrogate, F.col(surrogate).cast(types[surrogate]))
-    return paired.where(F.col(surrogate).isNotNull()).unionByName(numbered)
+    return merged.where(F.col(surrogate).isNotNull()).unionByName(numbered)

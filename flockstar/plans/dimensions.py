@@ -84,8 +84,12 @@ def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame,
 
 def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
     """:func:`person_rows` for people who have their ``user_type`` already."""
+    return described_people(surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key"), as_of)
+
+
+def described_people(linked: DataFrame, as_of) -> DataFrame:
+    """People with their ``user_type`` and ``fam_key``, cleaned and banded for ``as_of``."""
     on = as_date_column(as_of)
-    linked = surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key")
     age = age_years(F.col("dob"), on)
     band = age_band(age)
     derived = set_columns(linked, {
@@ -105,8 +109,15 @@ def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFra
 
 
 def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
-    keyed = surrogate_key(unkeyed("person_dim", person_rows(person, user_type, fam_dim_df, as_of)), ["id"], "person_key", size_of=person)
-    return select_columns(keyed, columns_of("person_dim"))
+    """:func:`person_rows` with surrogate keys; ``person`` has each id once.
+
+    Families are looked up and keys numbered for the ids alone, so that the other
+    columns are shuffled only once.
+    """
+    typed = lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"})
+    linked = surrogate_lookup(typed.select("id", "fam_id"), fam_dim_df, "fam_id", "fam_key").select("id", "fam_key")
+    keys = surrogate_key(linked, ["id"], "person_key", size_of=person.select("id", "fam_id"))
+    return select_columns(described_people(typed.join(keys, "id"), as_of), columns_of("person_dim"))
 
 
 def extracted_person_dim(extract: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:

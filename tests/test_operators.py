@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockstar.operators import checks, columns, grouping, joins, keys, merge
+from flockstar.plans import dimensions
 from flockstar.plans.dimensions import assignments
 from flockstar.sources.schemas import WAREHOUSE_SCHEMAS
 from flockstar.sources.tables import read_source
@@ -214,3 +215,36 @@ def test_upsert_keyed_keeps_and_adds_keys(spark, broadcast):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert got == [(1, "b", "B"), (2, "d", "y"), (3, "a", "A"), (4, "c", None)]
+
+
+def test_a_merge_pairs_only_the_stored_columns_that_the_batch_lacks(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "b", "x", "p"), (2, "d", "y", "q"), (3, None, "z", "r")], "k bigint, id string, v string, own string") \
+        .write.parquet(str(tmp_path / "stored"))
+    target = spark.read.parquet(str(tmp_path / "stored"))
+    batch = spark.createDataFrame([("a", "A"), ("b", "B")], "id string, v string")
+    plans = {}
+
+    def staged(df, purpose, stage=merge.stage):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(merge, "stage", staged)
+    merged = merge.upsert_keyed(target, batch, ["id"], "k")
+    assert {tuple(r) for r in merged.collect()} == {(1, "b", "B", "p"), (2, "d", "y", "q"), (3, None, "z", "r"), (4, "a", "A", None)}
+    assert "ReadSchema: struct<k:bigint,id:string,own:string>" in plans["merge"]
+
+
+def test_people_are_numbered_by_their_ids_alone(spark, tiny, monkeypatch):
+    src = {t: read_source(spark, tiny, t) for t in ("person", "user_type", "fam")}
+    numbered = []
+
+    def numbering(df, *args, number=dimensions.surrogate_key, **options):
+        numbered.append(df.columns)
+        return number(df, *args, **options)
+
+    families = dimensions.fam_dim(src["fam"], src["person"], "2022-10-22")
+    monkeypatch.setattr(dimensions, "surrogate_key", numbering)
+    people = dimensions.person_dim(src["person"], src["user_type"], families, "2022-10-22")
+    ids = sorted(r.id for r in dimensions.person_rows(src["person"], src["user_type"], families, "2022-10-22").select("id").collect())
+    assert numbered == [["id", "fam_key"]]
+    assert _keys(people.select("id", "person_key"), "person_key") == list(zip(ids, range(1, len(ids) + 1)))
