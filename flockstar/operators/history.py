@@ -47,12 +47,14 @@ def merge_history(history: DataFrame, snapshot: DataFrame, keys: list[str], trac
     for c in tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"__n_{c}"))
     changed = had & present & ~same
-    kept = paired.where(had & ~changed).select(*cols)
-    closing = paired.where(changed).select(*[
+    stored = F.struct(*cols)
+    closing = F.struct(*[
         (day_before.alias(c) if c == "valid_to" else F.lit(False).alias(c) if c == "is_current" else F.col(c))
         for c in cols])
-    opening = paired.where(present & (~had | changed)).select(*[
+    opening = F.struct(*[
         (on.alias(c) if c == "valid_from" else F.lit(None).cast("date").alias(c) if c == "valid_to"
          else F.lit(True).alias(c) if c == "is_current" else F.col(f"__n_{c}").alias(c))
         for c in cols])
-    return closed.unionByName(kept).unionByName(closing).unionByName(opening)
+    # all versions of a pair are made at once, so that the rows are shuffled and joined only once
+    versions = F.when(changed, F.array(closing, opening)).when(had, F.array(stored)).when(present, F.array(opening))
+    return closed.unionByName(paired.select(F.explode(versions).alias("__version")).select("__version.*"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flockstar.operators import checks, columns, grouping, joins, keys, merge
+from flockstar.operators import checks, columns, grouping, history, joins, keys, merge
 from flockstar.plans import dimensions
 from flockstar.plans.dimensions import assignments
 from flockstar.sources.schemas import WAREHOUSE_SCHEMAS
@@ -248,3 +248,13 @@ def test_people_are_numbered_by_their_ids_alone(spark, tiny, monkeypatch):
     ids = sorted(r.id for r in dimensions.person_rows(src["person"], src["user_type"], families, "2022-10-22").select("id").collect())
     assert numbered == [["id", "fam_key"]]
     assert _keys(people.select("id", "person_key"), "person_key") == list(zip(ids, range(1, len(ids) + 1)))
+
+
+def test_history_is_joined_once(spark):
+    first = history.start_history(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "id string, v int"), "2022-10-22")
+    later = spark.createDataFrame([("a", 1), ("b", 2), ("d", 1)], "id string, v int")
+    merged = history.merge_history(first, later, ["id"], ["v"], "2022-10-30")
+    assert sorted((r.id, r.v, str(r.valid_from), str(r.valid_to), r.is_current) for r in merged.collect()) == [
+        ("a", 1, "2022-10-22", "None", True), ("b", 1, "2022-10-22", "2022-10-29", False), ("b", 2, "2022-10-30", "None", True),
+        ("c", 1, "2022-10-22", "None", True), ("d", 1, "2022-10-30", "None", True)]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 1
