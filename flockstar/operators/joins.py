@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flockstar.operators.dealing import dealt_join
 from flockstar.operators.sizing import fits_broadcast
 
 
@@ -53,7 +54,8 @@ def hot_keys(df: DataFrame, key: str, min_rows: int | None = None,
 
 
 def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
-                   how: str = "inner", min_rows: int | None = None, hot: list | None = None) -> DataFrame:
+                   how: str = "inner", min_rows: int | None = None, hot: list | None = None,
+                   whole: DataFrame | None = None) -> DataFrame:
     """Join ``df`` to a lookup ``side`` (about one row per key), safe for hot keys.
 
     ``hot`` holds the hot keys if they are known already.
@@ -61,11 +63,17 @@ def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
     The side is broadcast when its estimated size allows.  Otherwise rows whose
     key is hot are joined against a broadcast of the side's rows for those keys
     (checked to be few), and the remaining rows are joined by a shuffle.
+
+    Loads that store every column pass ``whole``, the table whose rows bound the
+    result's: without hot keys the rows then go through files instead of a
+    shuffle (see :mod:`flockstar.operators.dealing`).
     """
     cond = F.col(left_key) == F.col(side_key)
     if fits_broadcast(side):
         return df.join(F.broadcast(side), cond, how)
     hot = hot_keys(df, left_key, min_rows) if hot is None else hot
+    if not hot and whole is not None:
+        return dealt_join(df, side, [left_key], [side_key], how, whole)
     if not hot:
         return df.join(side, cond, how)
     side_hot = side.where(F.col(side_key).isin(hot))
@@ -78,20 +86,20 @@ def lookup_join_on(df: DataFrame, side: DataFrame, left_key: str, side_key: str,
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                take: dict[str, str]) -> DataFrame:
+                take: dict[str, str], whole: DataFrame | None = None) -> DataFrame:
     """Inner lookup: attach ``lookup`` columns (renamed by ``take``) by key.
 
     Rows whose key is NULL or has no match are dropped.
     """
     side = lookup.select(F.col(right_key).alias("__lk"),
                          *[F.col(src).alias(dst) for src, dst in take.items()])
-    return lookup_join_on(df, side, left_key, "__lk").drop("__lk")
+    return lookup_join_on(df, side, left_key, "__lk", whole=whole).drop("__lk")
 
 
 def surrogate_lookup(df: DataFrame, dim: DataFrame, natural_key: str, surrogate: str,
-                     dim_natural_key: str | None = None) -> DataFrame:
+                     dim_natural_key: str | None = None, whole: DataFrame | None = None) -> DataFrame:
     """Fetch a dimension's surrogate key by natural key; unmatched rows drop."""
-    return lookup_join(df, dim, natural_key, dim_natural_key or natural_key, {surrogate: surrogate})
+    return lookup_join(df, dim, natural_key, dim_natural_key or natural_key, {surrogate: surrogate}, whole)
 
 
 def multiway_join(process: DataFrame, task: DataFrame, assignee: DataFrame,

@@ -17,9 +17,11 @@ from flockstar.functions.text import full_name, title_case
 from flockstar.operators.calendar import calendar, distinct_days
 from flockstar.operators.columns import (audit_stamp, fill_defaults, rename_columns,
                                          select_columns, set_columns)
+from flockstar.operators.dealing import bucket_count, dealt, join_dealt
 from flockstar.operators.grouping import distinct_rows, first_by_key, union_by_name
-from flockstar.operators.joins import child_count_join, hot_keys, lookup_join, multiway_join, surrogate_lookup
+from flockstar.operators.joins import child_count_join, hot_keys, lookup_join, lookup_join_on, multiway_join, surrogate_lookup
 from flockstar.operators.keys import surrogate_key
+from flockstar.operators.sizing import fits_broadcast
 from flockstar.sources.schemas import SURROGATE_KEYS, WAREHOUSE_SCHEMAS
 
 CALENDAR_START = "2020-01-01"
@@ -77,9 +79,10 @@ def fam_dim(fam: DataFrame, person: DataFrame, as_of) -> DataFrame:
 
 # ---- people -----------------------------------------------------------------------
 
-def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
-    """People with a known user type and family, cleaned and banded for ``as_of``."""
-    return typed_person_rows(lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"}), fam_dim_df, as_of)
+def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, as_of, whole: bool = False) -> DataFrame:
+    """People with a known user type and family, cleaned and banded for ``as_of``; ``whole`` if every column will be stored."""
+    typed = lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"})
+    return described_people(surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key", whole=person if whole else None), as_of)
 
 
 def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
@@ -117,7 +120,8 @@ def person_dim(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame, a
     typed = lookup_join(person, user_type, "user_type_id", "id", {"name": "user_type"})
     linked = surrogate_lookup(typed.select("id", "fam_id"), fam_dim_df, "fam_id", "fam_key").select("id", "fam_key")
     keys = surrogate_key(linked, ["id"], "person_key", size_of=person.select("id", "fam_id"))
-    return select_columns(described_people(typed.join(keys, "id"), as_of), columns_of("person_dim"))
+    keyed = lookup_join_on(typed, keys.withColumnRenamed("id", "__id"), "id", "__id", hot=[], whole=person)
+    return select_columns(described_people(keyed, as_of), columns_of("person_dim"))
 
 
 def extracted_person_dim(extract: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
@@ -128,22 +132,47 @@ def extracted_person_dim(extract: DataFrame, fam_dim_df: DataFrame, as_of) -> Da
 
 # ---- follow-up --------------------------------------------------------------------
 
+PROCESS_COLUMNS = ["person_id", "process_name", "process_type", "process_status",
+                   "process_actual_starttime", "process_actual_endtime"]
+TASK_COLUMNS = ["task_type", "task_priority", "task_status", "task_date_created",
+                "task_date_completed", "task_actual_startdate", "task_actual_enddate"]
+
+
 def assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame) -> DataFrame:
     """Distinct assignee rows joined to their task and process."""
     hot = hot_keys(task_assignee, "task_id")
     # dealt out by task, the rows are compared and then joined where they are
     distinct = distinct_rows(task_assignee if hot else task_assignee.repartition("task_id"), ASSIGNMENT_KEY)
-    return multiway_join(
-        process, task, distinct,
-        process_cols=["person_id", "process_name", "process_type", "process_status",
-                      "process_actual_starttime", "process_actual_endtime"],
-        task_cols=["task_type", "task_priority", "task_status", "task_date_created",
-                   "task_date_completed", "task_actual_startdate", "task_actual_enddate"],
-        assignee_cols=["followup_user", "followup_user_role"], hot_tasks=hot)
+    return multiway_join(process, task, distinct, process_cols=PROCESS_COLUMNS, task_cols=TASK_COLUMNS,
+                         assignee_cols=["followup_user", "followup_user_role"], hot_tasks=hot)
+
+
+def stored_assignments(process: DataFrame, task: DataFrame, task_assignee: DataFrame, key: str | None = None) -> DataFrame:
+    """:func:`assignments` for a load that stores every column, numbered in natural-key order by ``key`` if given.
+
+    Large tables are joined through files, and the assignee rows are compared and
+    numbered before the columns of their task and process join them.
+    ``task`` has each id once.
+    """
+    if fits_broadcast(task_assignee) or fits_broadcast(task) or hot_keys(task_assignee, "task_id"):
+        rows = assignments(process, task, task_assignee)
+        return surrogate_key(rows, ASSIGNMENT_KEY, key, size_of=task_assignee) if key else rows
+    buckets = bucket_count(task)
+    p = process.select(F.col("id").alias("process_id"), *PROCESS_COLUMNS)
+    t = task.select(F.col("id").alias("__task"), F.col("process_id").alias("__tp"), *TASK_COLUMNS).where(F.col("__task").isNotNull())
+    tasks = dealt(lookup_join_on(t, p, "__tp", "process_id", whole=task).drop("__tp"), ["__task"], buckets)
+    assigned = dealt(task_assignee.select(*ASSIGNMENT_KEY).where(F.col("task_id").isNotNull()), ["task_id"], buckets).distinct()
+    if key:
+        known = join_dealt(assigned, tasks.select("__task", "__hash"), ["task_id"], ["__task"], "left_semi").drop("__hash")
+        assigned = dealt(surrogate_key(known, ASSIGNMENT_KEY, key, size_of=task_assignee), ["task_id"], buckets)
+    return join_dealt(assigned, tasks, ["task_id"], ["__task"], "inner").drop("__task", "__hash")
 
 
 def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of) -> DataFrame:
-    joined = assignments(process, task, task_assignee)
+    return timed_assignments(assignments(process, task, task_assignee), as_of)
+
+
+def timed_assignments(joined: DataFrame, as_of) -> DataFrame:
     timed = set_columns(joined, {
         "task_duration": duration_hours(F.col("task_actual_startdate"), F.col("task_actual_enddate")),
         "process_duration": duration_hours(F.col("process_actual_starttime"),
@@ -153,9 +182,8 @@ def process_task_rows(process: DataFrame, task: DataFrame, task_assignee: DataFr
 
 
 def process_task_dim(process: DataFrame, task: DataFrame, task_assignee: DataFrame, as_of) -> DataFrame:
-    rows = process_task_rows(process, task, task_assignee, as_of)
-    keyed = surrogate_key(unkeyed("process_task_dim", rows), ASSIGNMENT_KEY, "process_key", size_of=task_assignee)
-    return select_columns(keyed, columns_of("process_task_dim"))
+    keyed = stored_assignments(process, task, task_assignee, "process_key")
+    return select_columns(timed_assignments(keyed, as_of), columns_of("process_task_dim"))
 
 
 # ---- geography ----------------------------------------------------------------------
