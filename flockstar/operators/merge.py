@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockstar.operators.checks import may_repeat
+from flockstar.operators.dealing import dealt_join
 from flockstar.operators.joins import key_condition
 from flockstar.operators.keys import max_key, surrogate_key
 from flockstar.operators.sizing import fits_broadcast
@@ -107,7 +108,7 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     surrogates after the current maximum, in natural-key order.  Stored rows
     without a surrogate get one too.
 
-    Batch rows are paired by one full outer join with what they take from the
+    Batch rows are paired by one full outer join (through files if the table is large) with what they take from the
     stored table, its keys and the columns that the batch lacks, so that the other
     stored columns are not shuffled.  Stored rows that the batch does not name are then
     read by their keys, which are broadcast if they are few.  Only rows without a
@@ -118,7 +119,10 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     batch_keys = [f"__b_{k}" for k in keys]
     incoming = batch.select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)], *[F.col(c).cast(types[c]).alias(c) for c in shared], F.lit(True).alias("__hit"))
     stored = target.drop(*shared).withColumn("__stored", F.lit(True))
-    pairs = stored.join(incoming, key_condition(stored, incoming, keys, batch_keys, null_safe), "full")
+    if fits_broadcast(target):
+        pairs = stored.join(incoming, key_condition(stored, incoming, keys, batch_keys, null_safe), "full")
+    else:
+        pairs = dealt_join(stored, incoming, keys, batch_keys, "full", size_of=target, null_safe=null_safe)
     paired = stage(pairs.select(*[F.when(F.col("__stored"), F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c])).alias(c) if c in keys else F.col(c)
                                   for c in target.columns], "__hit"), "merge")
     unnamed = stage(paired.where(F.col("__hit").isNull()).select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)]), "merge-unnamed")

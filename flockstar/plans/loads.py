@@ -133,11 +133,11 @@ def daily_load(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Wa
     step("fam_dim", ["fam_id"],
          lambda: D.unkeyed("fam_dim", D.fam_rows(s["fam"], people, as_of)), surrogate="fam_key")
     step("person_dim", ["id"],
-         lambda: D.unkeyed("person_dim", D.person_rows(people, s["user_type"], warehouse.read("fam_dim"), as_of)),
+         lambda: D.unkeyed("person_dim", D.person_rows(people, s["user_type"], warehouse.read("fam_dim"), as_of, whole=True)),
          surrogate="person_key")
     step("process_task_dim", D.ASSIGNMENT_KEY,
-         lambda: D.unkeyed("process_task_dim", D.process_task_rows(s["process"], s["task"],
-                                                                 s["task_assignee"], as_of)),
+         lambda: D.unkeyed("process_task_dim", D.timed_assignments(D.stored_assignments(
+             s["process"], s["task"], s["task_assignee"]), as_of)),
          null_safe=True, surrogate="process_key")
     step("person_fact", ["person_key"],
          lambda: D.unkeyed("person_fact", FA.person_fact(warehouse.read("person_dim"), as_of)),
