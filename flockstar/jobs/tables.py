@@ -183,7 +183,7 @@ def upsert_load(spark: SparkSession, source_dir: str, first_day: str = EXTRACT_D
                            ALL_SOURCES)
     people = L.current_people(src)
     families = D.fam_dim(src["fam"], people, as_of)
-    batch = D.person_dim(people, src["user_type"], families, as_of).select(*STATUS_COLUMNS)
+    batch = D.person_rows(people, src["user_type"], families, as_of).select(*STATUS_COLUMNS)  # needs no surrogate keys
     warehouse.merge("person_dim", batch, ["id"], run=f"status:{as_of}")
     return warehouse.read("person_dim")
 
