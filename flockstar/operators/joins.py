@@ -131,9 +131,11 @@ def child_count_join(parent: DataFrame, child: DataFrame, parent_key: str, child
     """Attach to each parent row the number of child rows naming it; 0 if none.
 
     The child is counted per key before the join, so however many children a
-    key has, the join sees one row for it.
+    key has, the join sees one row for it.  There are as many counts as keys, which
+    Spark takes for few when their files are compressed well; the hint keeps it from
+    collecting them all in the driver for a broadcast.
     """
-    counts = group_count(child, child_key, "__n").withColumnRenamed(child_key, "__ck")
+    counts = group_count(child, child_key, "__n").withColumnRenamed(child_key, "__ck").hint("merge")
     joined = parent.join(counts, parent[parent_key] == counts["__ck"], "left")
     return joined.withColumn(name, F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")).drop("__ck", "__n")
 

@@ -102,6 +102,13 @@ def test_first_by_key_with_hot_key(spark):
     assert got == [("S", 0, "zz"), ("T", 1, "a")]
 
 
+def test_counts_of_children_are_not_collected_for_a_broadcast(spark):
+    parents, children = spark.range(5).withColumn("x", F.lit("x")), spark.range(9).select((F.col("id") % 3).alias("of"))
+    counted = joins.child_count_join(parents, children, "id", "of", "n")
+    assert sorted((r.id, r.n) for r in counted.collect()) == [(0, 3), (1, 3), (2, 3), (3, 0), (4, 0)]
+    assert "Broadcast" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_child_count_and_lookup(spark):
     fam = spark.createDataFrame([("f1",), ("f2",)], "id string")
     person = spark.createDataFrame([("p1", "f1", 1), ("p2", "f1", 99), ("p3", None, 1), ("p4", "fx", None)],
