@@ -8,7 +8,6 @@ that write get a fresh folder under the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flockstar.plans import dimensions as D
 from flockstar.session import scratch_dir
@@ -36,8 +35,7 @@ def unkeyed_fam_dim(src: dict[str, DataFrame], as_of: str, person: DataFrame | N
 
 def unkeyed_person_dim(src: dict[str, DataFrame], as_of: str) -> DataFrame:
     """Person dimension rows without surrogate keys (enough for measures)."""
-    families = unkeyed_fam_dim(src, as_of).withColumn("fam_key", F.lit(None).cast("bigint"))
-    return D.person_rows(src["person"], src["user_type"], families, as_of)
+    return D.unkeyed_person_rows(src["person"], src["user_type"], src["fam"], as_of)
 
 
 def unkeyed_process_task_dim(src: dict[str, DataFrame], as_of: str) -> DataFrame:

@@ -9,9 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flockstar.jobs.common import (EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE, fresh_warehouse,
-                                   read, unkeyed_fam_dim, unkeyed_person_dim,
-                                   unkeyed_process_task_dim)
+from flockstar.jobs.common import EXTRACT_DATE, FOLLOW_UP, PEOPLE, REFRESH_DATE, fresh_warehouse, read
 from flockstar.plans import dimensions as D
 from flockstar.plans import facts as FA
 from flockstar.plans import loads as L
@@ -57,25 +55,14 @@ def person_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE)
     return warehouse.read("person_fact")
 
 
-FOLLOW_UP_MEASURE_COLUMNS = ["task_id", "task_status", "task_duration", "process_id", "process_duration",
-                             "person_id"]
-
-
 def church_fact(spark: SparkSession, source_dir: str, as_of: str = EXTRACT_DATE) -> DataFrame:
     """The day's snapshot row, written to the snapshot table and read back.
 
-    The measures do not depend on surrogate keys, so the dimensions are used
-    as plans and not stored first.
+    The measures do not depend on surrogate keys, so the dimensions are
+    measured without loading them first.
     """
     warehouse = fresh_warehouse(spark, "church-fact")
-    src = read(spark, source_dir, *PEOPLE, *FOLLOW_UP)
-    # The follow-up rows take shuffles to build and are measured at three
-    # grains (task, process, person), so the columns the measures read are
-    # written once and measured from the stored copy.
-    follow_up = unkeyed_process_task_dim(src, as_of).select(*FOLLOW_UP_MEASURE_COLUMNS)
-    _, follow_up = warehouse.stage("church_fact", follow_up)
-    row = FA.church_fact(spark, unkeyed_person_dim(src, as_of), unkeyed_fam_dim(src, as_of),
-                         follow_up, as_of)
+    row = FA.church_fact(spark, *FA.measured_dimensions(read(spark, source_dir, *PEOPLE, *FOLLOW_UP), as_of), as_of)
     warehouse.overwrite("church_fact", row, run=f"snapshot:{as_of}", audit=L.table_audit("church_fact"))
     return warehouse.read("church_fact")
 

@@ -85,6 +85,11 @@ def person_rows(person: DataFrame, user_type: DataFrame, fam_dim_df: DataFrame,
     return described_people(surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key", whole=person if whole else None), as_of)
 
 
+def unkeyed_person_rows(person: DataFrame, user_type: DataFrame, fam: DataFrame, as_of) -> DataFrame:
+    """:func:`person_rows` before families have keys; only whether a person's family exists is looked up."""
+    return person_rows(person, user_type, fam.select(F.col("id").alias("fam_id"), F.lit(None).cast("bigint").alias("fam_key")), as_of)
+
+
 def typed_person_rows(typed: DataFrame, fam_dim_df: DataFrame, as_of) -> DataFrame:
     """:func:`person_rows` for people who have their ``user_type`` already."""
     return described_people(surrogate_lookup(typed, fam_dim_df, "fam_id", "fam_key"), as_of)

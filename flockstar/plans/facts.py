@@ -12,8 +12,10 @@ from flockstar.functions.flags import AGE_BANDS, age_band
 from flockstar.functions.synthetic import keyed_draw, rounded_amount, uniform_int, weighted_choice
 from flockstar.operators.calendar import day_range
 from flockstar.operators.columns import select_columns
+from flockstar.operators.staging import stage
 from flockstar.plans import measures as M
-from flockstar.plans.dimensions import columns_of
+from flockstar.plans.dimensions import columns_of, fam_rows, process_task_rows, unkeyed_person_rows
+from flockstar.sources.tables import with_short_ids
 
 
 def placeholder_measures(key) -> dict:
@@ -46,6 +48,28 @@ PERSON_SERIES_COLUMNS = ["id", "dob", "gender", "user_type", "baptism_status", "
                          "member_status", "per_join_date", "conversion_date"]
 
 
+# What the snapshots read of each dimension.
+PERSON_MEASURE_COLUMNS = PERSON_SERIES_COLUMNS + ["per_age_interval"]
+FAMILY_MEASURE_COLUMNS = ["fam_id", "fam_wedding_date", "no_fam_members"]
+FOLLOW_UP_MEASURE_COLUMNS = ["task_id", "task_status", "task_duration", "process_id", "process_duration", "person_id"]
+
+
+def measured_dimensions(sources: dict[str, DataFrame], as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The people, families and follow-up rows of a snapshot that is taken before the dimensions are loaded.
+
+    They take shuffles to build and are measured at several grains, so the
+    columns that the measures read are written to the scratch folder once.  No id is
+    returned by a snapshot, so ids are shortened.  Nothing is measured per assignee: each
+    assigned task comes once.
+    """
+    s = with_short_ids(sources)
+    assigned = s["task_assignee"].select("task_id", *[F.lit(None).cast("string").alias(c) for c in ("followup_user", "followup_user_role")])
+    people = unkeyed_person_rows(s["person"], s["user_type"], s["fam"], as_of).select(*PERSON_MEASURE_COLUMNS)
+    families = fam_rows(s["fam"], s["person"], as_of).select(*FAMILY_MEASURE_COLUMNS)
+    follow_up = process_task_rows(s["process"], s["task"], assigned, as_of).select(*FOLLOW_UP_MEASURE_COLUMNS)
+    return stage(people, "measured-people"), stage(families, "measured-families"), stage(follow_up, "measured-follow-up")
+
+
 def birthday_reaching(dob: Column, years) -> Column:
     """The day on which someone born on ``dob`` reaches ``years`` completed years.
 

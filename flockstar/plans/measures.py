@@ -193,16 +193,14 @@ def snapshot(spark: SparkSession, person_dim: DataFrame, fam_dim: DataFrame,
              process_task_dim: DataFrame, as_of) -> DataFrame:
     """The one-row organisation snapshot for ``as_of``.
 
-    One pass over each dimension for its measures (the distinct population
-    and family counts share the pass: with a single distinct aggregate Spark
-    groups by the key once instead of duplicating rows), one pass per
-    follow-up grain, and one for the followed-up visitors.
+    The dimensions are stored tables.  One pass over each for its measures, one for
+    the distinct population and families (in the same pass all other measures
+    would be shuffled with every id), one pass per follow-up grain, and one for
+    the followed-up visitors.
     """
     on = as_date_column(as_of)
-    people = person_dim.agg(F.count_distinct("id").alias("total_population"), *person_measures(on))
-    fams = fam_dim.agg(F.count_distinct("fam_id").alias("no_of_families"),
-                       F.avg(F.col("no_fam_members").cast("double")).alias("avg_fam_size"),
-                       *anniversary_measures(on))
-    parts = [people, fams, task_measures(process_task_dim), process_measures(process_task_dim),
+    people = person_dim.agg(*person_measures(on))
+    fams = fam_dim.agg(F.avg(F.col("no_fam_members").cast("double")).alias("avg_fam_size"), *anniversary_measures(on))
+    parts = [population(person_dim), people, families(fam_dim), fams, task_measures(process_task_dim), process_measures(process_task_dim),
              followed_up_visitors(person_dim, process_task_dim)]
     return finish_snapshot(one_row(spark, parts), on)

@@ -12,8 +12,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flockstar.functions.text import short_id
 from flockstar.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -97,3 +99,13 @@ def query_for_database(sql: str, **tables: str) -> str:
     """
     quoted = re.sub(r"\b([a-z])\.(\w+)", r'\1."\2"', sql)
     return f"({quoted.format(**tables)}) extract"
+
+
+#: The columns of the source tables that hold ids of rows.
+ID_COLUMNS = {"person": ["id", "fam_id"], "fam": ["id"], "process": ["id", "person_id"], "task": ["id", "process_id"],
+              "task_assignee": ["task_id", "followup_user"]}
+
+
+def with_short_ids(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The source tables for work that only compares ids and returns none: they take less than half the space in a shuffle."""
+    return {table: rows.withColumns({c: short_id(F.col(c)) for c in ID_COLUMNS.get(table, [])}) for table, rows in sources.items()}

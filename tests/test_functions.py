@@ -138,3 +138,13 @@ def test_calendar_examples(spark):
         r = rows[day]
         assert (r.epoch, r.day_suffix, r.day_of_quarter, r.week_of_month, r.week_of_year_iso,
                 r.first_day_of_week, r.last_day_of_quarter) == want
+
+
+def test_short_ids_are_equal_only_where_the_texts_are(spark):
+    uuid = "1479ebb3-6099-4bd2-be02-4402d1480eba"
+    plain = "sixteen letters!"
+    as_uuid = "-".join([(h := plain.encode().hex())[:8], h[8:12], h[12:16], h[16:20], h[20:]])  # its 16 bytes are those of the plain text
+    texts = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), plain, as_uuid, "", "7", "é", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(text.short_id(F.col("t"))).collect()]
+    assert got[0] == bytes.fromhex(uuid.replace("-", "")) and got[-1] is None
+    assert len({bytes(g) for g in got[:-1]}) == len(texts) - 1

@@ -231,6 +231,25 @@ def test_backfill_over_years_matches_brute_force(spark, odd):
     assert ok, why
 
 
+def test_snapshot_of_shortened_ids_is_that_of_the_dimensions(spark, odd, monkeypatch):
+    """Also where frequent keys are joined apart from the others."""
+    from flockstar.jobs.common import unkeyed_fam_dim, unkeyed_person_dim, unkeyed_process_task_dim
+    from flockstar.operators import joins
+    src, day = read_sources(spark, odd), "2022-10-22"
+    want = facts.church_fact(spark, unkeyed_person_dim(src, day), unkeyed_fam_dim(src, day), unkeyed_process_task_dim(src, day), day)
+    want = spark_rows(want)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        people, families, follow_up = facts.measured_dimensions(src, day)
+        ok, why = same_multiset(spark_rows(facts.church_fact(spark, people, families, follow_up, day)), want)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ok, why
+    assert people.schema["id"].dataType.simpleString() == follow_up.schema["task_id"].dataType.simpleString() == "binary"
+
+
 def test_loads_without_broadcast_match(spark, sources, clean_daily):
     """Shuffled lookups and full-outer merges give the same warehouse."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
