@@ -184,11 +184,7 @@ def backfill_snapshots(spark: SparkSession, sources: dict[str, DataFrame], wareh
 
     Rerunning a day replaces its row.  Returns the stored snapshot table.
     """
-    s = without_erased(sources, warehouse)
-    fam = D.fam_rows(s["fam"], s["person"], end)
-    people = D.person_rows(s["person"], s["user_type"], fam.withColumn("fam_key", F.lit(None).cast("bigint")), end)
-    tasks = D.process_task_rows(s["process"], s["task"], s["task_assignee"], end)
-    series = FA.church_fact_series(spark, people, fam, tasks, start, end)
+    series = FA.church_fact_series(spark, *FA.measured_dimensions(without_erased(sources, warehouse), end), start, end)
     warehouse.merge(table, series, ["date_key"], run=f"backfill:{start}:{end}",
                     audit=table_audit("church_fact"))
     return warehouse.read(table)
