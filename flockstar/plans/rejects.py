@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from flockstar.functions.text import short_id
+from flockstar.operators.staging import stage
 
 REASONS = "reject_reasons"
 
 
 def _marked(rows: DataFrame, column: str, ids: DataFrame, mark: str) -> DataFrame:
-    """``rows`` with ``mark``: whether ``column`` is one of ``ids``, a frame of one column; NULL never is."""
-    known = ids.toDF("_known").where("_known is not null").distinct().withColumn(mark, F.lit(True))
-    return rows.join(known, rows[column] == known["_known"], "left").drop("_known").withColumn(mark, F.coalesce(mark, F.lit(False)))
+    """``rows`` with ``mark``: whether ``column`` is one of ``ids``, a frame of one column; NULL never is.
+
+    The values that are none of them are found first, from shortened ids alone,
+    and stored.  If they are few, Spark broadcasts them and the whole rows stay where they are.
+    """
+    def key(name: str) -> Column:
+        return short_id(F.col(name)) if rows.schema[column].dataType == StringType() else F.col(name)
+
+    known = ids.toDF("_known").select(key("_known").alias("_known"))
+    named = rows.select(key(column).alias("_unknown")).where("_unknown is not null").distinct()
+    unknown = stage(named.join(known, F.col("_unknown") == F.col("_known"), "left_anti"), "unknown-ids")
+    return rows.join(unknown, key(column) == F.col("_unknown"), "left").withColumn(
+        mark, F.col(column).isNotNull() & F.col("_unknown").isNull()).drop("_unknown")
 
 
 def _rejected(rows: DataFrame, columns: list[str], reasons: dict[str, Column]) -> DataFrame:

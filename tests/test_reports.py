@@ -47,3 +47,18 @@ def test_full_load_refuses_a_filled_table(spark, tiny):
     with pytest.raises(ValueError, match="another run"):
         loads.full_load(spark, src, warehouse, "2022-10-30", tables=["fam_dim"])
     assert warehouse.read("fam_dim").count() == before
+
+
+def test_few_unknown_ids_are_found_without_moving_whole_rows(spark):
+    from flockstar.plans.rejects import _marked
+    rows = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 256).alias("of"), F.lit("x").alias("other"))
+    known = rows.where(F.col("of") > "001").select("of")
+    lost = {r["of"] for r in rows.where(F.col("of") <= "001").collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4000")
+    try:
+        marked = _marked(rows.unionByName(spark.createDataFrame([(None, "y")], rows.schema)), "of", known, "found")
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert {r["of"] for r in marked.where("not found").collect()} == lost | {None} and marked.count() == 4001
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
