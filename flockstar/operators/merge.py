@@ -119,15 +119,18 @@ def upsert_keyed(target: DataFrame, batch: DataFrame, keys: list[str], surrogate
     batch_keys = [f"__b_{k}" for k in keys]
     incoming = batch.select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)], *[F.col(c).cast(types[c]).alias(c) for c in shared], F.lit(True).alias("__hit"))
     stored = target.drop(*shared).withColumn("__stored", F.lit(True))
-    if fits_broadcast(target):
+    small = fits_broadcast(target)
+    if small:
         pairs = stored.join(incoming, key_condition(stored, incoming, keys, batch_keys, null_safe), "full")
     else:
         pairs = dealt_join(stored, incoming, keys, batch_keys, "full", size_of=target, null_safe=null_safe)
-    paired = stage(pairs.select(*[F.when(F.col("__stored"), F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c])).alias(c) if c in keys else F.col(c)
-                                  for c in target.columns], "__hit"), "merge")
+    paired = pairs.select(*[F.when(F.col("__stored"), F.col(c)).otherwise(F.col(f"__b_{c}").cast(types[c])).alias(c) if c in keys else F.col(c)
+                            for c in target.columns], "__hit")
+    if small or [target.schema[k].dataType for k in keys] != [batch.schema[k].dataType for k in keys]:
+        paired = stage(paired, "merge")  # pairs that lie in files bucket by bucket are joined again for less than storing them takes
     unnamed = stage(paired.where(F.col("__hit").isNull()).select(*[F.col(k).alias(b) for k, b in zip(keys, batch_keys)]), "merge-unnamed")
     unchanged = target.join(unnamed, key_condition(target, unnamed, keys, batch_keys, null_safe=True), "left_semi")
     merged = paired.where(F.col("__hit")).drop("__hit").unionByName(unchanged)
-    fresh = surrogate_key(merged.where(F.col(surrogate).isNull()).drop(surrogate), keys, surrogate, start=max_key(target, surrogate))
+    fresh = surrogate_key(merged.where(F.col(surrogate).isNull()).drop(surrogate), keys, surrogate, start=max_key(target, surrogate), size_of=batch)
     numbered = fresh.withColumn(surrogate, F.col(surrogate).cast(types[surrogate]))
     return merged.where(F.col(surrogate).isNotNull()).unionByName(numbered)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from flockstar.functions.dates import as_date_column, date_key, same_month_day
+from flockstar.functions.text import short_id
 
 # Gender measures and the exact gender text each counts.
 GENDER_MEASURES = [("no_of_males", "Male"), ("no_of_females", "Female")]
@@ -189,6 +191,12 @@ def finish_snapshot(row: DataFrame, as_of: Column) -> DataFrame:
     return out.select(*SNAPSHOT_ORDER)
 
 
+def _with_short_ids(dimension: DataFrame) -> DataFrame:
+    """``dimension`` for measures, which compare ids and return none."""
+    ids = [c for c in ("id", "fam_id", "task_id", "process_id", "person_id") if c in dimension.columns and dimension.schema[c].dataType == StringType()]
+    return dimension.withColumns({c: short_id(F.col(c)) for c in ids})
+
+
 def snapshot(spark: SparkSession, person_dim: DataFrame, fam_dim: DataFrame,
              process_task_dim: DataFrame, as_of) -> DataFrame:
     """The one-row organisation snapshot for ``as_of``.
@@ -199,6 +207,7 @@ def snapshot(spark: SparkSession, person_dim: DataFrame, fam_dim: DataFrame,
     the followed-up visitors.
     """
     on = as_date_column(as_of)
+    person_dim, fam_dim, process_task_dim = (_with_short_ids(d) for d in (person_dim, fam_dim, process_task_dim))
     people = person_dim.agg(*person_measures(on))
     fams = fam_dim.agg(F.avg(F.col("no_fam_members").cast("double")).alias("avg_fam_size"), *anniversary_measures(on))
     parts = [population(person_dim), people, families(fam_dim), fams, task_measures(process_task_dim), process_measures(process_task_dim),

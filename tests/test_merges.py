@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flockstar.jobs import tables
+from flockstar.operators.staging import stage
 from flockstar.plans import dimensions as D
 from flockstar.plans import loads
 from flockstar.sources.tables import read_sources
@@ -145,3 +146,15 @@ def test_person_dim_history(spark, tiny):
             assert str(r.valid_to) == "2022-10-29"
             assert any(r[c] != after[r.id][c] for c in reports.PERSON_TRACKED)
             assert all(r[c] == first[r.id][c] for c in reports.PERSON_TRACKED)
+
+
+def test_a_large_merge_stores_its_pairs_only_in_the_result(spark, monkeypatch):
+    from flockstar.operators import merge
+    stored = stage(spark.createDataFrame([("a", 1, "old"), ("b", 2, "old"), ("d", None, "old")], "id string, k long, v string"), "stored")
+    batch = stage(spark.createDataFrame([("b", "new"), ("c", "new")], "id string, v string"), "batch")
+    written = []
+    monkeypatch.setattr(merge, "stage", lambda df, purpose: written.append(purpose) or stage(df, purpose))
+    monkeypatch.setattr(merge, "fits_broadcast", lambda df: False)
+    got = sorted(tuple(r) for r in merge.upsert_keyed(stored, batch, ["id"], "k").select("id", "k", "v").collect())
+    assert got == [("a", 1, "old"), ("b", 2, "new"), ("c", 3, "new"), ("d", 4, "old")]
+    assert written == ["merge-unnamed"]
